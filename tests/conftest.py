@@ -48,9 +48,7 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -64,12 +62,26 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
 def normalise(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same_rows(spark_rows, duck_rows):
     a, b = normalise(spark_rows), normalise(duck_rows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference: spark {x} vs reference {y}"
+        assert _close(x, y), f"first difference: spark {x} vs reference {y}"
