@@ -268,6 +268,7 @@ def capital_yearly_avg_job(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def capital_yearly_avg_by_country_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """As capital_yearly_avg, but a reading must also lie in the capital's own country."""
     df = capital_yearly_avg(tables.readings(spark, data_dir), tables.capitals(spark, data_dir), match_country=True)
     if out:
         write_lines(df, out)
@@ -321,6 +322,7 @@ def capital_avg_job(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def capital_avg_broadcast_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Mean per capital with the size-checked capital list broadcast to every task."""
     df = capital_avg(tables.readings(spark, data_dir), tables.capitals(spark, data_dir), "broadcast")
     if out:
         write_tsv(df, out)
@@ -329,6 +331,7 @@ def capital_avg_broadcast_job(spark: SparkSession, data_dir: str, out: str | Non
 
 def capital_avg_since_job(spark: SparkSession, data_dir: str, out: str | None = None,
                           year: int = 2012) -> DataFrame:
+    """Mean per capital over readings from ``year`` onward (year known and at least ``year``)."""
     df = capital_avg(tables.readings(spark, data_dir), tables.capitals(spark, data_dir), "broadcast",
                      since_year=year)
     if out:
