@@ -9,6 +9,7 @@ common word costs one row per task. Long lines are processed whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -284,11 +285,16 @@ def inverted_index_job(spark: SparkSession, data_dir: str, out: str | None = Non
 def keyword_lines(lines: DataFrame, words: Sequence[str] = ("whale", "ocean")) -> DataFrame:
     """Lines holding at least one keyword as a letter token, with the number of hits.
 
-    A map-only job: no shuffle, each line is tested where it is read.
+    A keyword is a letter token of a line exactly when it occurs in the lower-cased line
+    with no letter a-z on either side, so one regular expression both selects the lines
+    (pushed as a plain filter) and counts the hits. A map-only job: no shuffle.
     """
-    keys = F.array(*[F.lit(w) for w in sorted(set(words))])
-    hits = F.size(F.filter(letter_tokens("value"), lambda t: F.array_contains(keys, t))).cast("long")
-    return lines.select("line_id", "doc_id", "line_no", "value", hits.alias("hits")).where(F.col("hits") > 0)
+    keys = "|".join(re.escape(w) for w in sorted(set(words)))
+    pattern = f"(?<![a-z])(?:{keys})(?![a-z])"
+    low = F.lower("value")
+    return lines.where(low.rlike(pattern)).select(
+        "line_id", "doc_id", "line_no", "value",
+        F.size(F.regexp_extract_all(low, F.lit(pattern), 0)).cast("long").alias("hits"))
 
 
 KEYWORD_LINES_SQL = f"""
