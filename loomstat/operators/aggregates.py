@@ -36,11 +36,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
 def top_with_ties(df: DataFrame, col: str) -> DataFrame:
     """Every row whose ``col`` equals the global maximum; empty in, empty out.
 
-    The maximum is a one-row aggregate, so broadcasting it is bounded by construction and
-    the filter runs on every partition in parallel.
+    The maximum is a scalar subquery (one partial aggregate per task, one value in the
+    end), and the filter against it runs on every partition in parallel: no join and no
+    single-partition window.
     """
-    best = df.agg(F.max(col).alias("__best"))
-    return df.join(F.broadcast(best), F.col(col) == F.col("__best"), "inner").drop("__best")
+    return df.where(F.col(col) == df.select(F.max(col)).scalar())
 
 
 def ties_for_max_per_group(df: DataFrame, group: Sequence[str], col: str) -> DataFrame:

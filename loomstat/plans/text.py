@@ -374,9 +374,8 @@ def approx_top_words(lines: DataFrame, share: float = 0.01) -> DataFrame:
     approximate question (all heavy hitters reported, none below half the threshold).
     """
     counts = letter_word_count(lines)
-    total = counts.agg(F.sum("n").alias("total"))
-    return counts.join(F.broadcast(total), F.col("n") >= F.col("total") * F.lit(share)) \
-        .select("word", F.col("n").alias("n_est"))
+    total = counts.select(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= total * F.lit(share)).select("word", F.col("n").alias("n_est"))
 
 
 def approx_top_words_job(spark: SparkSession, data_dir: str, out: str | None = None,

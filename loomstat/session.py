@@ -31,6 +31,10 @@ def build_session(
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (word counts, per-movie totals) is kept in RocksDB on local disk,
+        # snapshotted into the checkpoint, so large state does not live on the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -62,3 +66,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def scale_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle settings sized for an input of ``input_bytes``.
+
+    The initial shuffle partition count gives each reducer about ``target_partition_bytes``
+    of input, so even an aggregation that barely shrinks its input fits in executor memory;
+    adaptive execution then merges the partitions that turn out small (most of these jobs
+    shrink their input by orders of magnitude) and splits skewed join partitions.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
