@@ -466,3 +466,73 @@ def approx_region_median_temp_job(spark: SparkSession, data_dir: str, out: str |
     if out:
         write_table(df, out)
     return df
+
+
+# ---------------------------------------------------------------- country_warming_trend
+
+def country_warming_trend(readings: DataFrame, min_years: int = 2) -> DataFrame:
+    """Least-squares slope of each country's yearly mean temperature over the years.
+
+    Yearly means come from one partial aggregation; the regression runs over the
+    aggregated (country, year) rows. Countries with fewer than ``min_years`` years of
+    valid readings get no row. ``slope`` is in degrees per year.
+    """
+    yearly = (
+        valid_readings(readings).where(F.col("year").isNotNull())
+        .groupBy("country", "year").agg(F.avg("avg_temperature").alias("t"))
+    )
+    return (
+        yearly.groupBy("country")
+        .agg(F.regr_slope("t", F.col("year").cast("double")).alias("slope"),
+             F.count(F.lit(1)).alias("n_years"),
+             F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+        .where(F.col("n_years") >= min_years)
+    )
+
+
+COUNTRY_WARMING_TREND_SQL = f"""
+SELECT country, regr_slope(t, CAST(year AS DOUBLE)) AS slope, count(*) AS n_years,
+       min(year) AS first_year, max(year) AS last_year
+FROM (SELECT country, year, avg(avg_temperature) AS t FROM readings
+      WHERE {S.valid()} AND year IS NOT NULL GROUP BY country, year)
+GROUP BY country HAVING count(*) >= 2
+"""
+
+
+def country_warming_trend_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    df = country_warming_trend(tables.readings(spark, data_dir))
+    if out:
+        write_table(df, out)
+    return df
+
+
+# ---------------------------------------------------------------- city_coverage_gaps
+
+def city_coverage_gaps(readings: DataFrame) -> DataFrame:
+    """Per (country, city, year): calendar days with a valid reading and days without one.
+
+    Names are as stored. Days are counted once however many rows report them; the year's
+    length accounts for leap years. Shows stations that stop reporting.
+    """
+    kept = valid_readings(readings).where(F.col("year").isNotNull())
+    days = kept.groupBy("country", "city", "year").agg(
+        F.count_distinct("month", "day").alias("days_reported"))
+    leap = ((F.col("year") % 4 == 0) & (F.col("year") % 100 != 0)) | (F.col("year") % 400 == 0)
+    year_days = F.when(leap, F.lit(366)).otherwise(F.lit(365))
+    return days.select("country", "city", "year", "days_reported",
+                       (year_days - F.col("days_reported")).cast("long").alias("days_missing"))
+
+
+CITY_COVERAGE_GAPS_SQL = f"""
+SELECT country, city, year, count(DISTINCT (month, day)) AS days_reported,
+       CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 366 ELSE 365 END
+         - count(DISTINCT (month, day)) AS days_missing
+FROM readings WHERE {S.valid()} AND year IS NOT NULL GROUP BY country, city, year
+"""
+
+
+def city_coverage_gaps_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    df = city_coverage_gaps(tables.readings(spark, data_dir))
+    if out:
+        write_table(df, out)
+    return df

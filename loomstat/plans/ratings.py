@@ -8,7 +8,7 @@ small catalogue only to the aggregated rows, with a size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.operators.aggregates import latest_per_key, top_k
@@ -240,3 +240,47 @@ def mse_item_mean_job(spark: SparkSession, data_dir: str, out: str | None = None
     if out:
         write_table(df, out)
     return df
+
+
+# ---------------------------------------------------------------- user_genre_affinity
+
+def user_genre_affinity(ratings: DataFrame, movies: DataFrame, top: int = 3, min_ratings: int = 3) -> DataFrame:
+    """Per user, the genres they rate furthest above their own mean rating.
+
+    A rating counts for every genre of its movie (movies absent from the catalogue are
+    left out). ``lift`` is the user's mean rating in the genre minus the user's mean over
+    all their catalogued ratings; genres with fewer than ``min_ratings`` of the user's
+    ratings are ignored. Ratings are first reduced per (user, movie), and the window that
+    picks each user's ``top`` genres sees one row per (user, genre).
+    """
+    catalogue = checked_broadcast(movies.select("movie_id", F.split("genres", r"\|", -1).alias("g")))
+    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("c"))
+    rated = per_pair.join(catalogue, "movie_id", "inner")
+    user = rated.groupBy("user_id").agg((F.sum("s") / F.sum("c")).alias("user_mean"))
+    genre = rated.select("user_id", "s", "c", F.explode("g").alias("genre")).groupBy("user_id", "genre").agg(
+        (F.sum("s") / F.sum("c")).alias("genre_mean"), F.sum("c").alias("n_ratings"))
+    scored = genre.where(F.col("n_ratings") >= min_ratings).join(user, "user_id").withColumn(
+        "lift", F.col("genre_mean") - F.col("user_mean"))
+    w = Window.partitionBy("user_id").orderBy(F.col("lift").desc(), F.col("genre").asc())
+    return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top).select(
+        "user_id", "rank", "genre", "n_ratings", "genre_mean", "user_mean", "lift")
+
+
+USER_GENRE_AFFINITY_SQL = """
+WITH r AS (SELECT r.user_id, r.movie_id, r.rating, m.genres FROM ratings r JOIN movies m USING (movie_id)),
+u AS (SELECT user_id, avg(rating) AS user_mean FROM r GROUP BY user_id),
+g AS (SELECT user_id, genre, avg(rating) AS genre_mean, count(*) AS n_ratings
+      FROM (SELECT user_id, rating, unnest(string_split(genres, '|')) AS genre FROM r) GROUP BY user_id, genre),
+s AS (SELECT g.user_id, genre, n_ratings, genre_mean, user_mean, genre_mean - user_mean AS lift
+      FROM g JOIN u USING (user_id) WHERE n_ratings >= 3)
+SELECT user_id, rank, genre, n_ratings, genre_mean, user_mean, lift FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY lift DESC, genre) AS INTEGER) AS rank FROM s)
+WHERE rank <= 3
+"""
+
+
+def user_genre_affinity_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    df = user_genre_affinity(_ratings(spark, data_dir), tables.movies(spark, data_dir))
+    if out:
+        write_table(df, out)
+    return df

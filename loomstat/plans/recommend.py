@@ -130,11 +130,15 @@ def als_grid_search(ratings: DataFrame, ranks: Sequence[int] = (5, 10, 20),
                     weights=DEFAULT_WEIGHTS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Held-out error of every (rank, reg) setting on one shared split; one row is chosen.
 
-    The split is persisted once and reused by every fit. Only the per-setting metrics
-    (one row each) come back to the driver.
+    The split is written once to the checkpoint folder (cutting its lineage), so every fit
+    sees identical rows even if executors are lost between fits; without a checkpoint
+    folder it is persisted instead. Only the per-setting metrics (one row each) come back
+    to the driver.
     """
     spark = ratings.sparkSession
     train, test = split_triples(ratings, weights, seed)
+    if spark.sparkContext.getCheckpointDir():
+        train, test = train.checkpoint(), test.checkpoint()
     train, test = train.persist(), test.persist()
     try:
         rows = []
