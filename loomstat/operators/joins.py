@@ -23,8 +23,17 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it is proven small, else unchanged."""
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      materialize: bool = False) -> DataFrame:
+    """``df`` with a broadcast hint when it is proven small, else unchanged.
+
+    With ``materialize`` the side is first written to the shared checkpoint folder (when
+    one is configured), so an expensive derived side -- an aggregate over a large table --
+    is computed once: the size check then reads the small written result, and the join
+    reuses it instead of recomputing the aggregate.
+    """
+    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
+        df = df.checkpoint(eager=True)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 

@@ -221,11 +221,12 @@ def ratings_latest_job(spark: SparkSession, data_dir: str, out: str | None = Non
 def mse_item_mean(ratings: DataFrame) -> DataFrame:
     """Mean squared error of predicting each rating by its movie's mean rating.
 
-    Movie means are one row per movie; they are broadcast after a size check, so the
-    ratings are never shuffled by movie (which would put the popular movie in one task).
+    Movie means are one row per movie. They are computed once, written to the shared
+    checkpoint folder and broadcast after a size check, so the ratings are read twice but
+    never shuffled by movie (which would put the popular movie in one task).
     """
     means = ratings.groupBy("movie_id").agg(F.avg("rating").alias("m"))
-    scored = ratings.select("movie_id", "rating").join(checked_broadcast(means), "movie_id")
+    scored = ratings.select("movie_id", "rating").join(checked_broadcast(means, materialize=True), "movie_id")
     return scored.agg(F.avg(F.pow(F.col("rating") - F.col("m"), 2)).alias("mse"), F.count(F.lit(1)).alias("n"))
 
 

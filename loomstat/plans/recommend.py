@@ -49,10 +49,20 @@ def train_test_split_job(spark: SparkSession, data_dir: str, out: str | None = N
 
 # ---------------------------------------------------------------- fit / predict
 
-def als(rank: int = 10, iterations: int = 10, reg: float = 0.01, seed: int = DEFAULT_SEED) -> ALS:
-    """Explicit-feedback ALS; pairs with an unseen user or movie are dropped when scoring."""
+def als(rank: int = 10, iterations: int = 10, reg: float = 0.01, seed: int = DEFAULT_SEED,
+        blocks: int | None = None) -> ALS:
+    """Explicit-feedback ALS; pairs with an unseen user or movie are dropped when scoring.
+
+    The user and movie factor matrices are split into ``blocks`` blocks each (default: the
+    cluster's default parallelism, at least 2), so every core works on each half-step.
+    """
+    if blocks is None:
+        from pyspark import SparkContext
+        sc = SparkContext.getOrCreate()
+        blocks = max(2, min(sc.defaultParallelism, 4096))
     return ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, implicitPrefs=False,
-               userCol="user_id", itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop")
+               userCol="user_id", itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop",
+               numUserBlocks=blocks, numItemBlocks=blocks)
 
 
 def split_triples(ratings: DataFrame, weights=DEFAULT_WEIGHTS, seed=DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
