@@ -42,6 +42,16 @@ def letters_only(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), "[^A-Za-z]", "")
 
 
+def letters_only_tokens(c: Column | str) -> Column:
+    """The non-empty ``letters_only`` forms of a line's space tokens, in order.
+
+    Deleting non-letters never touches the spaces that separate tokens, so it is done once
+    on the whole line before splitting: one regular expression per line instead of one
+    per token. Tokens that clean to '' are dropped.
+    """
+    return F.array_remove(F.split(F.regexp_replace(_col(c), "[^A-Za-z ]", ""), " ", -1), "")
+
+
 def letter_tokens(c: Column | str) -> Column:
     """Lower-case the line and return every maximal run of the letters a-z."""
     return F.regexp_extract_all(F.lower(_col(c)), F.lit("[a-z]+"), 0)
@@ -57,17 +67,14 @@ def non_space_chars(c: Column | str) -> Column:
     A character outside the Basic Multilingual Plane (an emoji) stays one element.
     """
     kept = F.regexp_replace(_col(c), CHAR_SPACE_PATTERN, "")
-    return F.filter(F.split(kept, "", -1), lambda ch: ch != F.lit(""))
+    return F.array_remove(F.split(kept, "", -1), "")
 
 
 def bigrams(tokens: Column | str) -> Column:
     """Adjacent pairs of an array as structs (w1, w2); empty for fewer than two tokens."""
     arr = _col(tokens)
     n = F.greatest(F.size(arr) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(arr, 1, n), F.slice(arr, 2, n),
-        lambda a, b: F.struct(a.alias("w1"), b.alias("w2")),
-    )
+    return F.arrays_zip(F.slice(arr, 1, n).alias("w1"), F.slice(arr, 2, n).alias("w2"))
 
 
 def is_blank(c: Column | str) -> Column:

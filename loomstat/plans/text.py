@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.functions.text import bigrams, is_blank, letter_tokens, letters_only, non_space_chars, space_tokens
+from loomstat.functions.text import bigrams, is_blank, letter_tokens, letters_only_tokens, non_space_chars, space_tokens
 from loomstat.operators.aggregates import count_by, top_k
 from loomstat.plans import sql_text as S
 from loomstat.sources import tables
@@ -91,7 +91,7 @@ def word_count_job(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def keyword_count_exact(lines: DataFrame, words: Sequence[str] = ("whale", "ocean", "Ahab")) -> DataFrame:
     """Case-sensitive keyword matches among space tokens with non-letters deleted."""
-    cleaned = lines.select(F.explode(space_tokens("value")).alias("tok")).select(letters_only("tok").alias("word"))
+    cleaned = lines.select(F.explode(letters_only_tokens("value")).alias("word"))
     return count_by(cleaned.where(F.col("word").isin(*sorted(set(words)))), ["word"])
 
 
@@ -114,8 +114,8 @@ def keyword_count_exact_job(spark: SparkSession, data_dir: str, out: str | None
 
 def initial_letter_count(lines: DataFrame) -> DataFrame:
     """Cleaned (letters-only) non-empty tokens counted by lower-cased first letter."""
-    cleaned = lines.select(F.explode(space_tokens("value")).alias("tok")).select(letters_only("tok").alias("w"))
-    return count_by(cleaned.where(F.col("w") != ""), [F.lower(F.substring("w", 1, 1)).alias("letter")])
+    cleaned = lines.select(F.explode(letters_only_tokens("value")).alias("w"))
+    return count_by(cleaned, [F.lower(F.substring("w", 1, 1)).alias("letter")])
 
 
 INITIAL_LETTER_COUNT_SQL = f"""
@@ -320,14 +320,13 @@ def vocabulary_size(lines: DataFrame) -> DataFrame:
     The three token streams are tagged and exploded together; one partial aggregation by
     (tokeniser, token) gives the distinct tokens, a second tiny one the totals.
     """
-    sp = space_tokens("value")
-    tagged = F.concat(
-        F.transform(sp, lambda t: F.struct(F.lit("space").alias("k"), t.alias("t"))),
-        F.transform(F.filter(F.transform(sp, lambda t: letters_only(t)), lambda t: t != ""),
-                    lambda t: F.struct(F.lit("letters").alias("k"), t.alias("t"))),
-        F.transform(letter_tokens("value"), lambda t: F.struct(F.lit("folded").alias("k"), t.alias("t"))),
+    streams = F.array(
+        F.struct(F.lit("space").alias("k"), space_tokens("value").alias("ts")),
+        F.struct(F.lit("letters").alias("k"), letters_only_tokens("value").alias("ts")),
+        F.struct(F.lit("folded").alias("k"), letter_tokens("value").alias("ts")),
     )
-    per_token = lines.select(F.explode(tagged).alias("x")).groupBy("x.k", "x.t").agg(F.count(F.lit(1)).alias("n"))
+    tagged = lines.select(F.inline(streams)).select("k", F.explode("ts").alias("t"))
+    per_token = tagged.groupBy("k", "t").agg(F.count(F.lit(1)).alias("n"))
     return per_token.groupBy(F.col("k").alias("tokenizer")).agg(
         F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct_tokens"))
 
