@@ -90,9 +90,13 @@ def _city_max(readings: DataFrame) -> DataFrame:
 
 
 def _city_sums(readings: DataFrame) -> DataFrame:
-    """Sum and count of valid readings per raw (country, city)."""
+    """Exact (decimal) sum and count of valid readings per raw (country, city).
+
+    Means derived from these are order-independent: the same double whatever the
+    partitioning, and equal to a mean taken over the raw readings directly.
+    """
     return valid_readings(readings).groupBy("country", "city").agg(
-        F.sum("avg_temperature").alias("s"), F.count(F.lit(1)).alias("c"))
+        F.sum(F.col("avg_temperature").cast("decimal(28,10)")).alias("s"), F.count(F.lit(1)).alias("c"))
 
 
 # ---------------------------------------------------------------- capital_max_broadcast
@@ -292,12 +296,12 @@ def capital_avg(readings: DataFrame, capitals: DataFrame, strategy: str = "merge
     sums = _city_sums(r)
     caps = capitals.select(F.col("capital").alias("city"), "country").distinct()
     joined = join_lookup(sums, caps, ["city", "country"], "inner", strategy=strategy)
-    return joined.select(F.col("city").alias("capital"), "country", (F.col("s") / F.col("c")).alias("avg_temp"))
+    return joined.select(F.col("city").alias("capital"), "country", (F.col("s").cast("double") / F.col("c")).alias("avg_temp"))
 
 
 def _capital_avg_sql(since: str = "") -> str:
     return f"""
-SELECT c.capital, c.country, avg(r.avg_temperature) AS avg_temp
+SELECT c.capital, c.country, {S.exact_mean('r.avg_temperature')} AS avg_temp
 FROM readings r JOIN (SELECT DISTINCT capital, country FROM capitals) c
   ON r.city = c.capital AND r.country = c.country
 WHERE {S.valid('r.avg_temperature')}{since}
@@ -384,10 +388,10 @@ def capital_readings_job(spark: SparkSession, data_dir: str, out: str | None = N
 def capital_vs_country_avg(readings: DataFrame, capitals: DataFrame) -> DataFrame:
     """Each capital's mean next to its whole country's mean, from one pre-aggregation."""
     sums = _city_sums(readings)
-    country = sums.groupBy("country").agg((F.sum("s") / F.sum("c")).alias("country_avg"))
+    country = sums.groupBy("country").agg((F.sum("s").cast("double") / F.sum("c")).alias("country_avg"))
     caps = checked_broadcast(capitals.select(F.col("capital").alias("city"), "country").distinct())
     cap = sums.join(caps, ["city", "country"], "inner") \
-        .select(F.col("city").alias("capital"), "country", (F.col("s") / F.col("c")).alias("capital_avg"))
+        .select(F.col("city").alias("capital"), "country", (F.col("s").cast("double") / F.col("c")).alias("capital_avg"))
     return cap.join(country, "country").select(
         "capital", "country", "capital_avg", "country_avg",
         (F.col("capital_avg") - F.col("country_avg")).alias("diff"))
@@ -395,7 +399,7 @@ def capital_vs_country_avg(readings: DataFrame, capitals: DataFrame) -> DataFram
 
 CAPITAL_VS_COUNTRY_AVG_SQL = f"""
 WITH ca AS ({CAPITAL_AVG_SQL}),
-co AS (SELECT country, avg(avg_temperature) AS country_avg FROM readings WHERE {S.valid()} GROUP BY country)
+co AS (SELECT country, {S.exact_mean('avg_temperature')} AS country_avg FROM readings WHERE {S.valid()} GROUP BY country)
 SELECT ca.capital, ca.country, ca.avg_temp AS capital_avg, co.country_avg, ca.avg_temp - co.country_avg AS diff
 FROM ca JOIN co ON ca.country = co.country
 """

@@ -96,13 +96,13 @@ def region_yearly_trend(readings: DataFrame, region: str = "Europe") -> DataFram
         valid_readings(readings)
         .where(trim_white_space("region") == F.lit(region))
         .groupBy("year")
-        .agg(F.avg("avg_temperature").alias("avg_temp"))
+        .agg(exact_mean("avg_temperature").alias("avg_temp"))
         .orderBy(F.col("year").asc_nulls_first())
     )
 
 
 REGION_YEARLY_TREND_SQL = f"""
-SELECT year, avg(avg_temperature) AS avg_temp FROM readings
+SELECT year, {S.exact_mean('avg_temperature')} AS avg_temp FROM readings
 WHERE {S.valid()} AND {S.ws_trim('region')} = 'Europe'
 GROUP BY year ORDER BY year NULLS FIRST
 """
@@ -155,11 +155,11 @@ def top_cities_by_avg_job(spark: SparkSession, data_dir: str, out: str | None =
 
 def region_avg(readings: DataFrame) -> DataFrame:
     """Mean per region exactly as stored ('Asia', 'ASIA' and 'Asia ' are three rows)."""
-    return valid_readings(readings).groupBy("region").agg(F.avg("avg_temperature").alias("avg_temp"))
+    return valid_readings(readings).groupBy("region").agg(exact_mean("avg_temperature").alias("avg_temp"))
 
 
 REGION_AVG_SQL = f"""
-SELECT region, avg(avg_temperature) AS avg_temp FROM readings WHERE {S.valid()} GROUP BY region
+SELECT region, {S.exact_mean('avg_temperature')} AS avg_temp FROM readings WHERE {S.valid()} GROUP BY region
 """
 
 
@@ -176,12 +176,12 @@ def region_yearly_avg(readings: DataFrame, region: str = "Africa") -> DataFrame:
     """Mean per year for one region matched exactly as stored; row order is free."""
     return (
         valid_readings(readings).where(F.col("region") == F.lit(region))
-        .groupBy("year").agg(F.avg("avg_temperature").alias("avg_temp"))
+        .groupBy("year").agg(exact_mean("avg_temperature").alias("avg_temp"))
     )
 
 
 REGION_YEARLY_AVG_SQL = f"""
-SELECT year, avg(avg_temperature) AS avg_temp FROM readings
+SELECT year, {S.exact_mean('avg_temperature')} AS avg_temp FROM readings
 WHERE {S.valid()} AND region = 'Africa' GROUP BY year
 """
 
@@ -200,12 +200,12 @@ def country_city_avg(readings: DataFrame, country: str = "Jordan") -> DataFrame:
     """Mean per city (as stored) within one country matched exactly as stored."""
     return (
         valid_readings(readings).where(F.col("country") == F.lit(country))
-        .groupBy("city").agg(F.avg("avg_temperature").alias("avg_temp"))
+        .groupBy("city").agg(exact_mean("avg_temperature").alias("avg_temp"))
     )
 
 
 COUNTRY_CITY_AVG_SQL = f"""
-SELECT city, avg(avg_temperature) AS avg_temp FROM readings
+SELECT city, {S.exact_mean('avg_temperature')} AS avg_temp FROM readings
 WHERE {S.valid()} AND country = 'Nordavia' GROUP BY city
 """
 
@@ -231,7 +231,7 @@ def country_month_avg(readings: DataFrame, region: str = "Asia") -> DataFrame:
         valid_readings(readings)
         .where(F.lower(trim_control("region")) == F.lit(region.lower()))
         .groupBy(trim_control("country").alias("country"), pad_month("month").alias("month"))
-        .agg(F.avg("avg_temperature").alias("avg_temp"))
+        .agg(exact_mean("avg_temperature").alias("avg_temp"))
     )
 
 
@@ -239,7 +239,7 @@ COUNTRY_MONTH_AVG_SQL = f"""
 SELECT {S.ctrl_trim('country')} AS country,
        CASE WHEN length(CAST(month AS VARCHAR)) = 1 THEN '0' || CAST(month AS VARCHAR)
             ELSE CAST(month AS VARCHAR) END AS month,
-       avg(avg_temperature) AS avg_temp
+       {S.exact_mean('avg_temperature')} AS avg_temp
 FROM readings WHERE {S.valid()} AND lower({S.ctrl_trim('region')}) = 'asia'
 GROUP BY 1, 2
 """
@@ -258,11 +258,11 @@ def country_month_avg_job(spark: SparkSession, data_dir: str, out: str | None =
 def country_year_avg(readings: DataFrame) -> DataFrame:
     """Mean and count of valid readings per (country as stored, year); null year is a group."""
     return valid_readings(readings).groupBy("country", "year").agg(
-        F.avg("avg_temperature").alias("avg_temp"), F.count(F.lit(1)).alias("n"))
+        exact_mean("avg_temperature").alias("avg_temp"), F.count(F.lit(1)).alias("n"))
 
 
 COUNTRY_YEAR_AVG_SQL = f"""
-SELECT country, year, avg(avg_temperature) AS avg_temp, count(*) AS n
+SELECT country, year, {S.exact_mean('avg_temperature')} AS avg_temp, count(*) AS n
 FROM readings WHERE {S.valid()} GROUP BY country, year
 """
 
@@ -279,7 +279,7 @@ def country_year_avg_job(spark: SparkSession, data_dir: str, out: str | None = N
 def city_month_climatology(readings: DataFrame) -> DataFrame:
     """Long-term mean, extremes and count per (country, city, month), all years pooled."""
     return valid_readings(readings).groupBy("country", "city", "month").agg(
-        F.avg("avg_temperature").alias("avg_temp"),
+        exact_mean("avg_temperature").alias("avg_temp"),
         F.min("avg_temperature").alias("min_temp"),
         F.max("avg_temperature").alias("max_temp"),
         F.count(F.lit(1)).alias("n"),
@@ -287,7 +287,7 @@ def city_month_climatology(readings: DataFrame) -> DataFrame:
 
 
 CITY_MONTH_CLIMATOLOGY_SQL = f"""
-SELECT country, city, month, avg(avg_temperature) AS avg_temp, min(avg_temperature) AS min_temp,
+SELECT country, city, month, {S.exact_mean('avg_temperature')} AS avg_temp, min(avg_temperature) AS min_temp,
        max(avg_temperature) AS max_temp, count(*) AS n
 FROM readings WHERE {S.valid()} GROUP BY country, city, month
 """
@@ -392,21 +392,21 @@ def year_anomaly(readings: DataFrame) -> DataFrame:
     yearly = (
         valid_readings(readings).where(F.col("year").isNotNull())
         .groupBy("country", "year")
-        .agg(F.sum("avg_temperature").alias("s"), F.count(F.lit(1)).alias("c"))
+        .agg(F.sum(F.col("avg_temperature").cast("decimal(28,10)")).alias("s"), F.count(F.lit(1)).alias("c"))
     )
     w = Window.partitionBy("country")
+    mean = F.col("s").cast("double") / F.col("c")
     return yearly.select(
-        "country", "year",
-        (F.col("s") / F.col("c")).alias("avg_temp"),
-        (F.col("s") / F.col("c") - F.sum("s").over(w) / F.sum("c").over(w)).alias("anomaly"),
+        "country", "year", mean.alias("avg_temp"),
+        (mean - F.sum("s").over(w).cast("double") / F.sum("c").over(w)).alias("anomaly"),
     )
 
 
 YEAR_ANOMALY_SQL = f"""
 WITH v AS (SELECT * FROM readings WHERE {S.valid()} AND year IS NOT NULL)
 SELECT y.country, y.year, y.avg_temp, y.avg_temp - c.mean AS anomaly
-FROM (SELECT country, year, avg(avg_temperature) AS avg_temp FROM v GROUP BY country, year) y
-JOIN (SELECT country, avg(avg_temperature) AS mean FROM v GROUP BY country) c ON y.country = c.country
+FROM (SELECT country, year, {S.exact_mean('avg_temperature')} AS avg_temp FROM v GROUP BY country, year) y
+JOIN (SELECT country, {S.exact_mean('avg_temperature')} AS mean FROM v GROUP BY country) c ON y.country = c.country
 """
 
 
@@ -479,7 +479,7 @@ def country_warming_trend(readings: DataFrame, min_years: int = 2) -> DataFrame:
     """
     yearly = (
         valid_readings(readings).where(F.col("year").isNotNull())
-        .groupBy("country", "year").agg(F.avg("avg_temperature").alias("t"))
+        .groupBy("country", "year").agg(exact_mean("avg_temperature").alias("t"))
     )
     return (
         yearly.groupBy("country")
@@ -493,7 +493,7 @@ def country_warming_trend(readings: DataFrame, min_years: int = 2) -> DataFrame:
 COUNTRY_WARMING_TREND_SQL = f"""
 SELECT country, regr_slope(t, CAST(year AS DOUBLE)) AS slope, count(*) AS n_years,
        min(year) AS first_year, max(year) AS last_year
-FROM (SELECT country, year, avg(avg_temperature) AS t FROM readings
+FROM (SELECT country, year, {S.exact_mean('avg_temperature')} AS t FROM readings
       WHERE {S.valid()} AND year IS NOT NULL GROUP BY country, year)
 GROUP BY country HAVING count(*) >= 2
 """

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loomstat.functions.cleaning import is_valid_reading, trim_control, trim_white_space
+from loomstat.functions.cleaning import exact_mean, is_valid_reading, trim_control, trim_white_space
 from loomstat.functions.text import space_tokens
 from loomstat.operators.joins import checked_broadcast
 from loomstat.plans.ingest import classify_lines
@@ -98,7 +98,7 @@ def stream_capital_avg(spark: SparkSession, landing: str, capitals: DataFrame, c
     caps = checked_broadcast(capitals.select(F.col("capital").alias("city"), "country").distinct())
     matched = readings.join(caps, ["city", "country"], "inner")
     agg = matched.groupBy(F.col("city").alias("capital"), "country").agg(
-        F.avg("avg_temperature").alias("avg_temp"))
+        exact_mean("avg_temperature").alias("avg_temp"))
     sink = KeyedUpdates(output, ["capital", "country"])
     _start(agg, sink, checkpoint, available_now)
     return sink
@@ -175,7 +175,7 @@ def stream_daily_region_avg_late(spark: SparkSession, landing: str, checkpoint:
         events.where(F.col("event_day").isNotNull())
         .withWatermark("event_day", allowed_delay)
         .groupBy(F.window("event_day", "1 day"), "region")
-        .agg(F.avg("avg_temperature").alias("avg_temp"), F.count(F.lit(1)).alias("n"))
+        .agg(exact_mean("avg_temperature").alias("avg_temp"), F.count(F.lit(1)).alias("n"))
         .select("region", F.to_date(F.col("window.start")).alias("day"), "avg_temp", "n")
     )
     writer = (daily.writeStream.outputMode("append").format("parquet")
