@@ -1,11 +1,11 @@
 """A keyed result table kept as numbered Parquet versions, for merges without a table format.
 
-Each merge writes the complete new state under ``<path>/version=<n>`` and a completion
-marker; readers take the highest completed version. A version is written once and never
-changed, so:
+Each merge writes the complete new state under ``<path>/version=<n>-<attempt>`` and a
+completion marker; readers take the highest completed version. A folder is written once
+and never changed or removed, so:
 
-* a crashed merge leaves only an incomplete folder that readers ignore and the next merge
-  of the same number overwrites;
+* a crashed merge leaves only an unmarked folder that readers ignore; the retry writes a
+  new attempt folder beside it;
 * re-running a merge of the same input is harmless (the merge function is idempotent);
 * the version numbers double as the record of which batches were merged, so a restarted
   job knows where to resume.
@@ -15,6 +15,8 @@ Only the newest versions are needed; older ones may be removed by the owner of t
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
@@ -26,31 +28,35 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under ``path`` that carry a completion marker, ascending."""
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
     fs, root, jvm = _fs(spark, path)
     if not fs.exists(root):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+            found.setdefault(int(name[len("version="):].split("-", 1)[0]), status.getPath().toString())
+    return found
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers under ``path`` that carry a completion marker, ascending."""
+    return sorted(_committed(spark, path))
 
 
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The newest committed version, or None when the table has none yet."""
-    versions = committed_versions(spark, path)
-    if not versions:
+    found = _committed(spark, path)
+    if not found:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{path.rstrip('/')}/version={versions[-1]}")
+    return reader.parquet(found[max(found)])
 
 
 def write_version(spark: SparkSession, path: str, version: int, df: DataFrame) -> None:
-    """Write ``df`` as version ``version`` and mark it committed."""
-    target = f"{path.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").parquet(target)
+    """Write ``df`` as version ``version`` in a fresh attempt folder and mark it committed."""
+    target = f"{path.rstrip('/')}/version={version:010d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
     fs, _, jvm = _fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), True).close()
