@@ -354,7 +354,7 @@ def capital_avg_sentence_job(spark: SparkSession, data_dir: str, out: str | None
                              year: int = 2012) -> DataFrame:
     df = capital_avg_sentence(capital_avg_since_job(spark, data_dir, year=year))
     if out:
-        write_lines(df, out)
+        write_tsv(df, out)
     return df
 
 

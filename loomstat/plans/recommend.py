@@ -103,9 +103,16 @@ def predict_ratings(model: ALSModel, pairs: DataFrame) -> DataFrame:
         "rating", F.col("prediction").cast("double").alias("prediction"))
 
 
-def predict_ratings_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def trained_model(train: DataFrame, model_path: str | None = None) -> ALSModel:
+    """The model saved at ``model_path`` by ``fit_als_job``, or a fresh fit on ``train``."""
+    return ALSModel.load(model_path) if model_path else fit_als(train)
+
+
+def predict_ratings_job(spark: SparkSession, data_dir: str, out: str | None = None,
+                        model_path: str | None = None) -> DataFrame:
+    """Score the test side of the seeded split with the saved model (or a fresh fit)."""
     train, test = split_triples(tables.ratings(spark, data_dir))
-    df = predict_ratings(fit_als(train), test)
+    df = predict_ratings(trained_model(train, model_path), test)
     if out:
         write_table(df, out)
     return df
@@ -205,11 +212,12 @@ def recommend_top_movies(model: ALSModel, ratings: DataFrame, k: int = 10, slack
                       F.col("movie_id").cast("long").alias("movie_id"), "prediction")
 
 
-def recommend_top_movies_job(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 10) -> DataFrame:
-    """Fit on the train side of the seeded split and recommend against all ratings rows."""
+def recommend_top_movies_job(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 10,
+                             model_path: str | None = None) -> DataFrame:
+    """Recommend against all ratings rows with the saved model (or a fit on the train side)."""
     ratings = tables.ratings(spark, data_dir)
     train, _ = split_triples(ratings)
-    df = recommend_top_movies(fit_als(train), ratings, k)
+    df = recommend_top_movies(trained_model(train, model_path), ratings, k)
     if out:
         write_table(df.repartition("user_id"), out, sort_within=["user_id", "rank"])
     return df
@@ -279,9 +287,11 @@ def similar_movies(model: ALSModel, k: int = 10, chunk_rows: int = 100_000) -> D
         .select("movie_id", "rank", "similar_movie_id", "similarity")
 
 
-def similar_movies_job(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 10) -> DataFrame:
+def similar_movies_job(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 10,
+                       model_path: str | None = None) -> DataFrame:
+    """Similar movies by cosine of the saved model's (or a fresh fit's) movie factors."""
     train, _ = split_triples(tables.ratings(spark, data_dir))
-    df = similar_movies(fit_als(train), k)
+    df = similar_movies(trained_model(train, model_path), k)
     if out:
         write_table(df, out)
     return df

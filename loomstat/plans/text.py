@@ -170,8 +170,11 @@ WHERE word IN ('creature', 'death', 'nature') GROUP BY word
 
 def keyword_count_folded_job(spark: SparkSession, data_dir: str, out: str | None = None,
                              words: Sequence[str] = ("creature", "death", "nature")) -> DataFrame:
+    """With ``out`` the counts (one row per keyword at most) are also printed."""
     df = keyword_count_folded(_lines(spark, data_dir), words)
     if out:
+        for row in df.orderBy("word").collect():
+            print(f"{row.word}\t{row.n}")
         write_lines(df, out, sort_by=["word"])
     return df
 

@@ -107,3 +107,24 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = tx.bigram_count(lines).collect()
     b = tx.bigram_count(lines.repartition(13, F.rand(1))).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_saved_model_is_reused_for_scoring(spark, scratch):
+    from loomstat.plans import recommend as rc
+    data = sf_dir("sf0.001")
+    model_dir = os.path.join(scratch, "model")
+    rc.fit_als_job(spark, data, out=model_dir)
+    fresh = rc.predict_ratings_job(spark, data).collect()
+    saved = rc.predict_ratings_job(spark, data, model_path=model_dir).collect()
+    assert_same_rows(saved, fresh)
+
+
+def test_job_outputs(spark, scratch, capsys):
+    data = sf_dir("sf0.001")
+    out = os.path.join(scratch, "kw")
+    df = tx.keyword_count_folded_job(spark, data, out=out, words=("whale", "ocean"))
+    printed = capsys.readouterr().out.strip().splitlines()
+    assert sorted(printed) == sorted(f"{r.word}\t{r.n}" for r in df.collect())
+    sent = os.path.join(scratch, "sentences")
+    cap.capital_avg_sentence_job(spark, data, out=sent)
+    assert len(glob.glob(os.path.join(sent, "part-*"))) == 1
