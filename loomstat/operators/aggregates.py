@@ -56,8 +56,9 @@ def ties_for_max_per_group(df: DataFrame, group: Sequence[str], col: str) -> Dat
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that is largest by ``order``, then by the other columns.
 
-    Implemented as ``max(struct(order..., rest...))`` per key, a hash aggregate with a
-    map-side partial step, instead of a window sort of each key's rows. Struct ordering
+    Implemented as ``max(struct(order..., rest...))`` per key, an aggregate with a map-side
+    partial step (sort-based, since the buffer is a struct), instead of a window over each
+    key's rows: a hot key leaves every map task as one partial row. Struct ordering
     puts null below any value and NaN above any number, and the remaining columns break
     exact ties deterministically.
     """
