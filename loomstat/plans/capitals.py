@@ -410,3 +410,37 @@ def capital_vs_country_avg_job(spark: SparkSession, data_dir: str, out: str | No
     if out:
         write_table(df, out)
     return df
+
+
+# ---------------------------------------------------------------- capital_month_climatology
+
+def capital_month_climatology(readings: DataFrame, capitals: DataFrame) -> DataFrame:
+    """Long-term mean, extremes and count of valid readings per capital and calendar month.
+
+    Capitals match exactly as stored (as in capital_avg); readings are reduced per
+    (country, city, month) before the size-checked broadcast join to the capital list.
+    """
+    per_month = valid_readings(readings).groupBy("country", "city", "month").agg(
+        F.sum(F.col("avg_temperature").cast("decimal(28,10)")).alias("s"), F.count(F.lit(1)).alias("n"),
+        F.min("avg_temperature").alias("min_temp"), F.max("avg_temperature").alias("max_temp"))
+    caps = capitals.select(F.col("capital").alias("city"), "country").distinct()
+    joined = join_lookup(per_month, caps, ["city", "country"], "inner", strategy="broadcast")
+    return joined.select(F.col("city").alias("capital"), "country", "month",
+                         (F.col("s").cast("double") / F.col("n")).alias("avg_temp"), "min_temp", "max_temp", "n")
+
+
+CAPITAL_MONTH_CLIMATOLOGY_SQL = f"""
+SELECT c.capital, c.country, r.month, {S.exact_mean('r.avg_temperature')} AS avg_temp,
+       min(r.avg_temperature) AS min_temp, max(r.avg_temperature) AS max_temp, count(*) AS n
+FROM readings r JOIN (SELECT DISTINCT capital, country FROM capitals) c
+  ON r.city = c.capital AND r.country = c.country
+WHERE {S.valid('r.avg_temperature')}
+GROUP BY c.capital, c.country, r.month
+"""
+
+
+def capital_month_climatology_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    df = capital_month_climatology(tables.readings(spark, data_dir), tables.capitals(spark, data_dir))
+    if out:
+        write_table(df, out)
+    return df

@@ -156,3 +156,15 @@ def test_grid_search_chooses_one_setting(spark):
     assert len({r.n_scored for r in grid}) == 1
     best = min(grid, key=lambda r: (r.mse, r.rank, -r.reg))
     assert best.chosen
+
+
+def test_arrival_delay_quantiles_are_ranked_readings(spark):
+    from loomstat.plans import quality as qa
+    readings = tables.readings(spark, sf_dir("odd"))
+    rows = qa.reading_arrival_delay(readings).collect()
+    assert rows
+    for r in rows:
+        assert r.p50_delay_hours <= r.p90_delay_hours <= r.p99_delay_hours <= r.max_delay_hours
+        assert 0.0 <= r.late_share <= 1.0 and r.n > 0
+    total = sum(r.n for r in rows)
+    assert total == readings.where(F.col("year").isNotNull()).count()
