@@ -19,7 +19,7 @@ WHITE_SPACE_CODE_POINTS = (
 WHITE_SPACE_CHARS = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
 
 # The same set as a regular-expression character class body. The syntax is understood by
-# both Java regular expressions and RE2, so reference SQL can reuse it.
+# both Java regular expressions and RE2, so the result SQL can reuse it.
 WHITE_SPACE_CLASS = (
     r"\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -91,8 +91,9 @@ def exact_mean(c: Column | str, scale: int = 10) -> Column:
     """Mean whose value does not depend on the order rows are summed in.
 
     The sum is taken over decimals (exact), then divided once in double precision, so
-    every partitioning of the input gives the same double. Use it where the mean is
-    rounded for display and a last-bit difference could flip a rounding tie.
+    every partitioning of the input gives the same double: rounding for display, equality
+    tests between means and comparisons across engines all stay stable. The temperature
+    jobs use it for every mean.
     """
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(col.cast(f"decimal(28,{scale})")).cast("double") / F.count(col)

@@ -48,7 +48,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = F.transform(quoted_fields("value"), lambda f: trim_white_space(f))
     # The parsed fields come out of a one-row generator: filters on the class (which the
     # callers apply) cannot be pushed beneath it, so the parse runs once per line instead
-    # of once per reference in the pushed-down predicate.
+    # of once per use in the pushed-down predicate.
     parsed = lines.select("*", F.inline(F.array(F.struct(fields.alias("f")))))
     f = F.col("f")
     month, day, year = (_int_field(field(f, i)) for i in (4, 5, 6))

@@ -1,6 +1,6 @@
-"""Building blocks for the reference SQL kept beside the jobs.
+"""Building blocks for the result SQL kept beside the jobs.
 
-The reference SQL states what a job returns in plain SQL over the stored tables (views
+The result SQL states what a job returns in plain SQL over the stored tables (views
 named after them) and is run by DuckDB in the test suite to check the Spark plans.
 """
 

@@ -82,6 +82,6 @@ def _close(x, y) -> bool:
 
 def assert_same_rows(spark_rows, duck_rows):
     a, b = normalise(spark_rows), normalise(duck_rows)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs SQL {len(b)}"
     for x, y in zip(a, b):
-        assert _close(x, y), f"first difference: spark {x} vs reference {y}"
+        assert _close(x, y), f"first difference: spark {x} vs SQL {y}"

@@ -72,8 +72,8 @@ def test_als_beats_global_mean_on_planted_low_rank_ratings(spark):
     scored = rc.predict_ratings(rc.fit_als(train, rank=2, iterations=15, reg=0.01), test)
     mse = rc.mean_squared_error(scored).first().mse
     mean = train.agg(F.avg("rating")).first()[0]
-    baseline = test.agg(F.avg(F.pow(F.col("rating") - F.lit(mean), 2))).first()[0]
-    assert mse < baseline / 10
+    mean_mse = test.agg(F.avg(F.pow(F.col("rating") - F.lit(mean), 2))).first()[0]
+    assert mse < mean_mse / 10
 
 
 def test_holdout_mse_beats_train_mean_on_large_table(spark):
@@ -83,8 +83,8 @@ def test_holdout_mse_beats_train_mean_on_large_table(spark):
     scored = rc.predict_ratings(model, test)
     m = rc.mean_squared_error(scored).first()
     mean = train.agg(F.avg("rating")).first()[0]
-    baseline = scored.agg(F.avg(F.pow(F.col("rating") - F.lit(mean), 2))).first()[0]
-    assert np.isfinite(m.mse) and m.mse < baseline
+    mean_mse = scored.agg(F.avg(F.pow(F.col("rating") - F.lit(mean), 2))).first()[0]
+    assert np.isfinite(m.mse) and m.mse < mean_mse
 
 
 def test_predictions_drop_unseen_ids(spark):
