@@ -35,7 +35,12 @@ def read_landing(spark: SparkSession, landing: str, table: str, max_files: int |
     return reader.parquet(landing)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, mode: str = "update") -> StreamingQuery:
+def start(df: DataFrame, sink, checkpoint: str, available_now: bool = True, mode: str = "update") -> StreamingQuery:
+    """Run ``df`` into ``sink`` (a foreachBatch target) with progress kept in ``checkpoint``.
+
+    With ``available_now`` everything that has landed is processed and the call returns
+    when done; otherwise the query keeps running on a 10-second trigger and is returned.
+    """
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -46,14 +51,18 @@ def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, mode: str
 
 # ---------------------------------------------------------------- stream_word_count
 
+def word_count_updates(lines: DataFrame) -> DataFrame:
+    """Running count per space token of a stream of lines (update mode)."""
+    return lines.select(F.explode(space_tokens("value")).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def stream_word_count(spark: SparkSession, landing: str, checkpoint: str, output: str,
                       max_files: int | None = 1, available_now: bool = True) -> KeyedUpdates:
     """Keep the space-token word count of landing corpus lines current in ``output``."""
-    lines = read_landing(spark, landing, "corpus_lines", max_files)
-    counts = lines.select(F.explode(space_tokens("value")).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = word_count_updates(read_landing(spark, landing, "corpus_lines", max_files))
     sink = KeyedUpdates(output, ["word"])
-    _start(counts, sink, checkpoint, available_now)
+    start(counts, sink, checkpoint, available_now)
     return sink
 
 
@@ -67,7 +76,7 @@ def stream_field_value_count(spark: SparkSession, landing: str, checkpoint: str,
     fields = lines.select(plain_fields("value", sep).alias("f")).where(F.size("f") > index)
     counts = fields.groupBy(trim_control(field(F.col("f"), index)).alias("value")).agg(F.count(F.lit(1)).alias("n"))
     sink = KeyedUpdates(output, ["value"])
-    _start(counts, sink, checkpoint, available_now)
+    start(counts, sink, checkpoint, available_now)
     return sink
 
 
@@ -81,7 +90,7 @@ def stream_region_min_max(spark: SparkSession, landing: str, checkpoint: str, ou
         trim_white_space("region").alias("region")).agg(
         F.min("avg_temperature").alias("min_temp"), F.max("avg_temperature").alias("max_temp"))
     sink = KeyedUpdates(output, ["region"])
-    _start(agg, sink, checkpoint, available_now)
+    start(agg, sink, checkpoint, available_now)
     return sink
 
 
@@ -100,7 +109,7 @@ def stream_capital_avg(spark: SparkSession, landing: str, capitals: DataFrame, c
     agg = matched.groupBy(F.col("city").alias("capital"), "country").agg(
         exact_mean("avg_temperature").alias("avg_temp"))
     sink = KeyedUpdates(output, ["capital", "country"])
-    _start(agg, sink, checkpoint, available_now)
+    start(agg, sink, checkpoint, available_now)
     return sink
 
 
@@ -112,7 +121,7 @@ def stream_movie_rating_stats(spark: SparkSession, landing: str, checkpoint: str
     ratings = read_landing(spark, landing, "ratings", max_files)
     agg = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
     sink = KeyedUpdates(output, ["movie_id"])
-    _start(agg, sink, checkpoint, available_now)
+    start(agg, sink, checkpoint, available_now)
     return sink
 
 
@@ -150,7 +159,7 @@ def stream_observation_ingest(spark: SparkSession, landing: str, checkpoint: str
     """
     lines = read_landing(spark, landing, "reading_lines", max_files)
     sink = _IngestSink(typed, quarantine)
-    _start(lines, sink, checkpoint, available_now, mode="append")
+    start(lines, sink, checkpoint, available_now, mode="append")
     return sink.typed, sink.quarantine
 
 

@@ -11,6 +11,8 @@ import glob
 import os
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from loomstat.plans import capitals as cap
@@ -140,3 +142,28 @@ def test_readings_latest_merge_is_idempotent(spark, scratch):
     qa.merge_latest(spark, target, readings)
     state = qa.merge_latest(spark, target, readings)
     assert_same_rows(state.collect(), qa.readings_latest(readings).collect())
+
+
+def test_replayed_batch_after_a_crash_is_not_double_counted(spark, scratch):
+    from loomstat.streaming.sinks import KeyedUpdates
+
+    lines = tables.corpus_lines(spark, sf_dir(DATA))
+    files = split_files(lines, [F.col("line_id")], scratch, "in")
+    landing = os.path.join(scratch, "landing")
+    land(files, landing, 1_000_000)
+    ck, out = os.path.join(scratch, "ck"), os.path.join(scratch, "out")
+    sink = KeyedUpdates(out, ["word"])
+    crashed = []
+
+    def crash_after_writing(batch, batch_id):
+        sink(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated failure after the batch was written")
+
+    updates = jobs.word_count_updates(jobs.read_landing(spark, landing, "corpus_lines"))
+    with pytest.raises(Exception):
+        jobs.start(updates, crash_after_writing, ck)
+    assert crashed == [1]
+    jobs.start(jobs.word_count_updates(jobs.read_landing(spark, landing, "corpus_lines")), sink, ck)
+    assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
