@@ -6,6 +6,12 @@ overwriting that folder. Spark replays a batch under the same id after a failure
 replay replaces its own partial output and nothing is counted twice. Reading the table
 takes, per key, the row of the highest batch id.
 
+``KeyedUpdates.compact`` folds every batch up to the last one the query's checkpoint has
+committed into ``<path>/snapshot=<n>`` (marked complete when written); reads then use the
+newest complete snapshot plus the batch folders after it, so a long-running stream does
+not make every read scan its whole history. Compaction only adds files; removing folders
+older than a snapshot is left to the table's owner.
+
 ``BatchFolders`` is the stateless variant for appended rows (typed readings, quarantine):
 batch ``n`` owns ``<path>/batch_id=<n>``.
 """
@@ -17,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SNAPSHOT_MARKER = "_COMPLETE"
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as the batch's own folder (replays overwrite it)."""
@@ -33,13 +41,69 @@ class KeyedUpdates:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, self.path, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current value of every key: its row from the latest batch that updated it."""
-        log = spark.read.parquet(self.path)
+    def _listing(self, spark: SparkSession) -> tuple[list[int], dict[int, str]]:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        batches, snapshots = [], {}
+        if fs.exists(root):
+            for status in fs.listStatus(root):
+                name = status.getPath().getName()
+                if name.startswith("batch_id="):
+                    batches.append(int(name.split("=", 1)[1]))
+                elif name.startswith("snapshot=") and fs.exists(
+                        jvm.org.apache.hadoop.fs.Path(status.getPath(), SNAPSHOT_MARKER)):
+                    snapshots[int(name.split("=", 1)[1])] = status.getPath().toString()
+        return sorted(batches), snapshots
+
+    def _latest(self, log: DataFrame) -> DataFrame:
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
+    def _state(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        batches, snapshots = self._listing(spark)
+        base = max((n for n in snapshots if upto is None or n <= upto), default=None)
+        parts = [] if base is None else [spark.read.parquet(snapshots[base]).withColumn("batch_id", F.lit(base))]
+        newer = [b for b in batches if (base is None or b > base) and (upto is None or b <= upto)]
+        if newer:
+            paths = [f"{self.path.rstrip('/')}/batch_id={b}" for b in newer]
+            log = spark.read.option("basePath", self.path).parquet(*paths)
+            parts.append(log.withColumn("batch_id", F.col("batch_id").cast("int")))
+        if not parts:
+            raise ValueError(f"no output under {self.path} yet")
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return self._latest(union)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current value of every key: its row from the latest batch that updated it."""
+        return self._state(spark)
+
+    def compact(self, spark: SparkSession, checkpoint: str) -> int | None:
+        """Fold all batches committed in ``checkpoint`` into a snapshot; returns its batch id."""
+        last = last_committed_batch(spark, checkpoint)
+        if last is None:
+            return None
+        target = f"{self.path.rstrip('/')}/snapshot={last}"
+        self._state(spark, upto=last).write.mode("overwrite").parquet(target)
+        jvm = spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(target, SNAPSHOT_MARKER)
+        marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+        return last
+
+
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The highest micro-batch id recorded as committed in a query's checkpoint."""
+    jvm = spark.sparkContext._jvm
+    commits = jvm.org.apache.hadoop.fs.Path(checkpoint, "commits")
+    fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(commits):
+        return None
+    ids = [int(s.getPath().getName()) for s in fs.listStatus(commits) if s.getPath().getName().isdigit()]
+    return max(ids) if ids else None
+
 
 class BatchFolders:
     """foreachBatch target appending each micro-batch's rows under its batch id."""

@@ -167,3 +167,18 @@ def test_replayed_batch_after_a_crash_is_not_double_counted(spark, scratch):
     assert crashed == [1]
     jobs.start(jobs.word_count_updates(jobs.read_landing(spark, landing, "corpus_lines")), sink, ck)
     assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
+
+
+def test_compacted_keyed_log_reads_the_same(spark, scratch):
+    lines = tables.corpus_lines(spark, sf_dir(DATA))
+    ck, out = os.path.join(scratch, "ck"), os.path.join(scratch, "out")
+    files = split_files(lines, [F.col("line_id")], scratch, "in")
+    landing = os.path.join(scratch, "landing")
+    land(files[:2], landing, 1_000_000)
+    sink = jobs.stream_word_count(spark, landing, ck, out)
+    assert sink.compact(spark, ck) == 1
+    land(files[2:], landing, 2_000_000)
+    sink = jobs.stream_word_count(spark, landing, ck, out)
+    assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
+    assert sink.compact(spark, ck) == 3
+    assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
