@@ -177,7 +177,9 @@ def stream_daily_region_avg_late(spark: SparkSession, landing: str, checkpoint:
     whose commit log makes them exactly-once.
     """
     readings = read_landing(spark, landing, "readings", max_files)
-    day = F.try_to_timestamp(F.format_string("%04d-%02d-%02d", "year", "month", "day"), F.lit("yyyy-MM-dd"))
+    days = F.unix_date(F.try_to_date(F.format_string("%04d-%02d-%02d", "year", "month", "day")))
+    # UTC midnight of the reading's day as an instant, independent of the session time zone
+    day = F.timestamp_seconds(days * F.lit(86400))
     events = readings.where(is_valid_reading("avg_temperature") & F.col("year").isNotNull()).select(
         trim_white_space("region").alias("region"), day.alias("event_day"), "avg_temperature")
     daily = (
@@ -185,7 +187,9 @@ def stream_daily_region_avg_late(spark: SparkSession, landing: str, checkpoint:
         .withWatermark("event_day", allowed_delay)
         .groupBy(F.window("event_day", "1 day"), "region")
         .agg(exact_mean("avg_temperature").alias("avg_temp"), F.count(F.lit(1)).alias("n"))
-        .select("region", F.to_date(F.col("window.start")).alias("day"), "avg_temp", "n")
+        .select("region",
+                F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int")).alias("day"),
+                "avg_temp", "n")
     )
     writer = (daily.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", output))

@@ -182,3 +182,32 @@ def test_compacted_keyed_log_reads_the_same(spark, scratch):
     assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
     assert sink.compact(spark, ck) == 3
     assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
+
+
+def test_late_readings_are_dropped_and_open_days_wait(spark, scratch):
+    import datetime as dt
+
+    from loomstat.sources.tables import READINGS_SCHEMA
+
+    def reading(day, temp, arrived):
+        # made-up readings for one region
+        return ("Asia", "Norvia", None, "Alpha", 1, day, 2020, temp, dt.datetime(2020, 1, arrived, 12))
+
+    # Spark filters late rows with the watermark of the previous micro-batch, so the day-2
+    # row is dropped once the watermark reached by day 10 (day 7) has been in force a batch.
+    batches = [
+        [reading(1, 10.0, 1), reading(2, 20.0, 2), reading(3, 30.0, 3)],
+        [reading(10, 40.0, 10)],
+        [reading(11, 45.0, 11)],
+        [reading(2, 99.0, 12), reading(9, 50.0, 12)],
+    ]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i, rows in enumerate(batches):
+        staged = os.path.join(scratch, f"b{i}")
+        spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(staged)
+        land(sorted(glob.glob(os.path.join(staged, "part-*.parquet"))), landing, 1_000_000 + 10 * i)
+    out = jobs.stream_daily_region_avg_late(spark, landing, os.path.join(scratch, "ck"),
+                                            os.path.join(scratch, "out"), allowed_delay="3 days")
+    got = sorted((r.day.day, r.avg_temp, r.n) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 10.0, 1), (2, 20.0, 1), (3, 30.0, 1)]
