@@ -23,6 +23,7 @@ def plan(df) -> str:
 def test_broadcast_and_merge_joins_are_planned(spark):
     data = sf_dir("sf0.01")
     assert "BroadcastHashJoin" in plan(cap.capital_avg_broadcast_job(spark, data))
+    assert "BroadcastHashJoin" in plan(cap.capital_max_broadcast_job(spark, data))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         assert "SortMergeJoin" in plan(cap.capital_max_shuffle_job(spark, data))
