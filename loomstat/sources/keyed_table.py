@@ -1,4 +1,7 @@
-"""A keyed result table kept as numbered Parquet versions, for merges without a table format.
+"""A keyed result table kept as numbered Parquet folders, for merges without a table format.
+
+Two layouts share the numbering: whole-state versions (small tables such as per-country
+yearly sums, rewritten per merge) and merge-on-read deltas for large tables (see below).
 
 Each merge writes the complete new state under ``<path>/version=<n>-<attempt>`` and a
 completion marker; readers take the highest completed version. A folder is written once
@@ -60,3 +63,44 @@ def write_version(spark: SparkSession, path: str, version: int, df: DataFrame) -
     df.write.mode("errorifexists").parquet(target)
     fs, _, jvm = _fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), True).close()
+
+
+# ---------------------------------------------------------------- merge-on-read deltas
+#
+# A large keyed table is not rewritten per merge. Each merge appends the batch's rows as
+# ``<path>/delta=<n>-<attempt>``; the table's state is a reduction (for example "latest row
+# per key") over the newest ``version`` snapshot and the deltas numbered after it. A
+# compaction writes that state as a new snapshot, so reads stay bounded while merges cost
+# only the size of their batch.
+
+def _parts(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    fs, root, jvm = _fs(spark, path)
+    if not fs.exists(root):
+        return {}
+    found = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
+            found.setdefault(int(name[len(prefix) + 1:].split("-", 1)[0]), status.getPath().toString())
+    return found
+
+
+def append_delta(spark: SparkSession, path: str, df: DataFrame) -> int:
+    """Write ``df`` as the next delta and mark it committed; returns its number."""
+    numbers = list(_parts(spark, path, "delta")) + list(_committed(spark, path))
+    n = max(numbers, default=0) + 1
+    target = f"{path.rstrip('/')}/delta={n:010d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
+    fs, _, jvm = _fs(spark, target)
+    fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), True).close()
+    return n
+
+
+def state_parts(spark: SparkSession, path: str) -> tuple[str | None, list[str], int]:
+    """(newest snapshot path or None, delta paths after it, highest number seen)."""
+    snapshots = _committed(spark, path)
+    deltas = _parts(spark, path, "delta")
+    base = max(snapshots, default=None)
+    newer = sorted(n for n in deltas if base is None or n > base)
+    top = max(list(snapshots) + list(deltas), default=0)
+    return (snapshots[base] if base is not None else None), [deltas[n] for n in newer], top

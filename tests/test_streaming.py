@@ -211,3 +211,14 @@ def test_late_readings_are_dropped_and_open_days_wait(spark, scratch):
                                             os.path.join(scratch, "out"), allowed_delay="3 days")
     got = sorted((r.day.day, r.avg_temp, r.n) for r in spark.read.parquet(out).collect())
     assert got == [(1, 10.0, 1), (2, 20.0, 1), (3, 30.0, 1)]
+
+
+def test_latest_table_compacts_and_keeps_its_state(spark, scratch):
+    readings = tables.readings(spark, sf_dir("sf0.001"))
+    target = os.path.join(scratch, "latest")
+    years = [r[0] for r in readings.select("year").distinct().where("year is not null").orderBy("year").collect()]
+    for y in years[:5]:
+        qa.merge_latest(spark, target, readings.where(F.col("year") <= y), compact_every=2)
+    state = qa.merge_latest(spark, target, readings, compact_every=2)
+    assert glob.glob(os.path.join(target, "version=*"))
+    assert_same_rows(state.collect(), qa.readings_latest(readings).collect())
