@@ -180,19 +180,24 @@ def als_grid_search_job(spark: SparkSession, data_dir: str, out: str | None = No
 
 # ---------------------------------------------------------------- recommend_top_movies
 
-def recommend_top_movies(model: ALSModel, ratings: DataFrame, k: int = 10, slack: int = 50) -> DataFrame:
+def recommend_top_movies(model: ALSModel, ratings: DataFrame, k: int = 10, slack: int = 64) -> DataFrame:
     """For every user of the model, the k best-scored movies of the model they never rated.
 
-    Exact without scoring every pair into a table: each user's top ``k + slack`` movies
-    are asked of the model, already-rated movies removed, and the best k kept. Users who
-    rated more than ``slack`` movies could lose too many candidates that way, so they are
-    asked again with a list long enough for their own history (``k`` + their count).
-    Ties are broken by movie_id ascending.
+    Exact without scoring every pair into a table: a user who rated ``h`` of the model's
+    movies needs at most the model's top ``k + h`` movies to keep ``k`` unrated ones. Users
+    are grouped into tiers by history size (up to ``slack``, then doubling bounds), and
+    each tier asks the model for ``k`` + its bound, so every user's candidate list is at
+    most about twice what their own history requires. Rated movies are removed and the
+    best k kept, ties by movie_id ascending.
     """
     rated = ratings.select(F.col("user_id").cast("int").alias("user_id"),
                            F.col("movie_id").cast("int").alias("movie_id")).distinct()
     model_items = model.itemFactors.select(F.col("id").alias("movie_id"))
     history = rated.join(model_items, "movie_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("h"))
+    users = model.userFactors.select(F.col("id").alias("user_id")).join(history, "user_id", "left") \
+        .select("user_id", F.coalesce("h", F.lit(0)).alias("h"))
+    users = users.cache()
+    longest = users.agg(F.max("h")).first()[0] or 0
 
     def ranked(recs: DataFrame) -> DataFrame:
         flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
@@ -201,13 +206,16 @@ def recommend_top_movies(model: ALSModel, ratings: DataFrame, k: int = 10, slack
         w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
         return fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
-    heavy = history.where(F.col("h") > slack)
-    heavy_max = heavy.agg(F.max("h")).first()[0]
-    light_users = model.userFactors.select(F.col("id").alias("user_id")).join(heavy, "user_id", "left_anti")
-    parts = [ranked(model.recommendForUserSubset(light_users, k + slack))]
-    if heavy_max is not None:
-        parts.append(ranked(model.recommendForUserSubset(heavy.select("user_id"), k + int(heavy_max))))
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    parts, low, bound = [], -1, slack
+    while True:
+        tier = users.where((F.col("h") > low) & (F.col("h") <= bound)).select("user_id")
+        parts.append(ranked(model.recommendForUserSubset(tier, k + bound)))
+        if bound >= longest:
+            break
+        low, bound = bound, bound * 2
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out.select(F.col("user_id").cast("long").alias("user_id"), F.col("rank").cast("int").alias("rank"),
                       F.col("movie_id").cast("long").alias("movie_id"), "prediction")
 
