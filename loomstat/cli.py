@@ -3,9 +3,12 @@
     python -m loomstat list
     python -m loomstat run word_count --data /path/to/tables --out /path/to/output
     python -m loomstat run country_city_avg --data DIR --param country=Jordan --show 20
+    python -m loomstat stream word_count --landing DIR --checkpoint DIR --out DIR
 
 ``--data`` is a folder holding one Parquet table per name (``readings.parquet``, ...).
 With ``--out`` the job writes its result in its own output format; ``--show`` prints rows.
+``stream`` runs a streaming job over the Parquet files landing in ``--landing``: once over
+everything that has landed (default) or continuously with ``--continuous``.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ import inspect
 
 from loomstat.plans import capitals, climate, ingest, quality, ratings, recommend, records, text
 from loomstat.session import build_session
+from loomstat.sources import tables
+from loomstat.streaming import jobs as stream_jobs
 
 MODULES = (climate, capitals, text, records, ingest, quality, ratings, recommend)
 
@@ -30,6 +35,24 @@ def jobs() -> dict:
     return dict(sorted(found.items()))
 
 
+STREAMS = ("word_count", "field_value_count", "region_min_max", "capital_avg", "movie_rating_stats",
+           "observation_ingest", "daily_region_avg_late")
+
+
+def run_stream(spark, name: str, landing: str, checkpoint: str, out: str, data: str | None, continuous: bool):
+    """Start streaming job ``name``; returns what the job returns (a sink, paths or a query)."""
+    once = not continuous
+    if name == "capital_avg":
+        if not data:
+            raise SystemExit("capital_avg needs --data holding capitals.parquet")
+        return stream_jobs.stream_capital_avg(spark, landing, tables.capitals(spark, data), checkpoint, out,
+                                              available_now=once)
+    if name == "observation_ingest":
+        return stream_jobs.stream_observation_ingest(spark, landing, checkpoint, out, f"{out.rstrip('/')}_quarantine",
+                                                     available_now=once)
+    return getattr(stream_jobs, f"stream_{name}")(spark, landing, checkpoint, out, available_now=once)
+
+
 def describe(name: str, job) -> str:
     """First docstring line of the job's DataFrame function (or of the job itself)."""
     pure = getattr(inspect.getmodule(job), name, None)
@@ -56,6 +79,14 @@ def main(argv=None) -> None:
     run.add_argument("--param", action="append", default=[], help="name=value, e.g. k=5 or words=('a','b')")
     run.add_argument("--show", type=int, default=0)
     run.add_argument("--master")
+    stream = sub.add_parser("stream")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--data", help="folder of stored tables (capitals for capital_avg)")
+    stream.add_argument("--continuous", action="store_true")
+    stream.add_argument("--master")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -63,6 +94,14 @@ def main(argv=None) -> None:
         for name, fn in registry.items():
             print(f"{name:32s} {describe(name, fn)}")
         return
+    if args.command == "stream":
+        spark = build_session(master=args.master)
+        result = run_stream(spark, args.job, args.landing, args.checkpoint, args.out, args.data, args.continuous)
+        if args.continuous and hasattr(result, "awaitTermination"):
+            result.awaitTermination()
+        elif args.continuous:
+            spark.streams.awaitAnyTermination()
+        return
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(master=args.master)
     df = registry[args.job](spark, args.data, args.out, **{k: _value(v) for k, v in params.items()})
