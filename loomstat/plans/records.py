@@ -156,21 +156,22 @@ def record_field_profile(lines: DataFrame, sep: str = ",") -> DataFrame:
     A row with field_index -1 describes whole lines: all lines, lines with no fields or a
     single empty field, and the number of distinct field counts.
     """
-    split = lines.select(plain_fields("value", sep).alias("f"))
-    per_field = (
-        split.select(F.posexplode("f").alias("i", "v"))
-        .select(F.col("i").cast("int").alias("field_index"), trim_control("v").alias("v"))
-        .groupBy("field_index")
-        .agg(F.count(F.lit(1)).alias("present"),
-             F.count(F.when(F.col("v") == "", 1)).alias("empty"),
-             F.count_distinct("v").alias("distinct_values"))
-    )
-    whole = split.agg(
+    f = F.col("f")
+    n = F.size(f)
+    # one entry per field position plus one for the whole line (index -1), exploded together
+    # so the profile costs one scan and one shuffle
+    line_entry = F.struct(
+        F.lit(-1).alias("i"), n.cast("string").alias("v"),
+        ((n == 0) | ((n == 1) & (F.get(f, 0) == ""))).alias("empty"))
+    field_entries = F.transform(f, lambda x, i: F.struct(
+        i.alias("i"), trim_control(x).alias("v"), (trim_control(x) == "").alias("empty")))
+    entries = lines.select(plain_fields("value", sep).alias("f")).select(
+        F.explode(F.concat(F.array(line_entry), field_entries)).alias("e"))
+    return entries.groupBy(F.col("e.i").cast("int").alias("field_index")).agg(
         F.count(F.lit(1)).alias("present"),
-        F.count(F.when((F.size("f") == 0) | ((F.size("f") == 1) & (F.get("f", 0) == "")), 1)).alias("empty"),
-        F.count_distinct(F.size("f")).alias("distinct_values"),
-    ).select(F.lit(-1).alias("field_index"), "present", "empty", "distinct_values")
-    return per_field.unionByName(whole)
+        F.count(F.when(F.col("e.empty"), 1)).alias("empty"),
+        F.count_distinct("e.v").alias("distinct_values"),
+    )
 
 
 RECORD_FIELD_PROFILE_SQL = f"""
