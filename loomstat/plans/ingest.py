@@ -51,9 +51,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # of once per use in the pushed-down predicate.
     parsed = lines.select("*", F.inline(F.array(F.struct(fields.alias("f")))))
     f = F.col("f")
-    month, day, year = (_int_field(field(f, i)) for i in (4, 5, 6))
     temp_text = field(f, 7)
-    temp = F.when(temp_text.rlike(DECIMAL_PATTERN), temp_text.try_cast("double"))
+    # the typed values come out of a second one-row generator, for the same reason: the
+    # class filter and the output columns then share one evaluation of each check
+    typed = F.struct(
+        _int_field(field(f, 4)).alias("month"), _int_field(field(f, 5)).alias("day"),
+        _int_field(field(f, 6)).alias("year"), temp_text.alias("temp_text"),
+        F.when(temp_text.rlike(DECIMAL_PATTERN), temp_text.try_cast("double")).alias("temp"))
+    parsed = parsed.select("*", F.inline(F.array(typed)))
+    month, day, year, temp = F.col("month"), F.col("day"), F.col("year"), F.col("temp")
+    temp_text = F.col("temp_text")
     numbers_ok = month.isNotNull() & day.isNotNull() & year.isNotNull() & (temp.isNotNull() | (temp_text == "NaN"))
     reason = (
         F.when(is_blank("value"), "blank")

@@ -57,10 +57,16 @@ def split_record_fields_job(spark: SparkSession, data_dir: str, out: str | None
 def field_value_count(lines: DataFrame, index: int = 3, sep: str = ",") -> DataFrame:
     """Lines per value of field ``index`` (trimmed of U+0000-U+0020, case kept).
 
-    Lines with at most ``index`` fields are skipped; the header counts like data.
+    Lines with at most ``index`` fields are skipped; the header counts like data. The field
+    is taken by exploding a slice of at most one element, which selects it and drops short
+    lines in one step, so the line is split once.
     """
-    fields = lines.select(plain_fields("value", sep).alias("f"))
-    return count_by(fields.where(F.size("f") > index), [trim_control(field(F.col("f"), index)).alias("value")])
+    return count_by(selected_field(lines, index, sep), [trim_control("v").alias("value")])
+
+
+def selected_field(lines: DataFrame, index: int, sep: str = ",") -> DataFrame:
+    """Column ``v``: field ``index`` of every line that has it (plain split, untrimmed)."""
+    return lines.select(F.explode(F.slice(plain_fields("value", sep), index + 1, 1)).alias("v"))
 
 
 FIELD_VALUE_COUNT_SQL = f"""
@@ -131,9 +137,14 @@ def parse_quoted_records_job(spark: SparkSession, data_dir: str, out: str | None
 
 
 def state_count_quoted(lines: DataFrame) -> DataFrame:
-    """Records per state after quote-aware parsing, state trimmed of White_Space."""
-    parsed = parse_quoted_records(lines)
-    return count_by(parsed.where(F.col("n_fields") >= 4), [trim_white_space("state").alias("state")])
+    """Records per state after quote-aware parsing, state trimmed of White_Space.
+
+    The fourth field is taken by exploding a slice of at most one element, which also
+    drops lines with fewer than four fields, so each line is parsed once.
+    """
+    body = lines.where(F.col("value") != F.lit(RECORD_HEADER))
+    states = body.select(F.explode(F.slice(quoted_fields("value"), 4, 1)).alias("state"))
+    return count_by(states, [trim_white_space("state").alias("state")])
 
 
 STATE_COUNT_QUOTED_SQL = f"""

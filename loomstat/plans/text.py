@@ -183,7 +183,10 @@ def keyword_count_folded_job(spark: SparkSession, data_dir: str, out: str | None
 
 def bigram_count(lines: DataFrame) -> DataFrame:
     """Occurrences of every adjacent pair of letter tokens within one line."""
-    pairs = lines.select(F.explode(bigrams(letter_tokens("value"))).alias("b")).select("b.w1", "b.w2")
+    # tokens come out of a one-row generator so the pair expression, which reads the token
+    # array four times, does not re-run the tokenising regex each time
+    tokens = lines.select(F.inline(F.array(F.struct(letter_tokens("value").alias("t")))))
+    pairs = tokens.select(F.explode(bigrams("t")).alias("b")).select("b.w1", "b.w2")
     return count_by(pairs, ["w1", "w2"])
 
 

@@ -22,7 +22,7 @@ from loomstat.functions.cleaning import exact_mean, is_valid_reading, trim_contr
 from loomstat.functions.text import space_tokens
 from loomstat.operators.joins import checked_broadcast
 from loomstat.plans.ingest import classify_lines
-from loomstat.sources.delimited import field, plain_fields
+from loomstat.plans.records import selected_field
 from loomstat.sources.tables import SCHEMAS
 from loomstat.streaming.sinks import BatchFolders, KeyedUpdates
 
@@ -73,8 +73,8 @@ def stream_field_value_count(spark: SparkSession, landing: str, checkpoint: str,
                              available_now: bool = True) -> KeyedUpdates:
     """Keep the per-value line count of one positional record field current in ``output``."""
     lines = read_landing(spark, landing, "record_lines", max_files)
-    fields = lines.select(plain_fields("value", sep).alias("f")).where(F.size("f") > index)
-    counts = fields.groupBy(trim_control(field(F.col("f"), index)).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    counts = selected_field(lines, index, sep).groupBy(trim_control("v").alias("value")).agg(
+        F.count(F.lit(1)).alias("n"))
     sink = KeyedUpdates(output, ["value"])
     start(counts, sink, checkpoint, available_now)
     return sink
