@@ -56,7 +56,8 @@ def run_stream(spark, name: str, landing: str, checkpoint: str, out: str, data:
 def describe(name: str, job) -> str:
     """First docstring line of the job's DataFrame function (or of the job itself)."""
     pure = getattr(inspect.getmodule(job), name, None)
-    doc = inspect.getdoc(pure) if callable(pure) else None
+    same_module = callable(pure) and getattr(pure, "__module__", None) == job.__module__
+    doc = inspect.getdoc(pure) if same_module else None
     doc = doc or inspect.getdoc(job) or ""
     return doc.splitlines()[0] if doc else ""
 

@@ -41,6 +41,7 @@ FROM (SELECT line_id, {S.space_tokens('value')} AS t FROM corpus_lines)
 
 
 def space_tokens_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Table of every line's space tokens with their 1-based positions."""
     df = space_token_table(_lines(spark, data_dir))
     if out:
         write_table(df, out)
@@ -60,6 +61,7 @@ FROM (SELECT line_id, doc_id, {S.letter_tokens('value')} AS t FROM corpus_lines)
 
 
 def letter_tokens_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Table of every line's lower-cased letter tokens with document and 1-based position."""
     df = letter_token_table(_lines(spark, data_dir))
     if out:
         write_table(df, out)
