@@ -254,22 +254,33 @@ def top_words_job(spark: SparkSession, data_dir: str, out: str | None = None, k:
 
 # ---------------------------------------------------------------- inverted_index
 
-def inverted_index(lines: DataFrame, bucket_bits: int = 20) -> DataFrame:
-    """For each letter token: the distinct lines holding it (ascending), line and token counts.
-
-    (word, line_id) pairs are first counted, which spreads a common word over many tasks.
-    Posting lists are then built per (word, line-id range) in parallel and concatenated
-    per word in range order, so the final step per word only appends sorted runs.
+def inverted_index_runs(lines: DataFrame, bucket_bits: int = 20) -> DataFrame:
+    """Posting runs: per letter token and line-id range, the distinct lines holding it.
+
+    Rows are (word, bucket, n, line_ids) with line_ids ascending and every id in
+    ``[bucket << bucket_bits, (bucket + 1) << bucket_bits)``, so no row holds more than
+    ``2 ** bucket_bits`` ids however common the word. (word, line_id) pairs are counted
+    first, which spreads a common word over many tasks. This is the form to store when
+    one word's full posting list would be too large for a single row.
     """
     postings = (
         lines.select("line_id", F.explode(letter_tokens("value")).alias("word"))
         .groupBy("word", "line_id").agg(F.count(F.lit(1)).alias("k"))
     )
-    runs = postings.groupBy("word", F.shiftright("line_id", bucket_bits).alias("bucket")).agg(
-        F.sort_array(F.collect_list("line_id")).alias("ids"), F.sum("k").alias("k"))
+    return postings.groupBy("word", F.shiftright("line_id", bucket_bits).alias("bucket")).agg(
+        F.sum("k").alias("n"), F.sort_array(F.collect_list("line_id")).alias("line_ids"))
+
+
+def inverted_index(lines: DataFrame, bucket_bits: int = 20) -> DataFrame:
+    """For each letter token: the distinct lines holding it (ascending), line and token counts.
+
+    Built from ``inverted_index_runs``: runs are sorted in parallel, and the final step per
+    word only appends its runs in range order.
+    """
+    runs = inverted_index_runs(lines, bucket_bits)
     return runs.groupBy("word").agg(
-        F.sum("k").alias("n"),
-        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("bucket", "ids"))), lambda r: r["ids"]))
+        F.sum("n").alias("n"),
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("bucket", "line_ids"))), lambda r: r["line_ids"]))
         .alias("line_ids"),
     ).select("word", F.size("line_ids").cast("long").alias("n_lines"), "n", "line_ids")
 

@@ -90,3 +90,13 @@ def test_capital_join_forms_agree(spark, folder):
         F.lower(clean_name("city")).alias("city"), "month", "day", "year", "avg_temperature", "received_at")
     assert_same_rows(cap.capital_max_broadcast(clean_readings, clean_caps).collect(),
                      cap.capital_max_shuffle(clean_readings, clean_caps).collect())
+
+
+def test_posting_runs_are_bounded_and_rebuild_the_index(spark):
+    lines = tables.corpus_lines(spark, sf_dir("sf0.01"))
+    runs = tx.inverted_index_runs(lines, bucket_bits=4)
+    assert runs.where(F.size("line_ids") > 16).count() == 0
+    assert runs.where(F.exists("line_ids", lambda x: F.shiftright(x, 4) != F.col("bucket"))).count() == 0
+    rebuilt = runs.groupBy("word").agg(F.sum("n").alias("n"), F.sum(F.size("line_ids")).alias("n_lines"))
+    want = tx.inverted_index(lines).select("word", "n", "n_lines")
+    assert_same_rows(rebuilt.collect(), want.collect())
