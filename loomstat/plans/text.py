@@ -271,6 +271,20 @@ def inverted_index_runs(lines: DataFrame, bucket_bits: int = 20) -> DataFrame:
         F.sum("k").alias("n"), F.sort_array(F.collect_list("line_id")).alias("line_ids"))
 
 
+INVERTED_INDEX_RUNS_SQL = f"""
+SELECT word, line_id >> 20 AS bucket, count(*) AS n, list_sort(list(DISTINCT line_id)) AS line_ids
+FROM (SELECT line_id, unnest({S.letter_tokens('value')}) AS word FROM corpus_lines)
+GROUP BY word, bucket
+"""
+
+
+def inverted_index_runs_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    df = inverted_index_runs(_lines(spark, data_dir))
+    if out:
+        write_table(df, out, sort_within=["word", "bucket"])
+    return df
+
+
 def inverted_index(lines: DataFrame, bucket_bits: int = 20) -> DataFrame:
     """For each letter token: the distinct lines holding it (ascending), line and token counts.
 
