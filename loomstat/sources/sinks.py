@@ -44,11 +44,13 @@ def write_lines(df: DataFrame, path: str, cols: Sequence[str] | None = None,
 def write_tsv(df: DataFrame, path: str, sort_by: Sequence[str] | None = None) -> None:
     """Write one headerless tab-separated file, replacing earlier output.
 
-    Meant for small results: all rows pass through a single writer task.
+    Meant for small results: all rows pass through a single writer task. ``repartition(1)``
+    (not ``coalesce(1)``) keeps the work that produces the rows parallel; only the finished
+    rows move to the writer.
     """
-    out = df.coalesce(1)
+    out = df.repartition(1)
     if sort_by:
-        out = df.repartition(1).sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(*sort_by)
     out.select(tab_joined(df)).write.mode("overwrite").text(path)
 
 
