@@ -26,9 +26,23 @@ from pyspark.sql import functions as F
 SNAPSHOT_MARKER = "_COMPLETE"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as the batch's own folder (replays overwrite it)."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+ROWS_PER_FILE = 1_000_000
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write one micro-batch's rows as the batch's own folder (replays overwrite it).
+
+    The batch is persisted and counted so the number of files follows its size (about
+    ``rows_per_file`` rows each) instead of the shuffle partition count, which would leave
+    thousands of tiny files per batch on a large cluster; persisting also keeps the
+    stateful plan from running twice.
+    """
+    df = df.persist()
+    try:
+        files = max(1, -(-df.count() // rows_per_file))
+        df.repartition(files).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    finally:
+        df.unpersist()
 
 
 class KeyedUpdates:
