@@ -168,3 +168,20 @@ def test_arrival_delay_quantiles_are_ranked_readings(spark):
         assert 0.0 <= r.late_share <= 1.0 and r.n > 0
     total = sum(r.n for r in rows)
     assert total == readings.where(F.col("year").isNotNull()).count()
+
+
+def test_arrival_delay_exact_columns_match_sql(spark):
+    from loomstat.plans import quality as qa
+    from tests.conftest import assert_same_rows, duck_for
+    folder = sf_dir("sf0.01")
+    got = qa.reading_arrival_delay(tables.readings(spark, folder)).select(
+        "country", "year", "n", "max_delay_hours", "late_share").collect()
+    sql = """
+    SELECT country, year, count(*) AS n, max(d) AS max_delay_hours,
+           count(*) FILTER (WHERE d >= 192) / count(*) AS late_share
+    FROM (SELECT country, year,
+                 (epoch_us(received_at) - epoch_us(make_timestamptz(year, month, day, 0, 0, 0, 'UTC'))) / 3600e6 AS d
+          FROM readings WHERE year IS NOT NULL)
+    GROUP BY country, year
+    """
+    assert_same_rows(got, duck_for(folder).execute(sql).fetchall())
