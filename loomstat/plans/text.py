@@ -478,7 +478,7 @@ SELECT count(*) AS lines, count(DISTINCT doc_id) AS docs,
        count(*) FILTER (WHERE value = '') AS empty_lines,
        count(*) FILTER (WHERE value <> '' AND regexp_matches(value, '^[{S.WHITE_SPACE_CLASS}]*$')) AS blank_lines,
        count(*) - count(DISTINCT value) AS repeated_lines,
-       coalesce(sum(length(value)), 0) AS total_chars, coalesce(max(length(value)), 0) AS max_chars,
+       CAST(coalesce(sum(length(value)), 0) AS BIGINT) AS total_chars, coalesce(max(length(value)), 0) AS max_chars,
        count(*) FILTER (WHERE regexp_matches(value, '[^\\x{{0}}-\\x{{7F}}]')) AS non_ascii_lines
 FROM corpus_lines
 """
