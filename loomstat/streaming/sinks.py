@@ -91,9 +91,13 @@ class KeyedUpdates:
             union = union.unionByName(p)
         return self._latest(union)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current value of every key: its row from the latest batch that updated it."""
-        return self._state(spark)
+    def read(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
+        """Current value of every key: its row from the latest batch that updated it.
+
+        Given the query's ``checkpoint``, only batches the query has committed are read, so
+        a batch still being written by a running stream is not seen half-done.
+        """
+        return self._state(spark, upto=last_committed_batch(spark, checkpoint) if checkpoint else None)
 
     def compact(self, spark: SparkSession, checkpoint: str) -> int | None:
         """Fold all batches committed in ``checkpoint`` into a snapshot; returns its batch id."""

@@ -182,6 +182,7 @@ def test_compacted_keyed_log_reads_the_same(spark, scratch):
     assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
     assert sink.compact(spark, ck) == 3
     assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
+    assert_same_rows(sink.read(spark, ck).select("word", "n").collect(), tx.word_count(lines).collect())
 
 
 def test_late_readings_are_dropped_and_open_days_wait(spark, scratch):
