@@ -285,3 +285,30 @@ def user_genre_affinity_job(spark: SparkSession, data_dir: str, out: str | None
     if out:
         write_table(df, out)
     return df
+
+
+# ---------------------------------------------------------------- movie_yearly_ratings
+
+def movie_yearly_ratings(ratings: DataFrame) -> DataFrame:
+    """Per movie and calendar year of ``rated_at`` (UTC): rating count and mean rating.
+
+    The year comes from whole days since the epoch, so it does not depend on the session
+    time zone; rows without a rating time are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / F.lit(86400)).cast("int"))
+    return ratings.where(F.col("rated_at").isNotNull()).groupBy("movie_id", F.year(day).alias("year")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+
+
+MOVIE_YEARLY_RATINGS_SQL = """
+SELECT movie_id, CAST(year(DATE '1970-01-01' + CAST(floor(rated_at / 86400) AS INTEGER)) AS INTEGER) AS year,
+       count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def movie_yearly_ratings_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    df = movie_yearly_ratings(_ratings(spark, data_dir))
+    if out:
+        write_table(df, out, partition_by=["year"])
+    return df
