@@ -56,11 +56,25 @@ FROM readings WHERE {S.valid()} AND year IS NOT NULL
 """
 
 
-def clean_readings_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def clean_readings_job(spark: SparkSession, data_dir: str, out: str | None = None,
+                       partition_by: tuple[str, ...] = ("region",)) -> DataFrame:
+    """Valid readings with trimmed names; with ``out`` they are stored for reuse.
+
+    The stored table is partitioned by ``partition_by`` (region by default: few values, so
+    few folders) and sorted by country, city and year inside each file, so later jobs that
+    filter a region read only its folder and country filters skip Parquet row groups.
+    Rows are shuffled by partition value and country so each task writes few files. An
+    empty partition value is stored as Spark's default partition and read back as null;
+    region and country are never null in the readings, so the reader restores ''.
+    """
     df = clean_readings(tables.readings(spark, data_dir))
     if out:
-        write_table(df, out)
-        return spark.read.parquet(out)
+        keys = list(partition_by)
+        laid_out = df.repartition(*keys, "country") if keys else df
+        write_table(laid_out, out, partition_by=keys or None, sort_within=[*keys, "country", "city", "year"])
+        stored = spark.read.parquet(out)
+        restore = {k: F.coalesce(F.col(k), F.lit("")) for k in keys if k in ("region", "country")}
+        return stored.select(*[restore.get(c, F.col(c)).alias(c) for c in df.columns])
     return df
 
 

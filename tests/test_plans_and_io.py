@@ -129,3 +129,26 @@ def test_job_outputs(spark, scratch, capsys):
     sent = os.path.join(scratch, "sentences")
     cap.capital_avg_sentence_job(spark, data, out=sent)
     assert len(glob.glob(os.path.join(sent, "part-*"))) == 1
+
+
+def test_stored_clean_readings_prune_by_region(spark, scratch):
+    out = os.path.join(scratch, "clean")
+    stored = cl.clean_readings_job(spark, sf_dir("sf0.01"), out=out)
+    assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "region=*")))
+    p = plan(stored.where(F.col("region") == "Europe"))
+    assert "PartitionFilters: [isnotnull(region" in p and "(region" in p
+    assert stored.where(F.col("region") == "Europe").count() == \
+        cl.clean_readings_job(spark, sf_dir("sf0.01")).where(F.col("region") == "Europe").count()
+
+
+def test_stored_clean_readings_keep_empty_region(spark, scratch):
+    import datetime as dt
+
+    from loomstat.sources.tables import READINGS_SCHEMA
+    # made-up readings, one with a region of only spaces
+    rows = [("  ", "Norvia", None, "Alpha", 1, 1, 2020, 10.0, dt.datetime(2020, 1, 2)),
+            ("Asia", "Norvia", None, "Beta", 1, 1, 2020, 12.0, dt.datetime(2020, 1, 2))]
+    data = os.path.join(scratch, "tables")
+    spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(os.path.join(data, "readings.parquet"))
+    stored = cl.clean_readings_job(spark, data, out=os.path.join(scratch, "clean"))
+    assert sorted(r.region for r in stored.collect()) == ["", "Asia"]
