@@ -136,7 +136,8 @@ def test_stored_clean_readings_prune_by_region(spark, scratch):
     stored = cl.clean_readings_job(spark, sf_dir("sf0.01"), out=out)
     assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "region=*")))
     p = plan(stored.where(F.col("region") == "Europe"))
-    assert "PartitionFilters: [isnotnull(region" in p and "(region" in p
+    partition_filters = p[p.index("PartitionFilters: ["):].split("]", 1)[0]
+    assert "region" in partition_filters and "Europe" in partition_filters
     assert stored.where(F.col("region") == "Europe").count() == \
         cl.clean_readings_job(spark, sf_dir("sf0.01")).where(F.col("region") == "Europe").count()
 
