@@ -92,7 +92,7 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
         "line_id", "file_name", "line_no", "value", "reason")
 
 
-_F = ("list_transform(regexp_extract_all(value, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+_F = ("list_transform(regexp_extract_all(',' || value, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
       "lambda x: " + S.ws_trim("(CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
                                "THEN replace(x[2:length(x) - 1], '\"\"', '\"') ELSE x END)") + ")")
 

@@ -117,7 +117,7 @@ def parse_quoted_records(lines: DataFrame) -> DataFrame:
 
 # SQL form of the quote-aware field parse.
 _QUOTED_FIELDS_SQL = (
-    "list_transform(regexp_extract_all(value, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+    "list_transform(regexp_extract_all(',' || value, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
     "lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
     "THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END)"
 )

@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field per match: either a quoted field with doubled quotes inside, or a run of
-# non-commas. Each match starts at the line start or right after a separator.
-QUOTED_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field per match, taken from the line with one comma put in front: a separator
+# followed by either a quoted field (doubled quotes inside) or a run of non-commas. Every
+# match consumes its separator, so empty fields -- also a leading one -- are never skipped.
+QUOTED_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +41,7 @@ def plain_fields(c: Column | str, sep: str = ",") -> Column:
 
 def quoted_fields(c: Column | str) -> Column:
     """Parse one CSV line into its field values (quotes removed, '""' read as '"')."""
-    raw = F.regexp_extract_all(_col(c), F.lit(QUOTED_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(QUOTED_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         is_quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

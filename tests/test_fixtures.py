@@ -268,3 +268,10 @@ def test_missing_table_fails_at_planning(spark, scratch):
     from loomstat.sources import tables
     with pytest.raises(AnalysisException):
         tables.readings(spark, scratch).collect()
+
+
+def test_quoted_parse_keeps_leading_and_repeated_empty_fields(spark):
+    from loomstat.sources.delimited import quoted_fields
+    df = spark.createDataFrame([(",",), (",x",), (",,",), ("",), ('"",a',), ('a,"b,c",',)], "value string")
+    got = [r[0] for r in df.select(quoted_fields("value")).collect()]
+    assert got == [["", ""], ["", "x"], ["", "", ""], [""], ["", "a"], ["a", "b,c", ""]]
