@@ -86,3 +86,32 @@ def test_word_count_law_holds(spark, lines):
             expected[t] = expected.get(t, 0) + 1
     assert counts == expected
     assert sum(counts.values()) == df.select(F.explode(space_tokens("value"))).count()
+
+
+NAMES = st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET + ["\x00", "\x7f", "ã", " "], max_size=12)),
+                 min_size=20, max_size=20)
+
+
+@SETTINGS
+@given(names=NAMES)
+def test_trims_and_name_cleaning_match_their_rules(spark, names):
+    from loomstat.functions import clean_name, trim_control, trim_white_space
+    from loomstat.functions.cleaning import CONTROL_CHARS, WHITE_SPACE_CHARS
+    got = evaluate(spark, names, trim_white_space("value"), trim_control("value"), clean_name("value"))
+    for s, (ws, ctrl, clean) in zip(names, got):
+        assert ws == (None if s is None else s.strip(WHITE_SPACE_CHARS))
+        assert ctrl == (None if s is None else s.strip(CONTROL_CHARS))
+        assert clean == re.sub(r'[^\x20\x21\x23-\x7E]', "", (s or "").strip(CONTROL_CHARS))
+
+
+NUMBERS = st.lists(st.one_of(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False),
+                             st.integers(-80000, 80000).map(lambda k: k / 8)), min_size=20, max_size=20)
+
+
+@SETTINGS
+@given(numbers=NUMBERS)
+def test_fixed2_matches_python_formatting(spark, numbers):
+    from loomstat.functions import fixed2
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(numbers)], "i int, x double")
+    got = [r[0] for r in df.orderBy("i").select(fixed2("x")).collect()]
+    assert got == ["%.2f" % x for x in numbers]
