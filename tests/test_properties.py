@@ -115,3 +115,49 @@ def test_fixed2_matches_python_formatting(spark, numbers):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(numbers)], "i int, x double")
     got = [r[0] for r in df.orderBy("i").select(fixed2("x")).collect()]
     assert got == ["%.2f" % x for x in numbers]
+
+
+ROWS = st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0, 3)),
+                          st.one_of(st.none(), st.just(float("nan")), st.sampled_from([-1.0, 0.0, 2.5])),
+                          st.sampled_from(["a", "b"])), min_size=1, max_size=25)
+
+
+def _order(v, nan_high=False):
+    if v is None:
+        return (0, 0.0)
+    if nan_high and v != v:
+        return (2, 0.0)
+    return (1, v)
+
+
+@SETTINGS
+@given(rows=ROWS)
+def test_latest_per_key_matches_brute_force(spark, rows):
+    from loomstat.operators.aggregates import latest_per_key
+    df = spark.createDataFrame(rows, "k int, ts int, v double, tag string")
+    got = {r.k: (r.ts, r.v, r.tag) for r in latest_per_key(df, ["k"], ["ts", "v"]).collect()}
+    want = {}
+    for k, ts, v, tag in rows:
+        key = (_order(ts), _order(v, nan_high=True), tag)
+        if k not in want or key > want[k][0]:
+            want[k] = (key, (ts, v, tag))
+    assert set(got) == set(want)
+    for k, (_, (ts, v, tag)) in want.items():
+        gts, gv, gtag = got[k]
+        assert (gts, gtag) == (ts, tag)
+        assert (gv is None and v is None) or (gv != gv and v != v) or gv == v
+
+
+@SETTINGS
+@given(lines=LINES)
+def test_bigram_counts_match_brute_force(spark, lines):
+    from loomstat.plans.text import bigram_count
+    df = spark.createDataFrame([(i, 0, i, s) for i, s in enumerate(lines)],
+                               "line_id long, doc_id long, line_no int, value string")
+    got = {(r.w1, r.w2): r.n for r in bigram_count(df).collect()}
+    want = {}
+    for s in lines:
+        toks = re.findall("[a-z]+", s.lower())
+        for pair in zip(toks, toks[1:]):
+            want[pair] = want.get(pair, 0) + 1
+    assert got == want
