@@ -161,3 +161,56 @@ def test_bigram_counts_match_brute_force(spark, lines):
         for pair in zip(toks, toks[1:]):
             want[pair] = want.get(pair, 0) + 1
     assert got == want
+
+
+NAME_FIELD = st.one_of(st.sampled_from(["Asia", " Europe ", "Region", "", "Port Alvin"]),
+                       st.sampled_from(['"Port Alvin, D.M."', '"Fort ""Old"" Harrow"']))
+INT_FIELD = st.sampled_from(["1", "12", " 3 ", "Mar", "", "+4", "-2", "2147483648", "2020", "1.5"])
+TEMP_FIELD = st.sampled_from(["10.5", "-99", "NaN", "n/a", "", ".5", "5.", "-90", "-89.9", " 7 ", "1e3", "nan"])
+UPLOAD_LINE = st.one_of(
+    st.tuples(NAME_FIELD, NAME_FIELD, NAME_FIELD, NAME_FIELD, INT_FIELD, INT_FIELD, INT_FIELD, TEMP_FIELD)
+    .map(",".join),
+    st.lists(NAME_FIELD, max_size=9).map(",".join),
+    st.sampled_from(["", "   ", "\t", "Region,Country,State,City,Month,Day,Year,AvgTemperature"]),
+    st.tuples(NAME_FIELD, NAME_FIELD, NAME_FIELD, NAME_FIELD, INT_FIELD, INT_FIELD, INT_FIELD, TEMP_FIELD,
+              NAME_FIELD).map(",".join),
+)
+UPLOADS = st.lists(UPLOAD_LINE, min_size=20, max_size=20)
+
+
+def classify_in_python(line):
+    from loomstat.functions.cleaning import WHITE_SPACE_CHARS
+    if line.strip(WHITE_SPACE_CHARS) == "":
+        return "blank", None
+    fields = [f.strip(WHITE_SPACE_CHARS) for f in next(csv.reader([line]))]
+    if fields[0] == "Region":
+        return "header", None
+    if len(fields) < 8:
+        return "short", None
+
+    def integer(x):
+        return int(x) if re.fullmatch(r"[+-]?[0-9]+", x) and -2 ** 31 <= int(x) < 2 ** 31 else None
+
+    month, day, year = (integer(x) for x in fields[4:7])
+    t = fields[7]
+    temp = float(t) if re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", t) else None
+    if None in (month, day, year) or (temp is None and t != "NaN"):
+        return "bad_number", None
+    if t == "NaN" or temp <= -90:
+        return "missing", None
+    return "loaded", (fields[0], fields[1], fields[2] or None, fields[3], month, day, year, temp)
+
+
+@SETTINGS
+@given(lines=UPLOADS)
+def test_upload_classification_matches_python(spark, lines):
+    from loomstat.plans.ingest import classify_lines
+    from loomstat.sources.tables import READING_LINES_SCHEMA
+    df = spark.createDataFrame([(i, "f.csv", i, s) for i, s in enumerate(lines)], READING_LINES_SCHEMA)
+    got = {r.line_id: r for r in classify_lines(df).collect()}
+    for i, s in enumerate(lines):
+        reason, typed = classify_in_python(s)
+        r = got[i]
+        assert r.reason == reason, (s, r.reason, reason)
+        if typed:
+            assert (r.region, r.country, r.state, r.city, r.month, r.day, r.year, r.avg_temperature) == typed
