@@ -153,3 +153,23 @@ def test_stored_clean_readings_keep_empty_region(spark, scratch):
     spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(os.path.join(data, "readings.parquet"))
     stored = cl.clean_readings_job(spark, data, out=os.path.join(scratch, "clean"))
     assert sorted(r.region for r in stored.collect()) == ["", "Asia"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from loomstat.plans import quality as qa
+    from loomstat.plans import ratings as ra
+    data = sf_dir("sf0.01")
+    jobs = [qa.readings_quality_report_job, cl.city_extremes_job, qa.reading_arrival_delay_job,
+            ra.movie_yearly_ratings_job]
+
+    def run():
+        return [sorted(map(tuple, job(spark, data).collect()), key=repr) for job in jobs]
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
