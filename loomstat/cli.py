@@ -18,7 +18,7 @@ import ast
 import inspect
 
 from loomstat.plans import capitals, climate, ingest, quality, ratings, recommend, records, text
-from loomstat.session import build_session
+from loomstat.session import build_session, scale_conf
 from loomstat.sources import tables
 from loomstat.streaming import jobs as stream_jobs
 
@@ -62,6 +62,14 @@ def describe(name: str, job) -> str:
     return doc.splitlines()[0] if doc else ""
 
 
+def input_bytes(spark, path: str) -> int:
+    """Total size of the files under ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def _value(text_value: str):
     try:
         return ast.literal_eval(text_value)
@@ -105,6 +113,9 @@ def main(argv=None) -> None:
         return
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(master=args.master)
+    # size the shuffles from the input: ~128 MB per reducer, at least 200 partitions
+    for key, value in scale_conf(input_bytes(spark, args.data)).items():
+        spark.conf.set(key, value)
     df = registry[args.job](spark, args.data, args.out, **{k: _value(v) for k, v in params.items()})
     if args.show:
         df.show(args.show, truncate=False)

@@ -6,12 +6,28 @@ import glob
 import os
 import shutil
 
+import pytest
+
 from loomstat import cli
+from loomstat.session import scale_conf
 from loomstat.sources import tables
 from tests.conftest import sf_dir
 
 
-def test_every_job_is_listed():
+@pytest.fixture(autouse=True)
+def restore_settings(spark):
+    """The runner sizes shuffles for its input; put the test session's settings back."""
+    keys = list(scale_conf(0))
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_every_job_is_listed(spark):
     jobs = cli.jobs()
     assert {"word_count", "capital_avg", "country_city_avg", "recommend_top_movies"} <= set(jobs)
     assert all(cli.describe(name, fn) for name, fn in jobs.items())
