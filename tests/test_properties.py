@@ -214,3 +214,35 @@ def test_upload_classification_matches_python(spark, lines):
         assert r.reason == reason, (s, r.reason, reason)
         if typed:
             assert (r.region, r.country, r.state, r.city, r.month, r.day, r.year, r.avg_temperature) == typed
+
+
+RECORD_LINES = st.lists(st.text(alphabet=list("ab ,\t\x01") + [" "], max_size=12), min_size=20, max_size=20)
+
+
+@SETTINGS
+@given(lines=RECORD_LINES)
+def test_record_field_profile_matches_brute_force(spark, lines):
+    from loomstat.functions.cleaning import CONTROL_CHARS
+    from loomstat.plans.records import record_field_profile
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_id long, value string")
+    got = {r.field_index: (r.present, r.empty, r.distinct_values) for r in record_field_profile(df).collect()}
+    split = [java_split(s, ",") for s in lines]
+    want = {-1: (len(lines), sum(1 for f in split if len(f) == 0 or f == [""]), len({len(f) for f in split}))}
+    for i in range(max(len(f) for f in split)):
+        values = [f[i].strip(CONTROL_CHARS) for f in split if len(f) > i]
+        want[i] = (len(values), sum(1 for v in values if v == ""), len(set(values)))
+    assert got == want
+
+
+@SETTINGS
+@given(lines=LINES)
+def test_text_line_profile_matches_brute_force(spark, lines):
+    from loomstat.functions.cleaning import WHITE_SPACE_CHARS
+    from loomstat.plans.text import text_line_profile
+    df = spark.createDataFrame([(i, i % 3, i, s) for i, s in enumerate(lines)],
+                               "line_id long, doc_id long, line_no int, value string")
+    got = tuple(text_line_profile(df).first())
+    want = (len(lines), len({i % 3 for i in range(len(lines))}), sum(1 for s in lines if s == ""),
+            sum(1 for s in lines if s and all(c in WHITE_SPACE_CHARS for c in s)), len(lines) - len(set(lines)),
+            sum(len(s) for s in lines), max(len(s) for s in lines), sum(1 for s in lines if any(ord(c) > 127 for c in s)))
+    assert got == want
