@@ -246,3 +246,22 @@ def test_text_line_profile_matches_brute_force(spark, lines):
             sum(1 for s in lines if s and all(c in WHITE_SPACE_CHARS for c in s)), len(lines) - len(set(lines)),
             sum(len(s) for s in lines), max(len(s) for s in lines), sum(1 for s in lines if any(ord(c) > 127 for c in s)))
     assert got == want
+
+
+PIECES = ["whale", "ocean", "whales", "Whale", "OCEAN", "xwhale", "whale's", "oceanic", "a", " ", ",", "é", "1", "_"]
+KEYWORD_LINES = st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=20, max_size=20)
+
+
+@SETTINGS
+@given(lines=KEYWORD_LINES)
+def test_keyword_lines_match_token_membership(spark, lines):
+    from loomstat.plans.text import keyword_lines
+    df = spark.createDataFrame([(i, 0, i, s) for i, s in enumerate(lines)],
+                               "line_id long, doc_id long, line_no int, value string")
+    got = {r.line_id: r.hits for r in keyword_lines(df, ("whale", "ocean")).collect()}
+    want = {}
+    for i, s in enumerate(lines):
+        hits = sum(1 for t in re.findall("[a-z]+", s.lower()) if t in ("whale", "ocean"))
+        if hits:
+            want[i] = hits
+    assert got == want
