@@ -265,3 +265,53 @@ def test_keyword_lines_match_token_membership(spark, lines):
         if hits:
             want[i] = hits
     assert got == want
+
+
+COUNTRY_NAMES = ["Norvia", "NORVIA", " Norvia", "Norvia\t", "Nörvia", '"Norvia"', "Sudria"]
+CITY_NAMES = ["Alpha", "ALPHA", "Alpha ", "Beta", "Älpha", '"Beta"']
+TEMPS = [10.0, 20.5, -99.0, float("nan"), None, 60.0]
+CAPITAL_ROWS = st.lists(st.tuples(st.sampled_from(COUNTRY_NAMES), st.sampled_from(CITY_NAMES)), min_size=1, max_size=6)
+READING_ROWS = st.lists(st.tuples(st.sampled_from(COUNTRY_NAMES), st.sampled_from(CITY_NAMES), st.sampled_from(TEMPS)),
+                        min_size=1, max_size=15)
+
+
+@SETTINGS
+@given(caps=CAPITAL_ROWS, obs=READING_ROWS)
+def test_cleaned_capital_joins_match_brute_force(spark, caps, obs):
+    import datetime as dt
+
+    from loomstat.functions.cleaning import CONTROL_CHARS
+    from loomstat.plans import capitals as cap
+    from loomstat.sources.tables import CAPITALS_SCHEMA, READINGS_SCHEMA
+
+    def clean(s):
+        return re.sub(r'[^\x20\x21\x23-\x7E]', "", (s or "").strip(CONTROL_CHARS))
+
+    capitals = spark.createDataFrame([(i + 2, c, k, None) for i, (c, k) in enumerate(caps)], CAPITALS_SCHEMA)
+    at = dt.datetime(2020, 1, 1)
+    readings = spark.createDataFrame([("Asia", c, None, k, 1, 1, 2020, t, at) for c, k, t in obs], READINGS_SCHEMA)
+    valid = [(c, k, t) for c, k, t in obs if t is not None and t == t and t > -90]
+
+    lookup = {}
+    for line_no, (c, k) in enumerate(caps, start=2):
+        lookup[clean(c).lower()] = (line_no, clean(k).lower()) if clean(c).lower() not in lookup or \
+            line_no > lookup[clean(c).lower()][0] else lookup[clean(c).lower()]
+    want_b = {}
+    for c, k, t in valid:
+        if clean(c).lower() in lookup and lookup[clean(c).lower()][1] == clean(k).lower():
+            key = (clean(c), clean(k))
+            want_b[key] = max(want_b.get(key, t), t)
+    got_b = {(r.country, r.city): r.max_temp for r in cap.capital_max_broadcast(readings, capitals).collect()}
+    assert got_b == want_b
+
+    names = {}
+    for c, k in caps:
+        key = (clean(c).lower(), clean(k).lower())
+        names[key] = min(names.get(key, (clean(c), clean(k))), (clean(c), clean(k)))
+    maxima = {}
+    for c, k, t in valid:
+        key = (clean(c).lower(), clean(k).lower())
+        maxima[key] = max(maxima.get(key, t), t)
+    want_s = {names[key]: t for key, t in maxima.items() if key in names}
+    got_s = {(r.country, r.capital): r.max_temp for r in cap.capital_max_shuffle(readings, capitals).collect()}
+    assert got_s == want_s
