@@ -315,3 +315,40 @@ def test_cleaned_capital_joins_match_brute_force(spark, caps, obs):
     want_s = {names[key]: t for key, t in maxima.items() if key in names}
     got_s = {(r.country, r.capital): r.max_temp for r in cap.capital_max_shuffle(readings, capitals).collect()}
     assert got_s == want_s
+
+
+YEARLY_OBS = st.lists(st.tuples(st.sampled_from(["Norvia", "Sudria", " Norvia"]), st.sampled_from(["Alpha", "Beta ", "ALPHA"]),
+                                st.sampled_from([2011, 2012, None]), st.sampled_from([10.0, 20.125, -99.0, 0.5])),
+                      min_size=1, max_size=15)
+YEARLY_CAPS = st.lists(st.tuples(st.sampled_from(["Norvia", "Sudria ", "Estria"]), st.sampled_from(["Alpha", " Beta", "Gamma"])),
+                       min_size=1, max_size=5)
+
+
+@SETTINGS
+@given(caps=YEARLY_CAPS, obs=YEARLY_OBS)
+def test_capital_yearly_avg_matches_pair_means(spark, caps, obs):
+    import datetime as dt
+    from decimal import Decimal
+
+    from loomstat.functions.cleaning import WHITE_SPACE_CHARS
+    from loomstat.plans import capitals as cap
+    from loomstat.sources.tables import CAPITALS_SCHEMA, READINGS_SCHEMA
+
+    capitals = spark.createDataFrame([(i, c, k, None) for i, (c, k) in enumerate(caps)], CAPITALS_SCHEMA)
+    at = dt.datetime(2020, 1, 1)
+    readings = spark.createDataFrame([("Asia", c, None, k, 1, 1, y, t, at) for c, k, y, t in obs], READINGS_SCHEMA)
+    for match_country in (False, True):
+        sums = {}
+        for c, k, y, t in obs:
+            if y is None or t <= -90:
+                continue
+            for cc, ck in caps:
+                same_city = k.strip(WHITE_SPACE_CHARS) == ck.strip(WHITE_SPACE_CHARS)
+                same_country = c.strip(WHITE_SPACE_CHARS) == cc.strip(WHITE_SPACE_CHARS)
+                if same_city and (same_country or not match_country):
+                    key = (cc.strip(WHITE_SPACE_CHARS), y)
+                    s, n = sums.get(key, (Decimal(0), 0))
+                    sums[key] = (s + Decimal(repr(t)), n + 1)
+        want = [(c, y, "%.2f" % (float(s) / n)) for (c, y), (s, n) in sorted(sums.items())]
+        got = [tuple(r) for r in cap.capital_yearly_avg(readings, capitals, match_country=match_country).collect()]
+        assert got == want
