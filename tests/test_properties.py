@@ -352,3 +352,14 @@ def test_capital_yearly_avg_matches_pair_means(spark, caps, obs):
         want = [(c, y, "%.2f" % (float(s) / n)) for (c, y), (s, n) in sorted(sums.items())]
         got = [tuple(r) for r in cap.capital_yearly_avg(readings, capitals, match_country=match_country).collect()]
         assert got == want
+
+
+META_LINES = st.lists(st.text(alphabet=list("ab|.,* "), max_size=12), min_size=20, max_size=20)
+
+
+@SETTINGS
+@given(lines=META_LINES)
+def test_plain_fields_split_on_metacharacters_literally(spark, lines):
+    got = evaluate(spark, lines, plain_fields("value", "|"), plain_fields("value", "."), plain_fields("value", "*"))
+    for s, (pipe, dot, star) in zip(lines, got):
+        assert (pipe, dot, star) == (java_split(s, "|"), java_split(s, "."), java_split(s, "*"))
