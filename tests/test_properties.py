@@ -363,3 +363,17 @@ def test_plain_fields_split_on_metacharacters_literally(spark, lines):
     got = evaluate(spark, lines, plain_fields("value", "|"), plain_fields("value", "."), plain_fields("value", "*"))
     for s, (pipe, dot, star) in zip(lines, got):
         assert (pipe, dot, star) == (java_split(s, "|"), java_split(s, "."), java_split(s, "*"))
+
+
+DOCS = st.lists(st.text(alphabet=list("ab \r\n\t"), max_size=15), min_size=10, max_size=10)
+
+
+@SETTINGS
+@given(docs=DOCS)
+def test_document_lines_split_like_python(spark, docs):
+    from loomstat.sources.text_files import document_lines
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = sorted(tuple(r) for r in document_lines(df).collect())
+    want = sorted((i, n, line) for i, d in enumerate(docs)
+                  for n, line in enumerate(re.split(r"\r\n|\r|\n", d), start=1))
+    assert got == want
