@@ -377,3 +377,24 @@ def test_document_lines_split_like_python(spark, docs):
     want = sorted((i, n, line) for i, d in enumerate(docs)
                   for n, line in enumerate(re.split(r"\r\n|\r|\n", d), start=1))
     assert got == want
+
+
+RATING_LINES = st.lists(st.tuples(st.integers(0, 2 ** 31 - 1), st.integers(0, 2 ** 31 - 1),
+                                  st.integers(1, 10).map(lambda h: h / 2), st.one_of(st.none(), st.integers(0, 10 ** 10))),
+                        min_size=1, max_size=20)
+
+
+@SETTINGS
+@given(rows=RATING_LINES)
+def test_read_ratings_round_trips_text_lines(spark, rows):
+    import os
+    import tempfile
+
+    from loomstat.sources.text_files import read_ratings
+    folder = tempfile.mkdtemp(prefix="ratings-")
+    path = os.path.join(folder, "ratings.dat")
+    with open(path, "w", encoding="utf-8") as fh:
+        for u, m, r, t in rows:
+            fh.write(f"{u}::{m}::{r}" + ("" if t is None else f"::{t}") + "\n")
+    got = sorted(tuple(x) for x in read_ratings(spark, path).collect())
+    assert got == sorted((u, m, r) for u, m, r, _ in rows)
