@@ -398,3 +398,17 @@ def test_read_ratings_round_trips_text_lines(spark, rows):
             fh.write(f"{u}::{m}::{r}" + ("" if t is None else f"::{t}") + "\n")
     got = sorted(tuple(x) for x in read_ratings(spark, path).collect())
     assert got == sorted((u, m, r) for u, m, r, _ in rows)
+
+
+@SETTINGS
+@given(lines=st.lists(st.lists(st.sampled_from(["ab", "ba", "c", "dd", "e", " ", "'"]), max_size=6).map("".join),
+                      min_size=20, max_size=20), k=st.integers(1, 6))
+def test_top_words_rank_and_ties_match_python(spark, lines, k):
+    from collections import Counter
+
+    from loomstat.plans.text import top_words
+    df = spark.createDataFrame([(i, 0, i, s) for i, s in enumerate(lines)],
+                               "line_id long, doc_id long, line_no int, value string")
+    counts = Counter(t for s in lines for t in re.findall("[a-z]+", s.lower()))
+    want = [(w, n, r) for r, (w, n) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:k], start=1)]
+    assert [tuple(r) for r in top_words(df, k).orderBy("rank").collect()] == want
