@@ -412,3 +412,27 @@ def test_top_words_rank_and_ties_match_python(spark, lines, k):
     counts = Counter(t for s in lines for t in re.findall("[a-z]+", s.lower()))
     want = [(w, n, r) for r, (w, n) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:k], start=1)]
     assert [tuple(r) for r in top_words(df, k).orderBy("rank").collect()] == want
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(st.sampled_from(["Asia", "Asia ", "Europe"]),
+                                 st.one_of(st.integers(-80, 110).map(float), st.just(-99.0), st.just(float("nan")))),
+                       min_size=1, max_size=60))
+def test_approx_median_meets_its_rank_bound(spark, values):
+    import datetime as dt
+
+    from loomstat.plans.climate import approx_region_median_temp
+    from loomstat.sources.tables import READINGS_SCHEMA
+    at = dt.datetime(2020, 1, 1)
+    df = spark.createDataFrame([(r, "X", None, "Y", 1, 1, 2020, t, at) for r, t in values], READINGS_SCHEMA)
+    got = {r.region: (r.n, r.median_est) for r in approx_region_median_temp(df).collect()}
+    groups = {}
+    for r, t in values:
+        if t == t and t > -90:
+            groups.setdefault(r.strip(), []).append(t)
+    assert set(got) == set(groups)
+    for region, ts in groups.items():
+        n, est = got[region]
+        below, equal = sum(1 for t in ts if t < est), sum(1 for t in ts if t == est)
+        assert n == len(ts) and equal >= 1
+        assert below <= 0.51 * n and below + equal >= 0.49 * n
