@@ -436,3 +436,28 @@ def test_approx_median_meets_its_rank_bound(spark, values):
         below, equal = sum(1 for t in ts if t < est), sum(1 for t in ts if t == est)
         assert n == len(ts) and equal >= 1
         assert below <= 0.51 * n and below + equal >= 0.49 * n
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["Asia", "ASIA ", "\tasia", "Asia\u00a0", "Europe"]),
+                               st.sampled_from(["Norvia", " Norvia", "NORVIA"]), st.integers(1, 12),
+                               st.sampled_from([10.0, 20.5, -99.0, -90.0, float("nan")])),
+                     min_size=1, max_size=30))
+def test_country_month_avg_matches_its_rules(spark, rows):
+    import datetime as dt
+    from decimal import Decimal
+
+    from loomstat.functions.cleaning import CONTROL_CHARS
+    from loomstat.plans.climate import country_month_avg
+    from loomstat.sources.tables import READINGS_SCHEMA
+    at = dt.datetime(2020, 1, 1)
+    df = spark.createDataFrame([(r, c, None, "X", m, 1, None, t, at) for r, c, m, t in rows], READINGS_SCHEMA)
+    sums = {}
+    for r, c, m, t in rows:
+        if r.strip(CONTROL_CHARS).lower() == "asia" and t == t and t > -90:
+            key = (c.strip(CONTROL_CHARS), "%02d" % m)
+            s, n = sums.get(key, (Decimal(0), 0))
+            sums[key] = (s + Decimal(repr(t)), n + 1)
+    want = {k: float(s) / n for k, (s, n) in sums.items()}
+    got = {(r.country, r.month): r.avg_temp for r in country_month_avg(df, "Asia").collect()}
+    assert got == want
