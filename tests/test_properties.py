@@ -461,3 +461,25 @@ def test_country_month_avg_matches_its_rules(spark, rows):
     want = {k: float(s) / n for k, (s, n) in sums.items()}
     got = {(r.country, r.month): r.avg_temp for r in country_month_avg(df, "Asia").collect()}
     assert got == want
+
+
+@SETTINGS
+@given(ratings=st.lists(st.tuples(st.integers(1, 5), st.integers(1, 5), st.integers(2, 10).map(lambda h: h / 2)),
+                        min_size=1, max_size=30),
+       genres=st.lists(st.sampled_from(["Drama", "Comedy|Drama", "(no genres listed)", "Action|Comedy|Drama"]),
+                       min_size=4, max_size=4))
+def test_genre_avg_rating_matches_brute_force(spark, ratings, genres):
+    from loomstat.plans.ratings import genre_avg_rating
+    from loomstat.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA
+    movies = {m: g for m, g in zip(range(1, 5), genres)}  # movie 5 is missing from the catalogue
+    rdf = spark.createDataFrame([(u, m, r, None) for u, m, r in ratings], RATINGS_SCHEMA)
+    mdf = spark.createDataFrame([(m, f"Movie {m}", g) for m, g in movies.items()], MOVIES_SCHEMA)
+    acc = {}
+    for _, m, r in ratings:
+        if m in movies:
+            for g in movies[m].split("|"):
+                n, s, ms = acc.get(g, (0, 0.0, set()))
+                acc[g] = (n + 1, s + r, ms | {m})
+    want = {g: (n, s / n, len(ms)) for g, (n, s, ms) in acc.items()}
+    got = {r.genre: (r.n_ratings, r.avg_rating, r.n_movies) for r in genre_avg_rating(rdf, mdf).collect()}
+    assert got == want
