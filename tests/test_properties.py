@@ -483,3 +483,19 @@ def test_genre_avg_rating_matches_brute_force(spark, ratings, genres):
     want = {g: (n, s / n, len(ms)) for g, (n, s, ms) in acc.items()}
     got = {r.genre: (r.n_ratings, r.avg_rating, r.n_movies) for r in genre_avg_rating(rdf, mdf).collect()}
     assert got == want
+
+
+@SETTINGS
+@given(ratings=st.lists(st.tuples(st.integers(1, 4), st.integers(1, 3), st.integers(2, 10).map(lambda h: h / 2)),
+                        min_size=1, max_size=30))
+def test_mse_item_mean_matches_brute_force(spark, ratings):
+    from loomstat.plans.ratings import mse_item_mean
+    from loomstat.sources.tables import RATINGS_SCHEMA
+    df = spark.createDataFrame([(u, m, r, None) for u, m, r in ratings], RATINGS_SCHEMA)
+    by_movie = {}
+    for _, m, r in ratings:
+        by_movie.setdefault(m, []).append(r)
+    mean = {m: sum(v) / len(v) for m, v in by_movie.items()}
+    want = sum((r - mean[m]) ** 2 for _, m, r in ratings) / len(ratings)
+    got = mse_item_mean(df).first()
+    assert got.n == len(ratings) and abs(got.mse - want) <= 1e-12
