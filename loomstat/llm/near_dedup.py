@@ -83,6 +83,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 values, offsets = shingle_sets(*utf8(part["text"]), width)
+                values = values ^ np.uint64(1 << 63)  # ascending as signed integers too
                 arrays = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], arrays], ["doc_id", "shingles"])
 
@@ -123,47 +124,34 @@ def _leader_pairs(members: DataFrame, sketch: DataFrame, similarity: float) -> D
     return both.where(_likely_udf(similarity)("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b")
 
 
-def _open_pairs(members: DataFrame, sketch: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs among all classes of a bucket that are not connected yet.
+def _open_links(docs: DataFrame, members: DataFrame, sketch: DataFrame, labels: DataFrame,
+                width: int, similarity: float) -> DataFrame:
+    """Links (a, b) among the classes of a bucket that are not connected yet.
 
     Buckets are cut into blocks of about ``BLOCK`` classes, and every two blocks meet in
-    one comparison of register matrices, so no task holds a large bucket and only likely
-    pairs leave it.
+    one comparison of register matrices. Classes with a likely partner there get their
+    full sets and meet again; only confirmed links leave a task, never the pairs compared.
     """
     own = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "bucket", "rep", F.coalesce("component", "rep").alias("own"))
+        "bucket", "band", "rep", F.coalesce("component", "rep").alias("own"))
     still_open = own.groupBy("bucket").agg(
         F.min("own").alias("x"), F.max("own").alias("y"), F.count("*").alias("size")).where("x < y")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("rep"), blocks).cast("int")
-    met = own.join(still_open, "bucket").withColumn("mine", mine).withColumn(
+    met = own.join(still_open, "bucket").withColumn("mine", F.pmod(F.xxhash64("rep"), blocks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     cell = F.xxhash64("bucket", F.least("mine", "other"), F.greatest("mine", "other"))
-    dealt = met.select(cell.alias("cell"), "rep", "own", "mine").join(sketch, "rep")
-
-    def compare(rows: pa.Table) -> pa.Table:
-        rep, own, mine, n = (rows[c].to_numpy() for c in ("rep", "own", "mine", "n"))
-        x = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rep), BANDS * ROWS)
-        one_block = mine.min() == mine.max()
-        found_a, found_b = [], []
-        for i in range(len(rep) - 1):
-            rest = np.arange(i + 1, len(rep))
-            rest = rest[(own[rest] != own[i]) & (one_block | (mine[rest] != mine[i]))]
-            rest = rest[np.minimum(n[rest], n[i]) >= (similarity - 1e-9) * np.maximum(n[rest], n[i])]
-            if len(rest):
-                # Fewer equal registers than this are unlikely enough on their own.
-                rest = rest[(x[rest] == x[i]).sum(1) >= LEAST_EQUAL * (BANDS * ROWS)]
-            if len(rest):
-                rest = rest[_likely(np.broadcast_to(x[i], (len(rest), x.shape[1])), x[rest],
-                                    np.full(len(rest), float(n[i])), n[rest].astype(float), similarity)]
-                found_a.append(np.minimum(rep[rest], rep[i]))
-                found_b.append(np.maximum(rep[rest], rep[i]))
-        none = np.empty(0, np.int64)
-        return pa.table({"a": np.concatenate([none, *found_a]), "b": np.concatenate([none, *found_b])})
+    dealt = met.select(cell.alias("cell"), "band", "rep", "own", "mine").join(sketch, "rep")
+    hopeful = stored(_by_cell(dealt, lambda t: _compare(t, similarity), "cell long, band int, rep long, own long, mine int"),
+                     "hopeful")
+    full = hopeful.join(sketch, "rep").join(_sets_of(docs, hopeful.select("rep"), width).toDF("rep", "shingles"), "rep")
+    return _by_cell(full, lambda t: _compare(t, similarity), "a long, b long")
+
+
+def _by_cell(dealt: DataFrame, compare, schema: str) -> DataFrame:
+    """Apply ``compare`` to the rows of each cell."""
 
     def run(batches):
-        """Rows come sorted by cell; a cell may go on in the next batch."""
-        kept = None
+        kept = None  # rows come sorted by cell; a cell may go on in the next batch
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = table if kept is None else pa.concat_tables([kept, table])
@@ -176,15 +164,66 @@ def _open_pairs(members: DataFrame, sketch: DataFrame, labels: DataFrame, simila
         if kept is not None and len(kept) > 1:
             yield from compare(kept).to_batches()
 
-    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
+    return dealt.repartition("cell").sortWithinPartitions("cell", "rep").mapInArrow(run, schema)
+
+
+def _compare(rows: pa.Table, similarity: float) -> pa.Table:
+    """Compare the classes of one cell whose components differ.
+
+    Without a column of full sets, returns the rows that have a likely partner. With it,
+    returns confirmed links, and skips pairs that earlier links of the cell have connected.
+    """
+    rep, own, mine, n = (rows[c].to_numpy() for c in ("rep", "own", "mine", "n"))
+    own = own.copy()
+    x = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rep), BANDS * ROWS)
+    banded = np.ascontiguousarray(x[:, : (rows["band"][0].as_py()) * ROWS]).reshape(len(rep), -1, ROWS)
+    if "shingles" in rows.column_names:
+        column = rows["shingles"].combine_chunks()
+        n = column.value_lengths().to_numpy()
+        flat, at = column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(n)])
+    one_block = mine.min() == mine.max()
+    hopeful, links = np.zeros(len(rep), bool), []
+    for i in range(len(rep) - 1):
+        rest = np.arange(i + 1, len(rep))
+        rest = rest[(own[rest] != own[i]) & (one_block | (mine[rest] != mine[i]))]
+        rest = rest[100 * np.minimum(n[rest], n[i]) >= round(100 * similarity) * np.maximum(n[rest], n[i])]
+        if len(rest):  # fewer equal registers than this are unlikely enough on their own
+            rest = rest[(x[rest] == x[i]).sum(1) >= LEAST_EQUAL * x.shape[1]]
+        if len(rest):  # pairs that share an earlier band are compared there
+            rest = rest[~(banded[rest] == banded[i]).all(2).any(1)]
+        if len(rest):
+            rest = rest[_likely(np.broadcast_to(x[i], (len(rest), x.shape[1])), x[rest],
+                                np.full(len(rest), float(n[i])), n[rest].astype(float), similarity)]
+        if not len(rest):
+            continue
+        if "shingles" not in rows.column_names:
+            hopeful[i] = True
+            hopeful[rest] = True
+            continue
+        mine_set = flat[at[i] : at[i + 1]]
+        theirs = np.concatenate([flat[at[j] : at[j + 1]] for j in rest])
+        hit = mine_set[np.minimum(np.searchsorted(mine_set, theirs), len(mine_set) - 1)] == theirs
+        both = np.add.reduceat(hit, np.concatenate([[0], np.cumsum(n[rest])[:-1]]), dtype=np.int64)
+        for j in rest[100 * both >= round(100 * similarity) * (n[i] + n[rest] - both)]:
+            if own[j] != own[i]:
+                links.append((rep[i], rep[j]))
+                own[own == own[j]] = own[i]
+    if "shingles" in rows.column_names:
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return rows.filter(pa.array(hopeful)).select(["cell", "band", "rep", "own", "mine"])
+
+
+def _sets_of(docs: DataFrame, names: DataFrame, width: int) -> DataFrame:
+    """(doc_id, shingles) of the documents named by the only column of ``names``, and of few others."""
+    named = flags(names, F.xxhash64(names.columns[0]))
+    wanted = with_flag(docs.where("doc_id is not null"), F.xxhash64("doc_id"), named, "wanted").where("wanted")
+    return stored(_sets(wanted.select("doc_id", "text"), width), "shingles")
 
 
 def _confirmed(docs: DataFrame, likely: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of ``likely`` that are similar enough by their full sets, read for them only."""
     likely = stored(likely, "likely")
-    named = flags(likely.select(F.explode(F.array("a", "b")).alias("rep")), F.xxhash64("rep"))
-    wanted = with_flag(docs.where("doc_id is not null"), F.xxhash64("doc_id"), named, "wanted").where("wanted")
-    sets = stored(_sets(wanted.select("doc_id", "text"), width), "shingles")
+    sets = _sets_of(docs, likely.select(F.explode(F.array("a", "b")).alias("rep")), width)
     common = F.size(F.array_intersect("set_a", "set_b"))
     sized = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select(
         "a", "b", common.alias("both"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
@@ -195,13 +234,13 @@ def _links(docs: DataFrame, classes: DataFrame, width: int, similarity: float) -
     """(node, component) of the classes that link with another class."""
     percent = round(100 * similarity)
     keys = [F.xxhash64(F.lit(k), F.expr(f"substring(sketch, {k * ROWS + 1}, {ROWS})")) for k in range(BANDS)]
-    banded = classes.select("rep", F.explode(F.array(*keys)).alias("bucket"))
+    banded = classes.select("rep", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.min("rep").alias("x"), F.max("rep").alias("y")).where("x < y")
     members = stored(banded.join(shared.select("bucket"), "bucket"), "buckets")
     sketch = classes.select("rep", "n", "sketch")
     links = stored(_confirmed(docs, _leader_pairs(members, sketch, similarity), width, percent), "links")
-    rest = _open_pairs(members, sketch, connected_components(links), similarity)
-    return connected_components(links.union(_confirmed(docs, rest, width, percent)))
+    rest = _open_links(docs, members, sketch, connected_components(links), width, similarity)
+    return connected_components(links.union(rest))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
