@@ -34,6 +34,9 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
 
+    def vocabulary_size(self) -> int:
+        return self._tokenizer.get_vocab_size()
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
