@@ -120,7 +120,7 @@ def mix(docs: DataFrame, levels: Sequence[Column], total: float | None = None, w
     used = docs.withColumn("mix_path", _path(levels)).join(cuts, F.col("mix_path") == F.col("mix_leaf")).withColumn(
         "mix_epoch", F.explode(F.sequence(F.lit(0), F.col("mix_full"))))
     chosen = (F.col("mix_epoch") < F.col("mix_full")) | (draw(F.col("mix_full")) <= F.col("mix_end"))
-    return used.where(chosen).select(*[F.col(f"`{c}`") for c in docs.columns], "mix_epoch")
+    return used.where(chosen).select(*[F.col(f"`{c}`") for c in docs.columns if c != "mix_epoch"], "mix_epoch")
 
 
 # Weights of the document corpus, by form (long or short texts) and language.

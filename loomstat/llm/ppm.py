@@ -190,7 +190,7 @@ def learn(docs: DataFrame) -> CorpusStatistics:
                 data, offsets = utf8(part["text"])
                 for kind, keys in (("word", word_hashes(data, offsets)[0]), ("string", strings(*canonical(data, offsets))[0])):
                     keys, n = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([kind] * len(keys)), pa.array(keys.view(np.int64)), pa.array(n)],
+                    yield pa.RecordBatch.from_arrays([pa.array([kind] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n)],
                                                      ["kind", "item", "n"])
 
     counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "kind string, item long, n long")

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.llm.stored import fresh_name
+
 ROUNDS = 10
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -142,14 +144,15 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     many values the text had replaced. A null text stays null with 0; a text without personal
     data is unchanged to the last character. Rows are independent of each other.
     """
-    names = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_replaced")]
-    found = F.when(F.col("text").rlike(r"[0-9]|[=:@]"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    matched = docs.select(*names, F.col("text").cast("string").alias("text"), F.coalesce(found, F.array().cast("array<string>")).alias("found"))
-    named = matched.withColumn("new", F.transform("found", lambda m: _pseudonym(m, key)))
-    between = F.split("text", ANY, -1)
-    joined = F.array_join(F.zip_with(between, F.col("new"), lambda text, new: F.concat(text, F.coalesce(new, F.lit("")))), "")
-    replaced = F.size(F.filter(F.zip_with("found", "new", lambda old, new: old != new), lambda changed: changed))
-    return named.select(*names, F.when(F.size("found") > 0, joined).otherwise(F.col("text")).alias("text"), replaced.alias("n_replaced"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_replaced")]
+    old, new = fresh_name("found", docs), fresh_name("pseudonyms", docs)
+    text = F.col("text").cast("string")
+    matches = F.when(text.rlike("[0-9=:@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    matched = docs.select(*others, text.alias("text"), F.coalesce(matches, F.array().cast("array<string>")).alias(old))
+    named = matched.withColumn(new, F.transform(old, lambda m: _pseudonym(m, key)))
+    joined = F.array_join(F.zip_with(F.split("text", ANY, -1), new, lambda part, n: F.concat(part, F.coalesce(n, F.lit("")))), "")
+    replaced = F.size(F.filter(F.zip_with(old, new, lambda o, n: o != n), lambda changed: changed))
+    return named.select(*others, F.when(F.size(old) > 0, joined).otherwise(F.col("text")).alias("text"), replaced.alias("n_replaced"))
 
 
 def pseudonymised_documents_job(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
