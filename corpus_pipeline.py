@@ -8,11 +8,12 @@ step, so a lost executor costs at most one step. All steps but the last return t
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.llm import exact_dedup, language, mixing, near_dedup, packing
-from loomstat.llm.stored import stored
+from loomstat.llm.stored import fresh_name, stored
 from loomstat.llm.tokens import tokenizer_path
 
 LEAST_LANGUAGE_SCORE = 0.5
@@ -31,14 +32,13 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     @F.pandas_udf("lang string, score double")
     def identify(text):
-        import pandas as pd
-
         found, scores = shared.value.scores([t or "" for t in text])
         return pd.DataFrame({"lang": found, "score": scores})
 
-    found = docs.withColumn("found", identify("text"))
-    sure = (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(sure).withColumn("lang", F.col("found.lang")).select(*docs.columns)
+    name = fresh_name("found", docs)
+    found = docs.withColumn(name, identify("text"))
+    sure = (F.col(f"{name}.lang") != language.UNKNOWN) & (F.col(f"{name}.score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(sure).withColumn("lang", F.col(f"{name}.lang")).select(*docs.columns)
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
