@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 _PIECE = re.compile(r"\s*\S+|\s+")
 # White space for Python but not for the tokenizers' patterns: such texts are encoded in one go.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 1_000_000
 LONGEST_KNOWN = 40
 
 
