@@ -39,18 +39,19 @@ STREAMS = ("word_count", "field_value_count", "region_min_max", "capital_avg", "
            "observation_ingest", "daily_region_avg_late")
 
 
-def run_stream(spark, name: str, landing: str, checkpoint: str, out: str, data: str | None, continuous: bool):
+def run_stream(spark, name: str, landing: str, checkpoint: str, out: str, data: str | None, continuous: bool,
+               max_files: int | None = None):
     """Start streaming job ``name``; returns what the job returns (a sink, paths or a query)."""
     once = not continuous
     if name == "capital_avg":
         if not data:
             raise SystemExit("capital_avg needs --data holding capitals.parquet")
         return stream_jobs.stream_capital_avg(spark, landing, tables.capitals(spark, data), checkpoint, out,
-                                              available_now=once)
+                                              max_files=max_files, available_now=once)
     if name == "observation_ingest":
         return stream_jobs.stream_observation_ingest(spark, landing, checkpoint, out, f"{out.rstrip('/')}_quarantine",
-                                                     available_now=once)
-    return getattr(stream_jobs, f"stream_{name}")(spark, landing, checkpoint, out, available_now=once)
+                                                     max_files=max_files, available_now=once)
+    return getattr(stream_jobs, f"stream_{name}")(spark, landing, checkpoint, out, max_files=max_files, available_now=once)
 
 
 def describe(name: str, job) -> str:
@@ -95,6 +96,7 @@ def main(argv=None) -> None:
     stream.add_argument("--out", required=True)
     stream.add_argument("--data", help="folder of stored tables (capitals for capital_avg)")
     stream.add_argument("--continuous", action="store_true")
+    stream.add_argument("--max-files", type=int, help="files per micro-batch (default: all that have landed)")
     stream.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -105,7 +107,8 @@ def main(argv=None) -> None:
         return
     if args.command == "stream":
         spark = build_session(master=args.master)
-        result = run_stream(spark, args.job, args.landing, args.checkpoint, args.out, args.data, args.continuous)
+        result = run_stream(spark, args.job, args.landing, args.checkpoint, args.out, args.data, args.continuous,
+                            args.max_files)
         if args.continuous and hasattr(result, "awaitTermination"):
             result.awaitTermination()
         elif args.continuous:

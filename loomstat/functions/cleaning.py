@@ -93,7 +93,8 @@ def exact_mean(c: Column | str, scale: int = 10) -> Column:
     The sum is taken over decimals (exact), then divided once in double precision, so
     every partitioning of the input gives the same double: rounding for display, equality
     tests between means and comparisons across engines all stay stable. The temperature
-    jobs use it for every mean.
+    jobs use it for every mean. A group with an infinite value has the plain mean.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(f"decimal(28,{scale})")).cast("double") / F.count(col)
+    exact = F.sum(F.when(F.abs(col) < float("inf"), col).cast(f"decimal(28,{scale})")).cast("double") / F.count(col)
+    return F.when(F.max(F.abs(col)) == float("inf"), F.avg(col)).otherwise(exact)

@@ -171,7 +171,7 @@ def genre_avg_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
     catalogue = checked_broadcast(movies.select("movie_id", "genres"))
     genres = per_movie.join(catalogue, "movie_id", "inner").select(
-        "movie_id", "c", "s", F.explode(F.split("genres", r"\|", -1)).alias("genre"))
+        "movie_id", "c", "s", F.explode(F.array_distinct(F.split("genres", r"\|", -1))).alias("genre"))
     return genres.groupBy("genre").agg(
         F.sum("c").alias("n_ratings"),
         (F.sum("s") / F.sum("c")).alias("avg_rating"),
@@ -181,7 +181,7 @@ def genre_avg_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 GENRE_AVG_RATING_SQL = """
 SELECT genre, count(*) AS n_ratings, avg(rating) AS avg_rating, count(DISTINCT movie_id) AS n_movies FROM (
-  SELECT r.movie_id, r.rating, unnest(string_split(m.genres, '|')) AS genre
+  SELECT r.movie_id, r.rating, unnest(list_distinct(string_split(m.genres, '|'))) AS genre
   FROM ratings r JOIN movies m ON r.movie_id = m.movie_id)
 GROUP BY genre
 """
@@ -212,7 +212,7 @@ def ratings_latest_job(spark: SparkSession, data_dir: str, out: str | None = Non
     """With ``out``, the result is written as a table clustered by (user_id, movie_id)."""
     df = ratings_latest(_ratings(spark, data_dir)).select("user_id", "movie_id", "rating", "rated_at")
     if out:
-        write_table(df.repartition("user_id"), out, sort_within=["user_id", "movie_id"])
+        write_table(df.repartition("user_id", "movie_id"), out, sort_within=["user_id", "movie_id"])
     return df
 
 
@@ -221,13 +221,11 @@ def ratings_latest_job(spark: SparkSession, data_dir: str, out: str | None = Non
 def mse_item_mean(ratings: DataFrame) -> DataFrame:
     """Mean squared error of predicting each rating by its movie's mean rating.
 
-    Movie means are one row per movie. They are computed once, written to the shared
-    checkpoint folder and broadcast after a size check, so the ratings are read twice but
-    never shuffled by movie (which would put the popular movie in one task).
+    The squared errors of a movie add up to its variance times its ratings, so one
+    aggregation per movie is enough, and a popular movie costs one partial row per task.
     """
-    means = ratings.groupBy("movie_id").agg(F.avg("rating").alias("m"))
-    scored = ratings.select("movie_id", "rating").join(checked_broadcast(means, materialize=True), "movie_id")
-    return scored.agg(F.avg(F.pow(F.col("rating") - F.col("m"), 2)).alias("mse"), F.count(F.lit(1)).alias("n"))
+    movies = ratings.groupBy("movie_id").agg(F.var_pop("rating").alias("v"), F.count("rating").alias("c"))
+    return movies.agg((F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mse"), F.sum("c").alias("n"))
 
 
 MSE_ITEM_MEAN_SQL = """
@@ -248,20 +246,20 @@ def mse_item_mean_job(spark: SparkSession, data_dir: str, out: str | None = None
 def user_genre_affinity(ratings: DataFrame, movies: DataFrame, top: int = 3, min_ratings: int = 3) -> DataFrame:
     """Per user, the genres they rate furthest above their own mean rating.
 
-    A rating counts for every genre of its movie (movies absent from the catalogue are
-    left out). ``lift`` is the user's mean rating in the genre minus the user's mean over
-    all their catalogued ratings; genres with fewer than ``min_ratings`` of the user's
-    ratings are ignored. Ratings are first reduced per (user, movie), and the window that
+    A rating counts once for every genre of its movie. ``lift`` is the user's mean rating in
+    the genre minus the user's mean over all their ratings, also of movies absent from the
+    catalogue; genres without a positive lift, or with fewer than ``min_ratings`` of the
+    user's ratings, are left out. Ratings are first reduced per (user, movie), and the window that
     picks each user's ``top`` genres sees one row per (user, genre).
     """
-    catalogue = checked_broadcast(movies.select("movie_id", F.split("genres", r"\|", -1).alias("g")))
+    catalogue = checked_broadcast(movies.select("movie_id", F.array_distinct(F.split("genres", r"\|", -1)).alias("g")))
     per_pair = ratings.groupBy("user_id", "movie_id").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("c"))
     rated = per_pair.join(catalogue, "movie_id", "inner")
-    user = rated.groupBy("user_id").agg((F.sum("s") / F.sum("c")).alias("user_mean"))
+    user = per_pair.groupBy("user_id").agg((F.sum("s") / F.sum("c")).alias("user_mean"))
     genre = rated.select("user_id", "s", "c", F.explode("g").alias("genre")).groupBy("user_id", "genre").agg(
         (F.sum("s") / F.sum("c")).alias("genre_mean"), F.sum("c").alias("n_ratings"))
     scored = genre.where(F.col("n_ratings") >= min_ratings).join(user, "user_id").withColumn(
-        "lift", F.col("genre_mean") - F.col("user_mean"))
+        "lift", F.col("genre_mean") - F.col("user_mean")).where("lift > 0")
     w = Window.partitionBy("user_id").orderBy(F.col("lift").desc(), F.col("genre").asc())
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top).select(
         "user_id", "rank", "genre", "n_ratings", "genre_mean", "user_mean", "lift")
@@ -269,11 +267,11 @@ def user_genre_affinity(ratings: DataFrame, movies: DataFrame, top: int = 3, min
 
 USER_GENRE_AFFINITY_SQL = """
 WITH r AS (SELECT r.user_id, r.movie_id, r.rating, m.genres FROM ratings r JOIN movies m USING (movie_id)),
-u AS (SELECT user_id, avg(rating) AS user_mean FROM r GROUP BY user_id),
+u AS (SELECT user_id, avg(rating) AS user_mean FROM ratings GROUP BY user_id),
 g AS (SELECT user_id, genre, avg(rating) AS genre_mean, count(*) AS n_ratings
-      FROM (SELECT user_id, rating, unnest(string_split(genres, '|')) AS genre FROM r) GROUP BY user_id, genre),
+      FROM (SELECT user_id, rating, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM r) GROUP BY user_id, genre),
 s AS (SELECT g.user_id, genre, n_ratings, genre_mean, user_mean, genre_mean - user_mean AS lift
-      FROM g JOIN u USING (user_id) WHERE n_ratings >= 3)
+      FROM g JOIN u USING (user_id) WHERE n_ratings >= 3 AND genre_mean > user_mean)
 SELECT user_id, rank, genre, n_ratings, genre_mean, user_mean, lift FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY lift DESC, genre) AS INTEGER) AS rank FROM s)
 WHERE rank <= 3

@@ -11,8 +11,9 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +32,26 @@ def train_test_split(ratings: DataFrame, weights: Sequence[float] = DEFAULT_WEIG
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Label every row 'train' or 'test' at random, independently of user and movie.
 
-    The label comes from ``rand(seed)``, which depends only on the seed, the input split
-    and the row's place in it, so the same input and seed give the same labels, also when
-    a lost task is recomputed.
+    The label is a hash of the seed and of the row's place in its file, so it does not depend
+    on how the files are cut into tasks. Rows that do not come straight from files are told
+    apart by their values, and equal rows by a running number.
     """
     train_share = weights[0] / float(sum(weights))
-    return ratings.withColumn("split", F.when(F.rand(seed) < F.lit(train_share), "train").otherwise("test"))
+
+    def label(*row: str) -> Column:
+        draw = F.pmod(F.xxhash64(F.lit(seed), *row), F.lit(1 << 30)) / float(1 << 30)
+        return F.when(draw < train_share, "train").otherwise("test")
+
+    try:
+        labelled = ratings.withColumn("split", label("_metadata.file_name", "_metadata.row_index"))
+        if labelled.columns:  # resolves the names
+            return labelled
+    except AnalysisException:
+        pass
+    columns = ratings.columns
+    again = F.row_number().over(Window.partitionBy(*columns).orderBy(*columns))
+    numbered = ratings.withColumn("repeat_number", again)
+    return numbered.withColumn("split", label(*columns, "repeat_number")).drop("repeat_number")
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str, out: str | None = None,

@@ -322,7 +322,7 @@ def keyword_lines(lines: DataFrame, words: Sequence[str] = ("whale", "ocean")) -
     with no letter a-z on either side, so one regular expression both selects the lines
     (pushed as a plain filter) and counts the hits. A map-only job: no shuffle.
     """
-    keys = "|".join(re.escape(w) for w in sorted(set(words)))
+    keys = "|".join(re.escape(w) for w in sorted(set(words))) or "(?!)"  # no keyword, no line
     pattern = f"(?<![a-z])(?:{keys})(?![a-z])"
     low = F.lower("value")
     return lines.where(low.rlike(pattern)).select(

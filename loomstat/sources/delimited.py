@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 # One CSV field per match, taken from the line with one comma put in front: a separator
 # followed by either a quoted field (doubled quotes inside) or a run of non-commas. Every
 # match consumes its separator, so empty fields -- also a leading one -- are never skipped.
-QUOTED_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# The group gives nothing back once matched, so long fields do not exhaust the stack.
+QUOTED_FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +33,7 @@ def plain_fields(c: Column | str, sep: str = ",") -> Column:
     """Split on ``sep`` literally, dropping trailing empty strings."""
     line = _col(c)
     quoted = "\\Q" + sep + "\\E"
-    stripped = F.regexp_replace(line, f"({quoted})+$", "")
+    stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
     return (
         F.when((line != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, quoted, -1))

@@ -18,6 +18,7 @@ Only the newest versions are needed; older ones may be removed by the owner of t
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,35 +32,46 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+def _folders(spark: SparkSession, path: str, prefix: str) -> dict[int, list[str]]:
+    """The committed folders of every number, oldest attempt first."""
     fs, root, jvm = _fs(spark, path)
     if not fs.exists(root):
         return {}
-    found = {}
-    for status in fs.listStatus(root):
+    found: dict[int, list[str]] = {}
+    for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-            found.setdefault(int(name[len("version="):].split("-", 1)[0]), status.getPath().toString())
+        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
+            found.setdefault(int(name[len(prefix) + 1:].split("-", 1)[0]), []).append(status.getPath().toString())
     return found
 
 
+def _new_folder(path: str, prefix: str, number: int) -> str:
+    """A folder name of its own for this attempt; later attempts sort after earlier ones."""
+    return f"{path.rstrip('/')}/{prefix}={number:010d}-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """The newest attempt of every committed version: it holds the whole state."""
+    return {n: folders[-1] for n, folders in _folders(spark, path, "version").items()}
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers under ``path`` that carry a completion marker, ascending."""
     return sorted(_committed(spark, path))
 
 
-def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The newest committed version, or None when the table has none yet."""
+def read_current(spark: SparkSession, path: str, schema=None, version: int | None = None) -> DataFrame | None:
+    """The newest committed version (or the one asked for), None when the table has none yet."""
     found = _committed(spark, path)
     if not found:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(found[max(found)])
+    return reader.parquet(found[max(found) if version is None else version])
 
 
 def write_version(spark: SparkSession, path: str, version: int, df: DataFrame) -> None:
     """Write ``df`` as version ``version`` in a fresh attempt folder and mark it committed."""
-    target = f"{path.rstrip('/')}/version={version:010d}-{uuid.uuid4().hex[:12]}"
+    target = _new_folder(path, "version", version)
     df.write.mode("errorifexists").parquet(target)
     fs, _, jvm = _fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), True).close()
@@ -73,23 +85,11 @@ def write_version(spark: SparkSession, path: str, version: int, df: DataFrame) -
 # compaction writes that state as a new snapshot, so reads stay bounded while merges cost
 # only the size of their batch.
 
-def _parts(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    fs, root, jvm = _fs(spark, path)
-    if not fs.exists(root):
-        return {}
-    found = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-            found.setdefault(int(name[len(prefix) + 1:].split("-", 1)[0]), status.getPath().toString())
-    return found
-
-
 def append_delta(spark: SparkSession, path: str, df: DataFrame) -> int:
     """Write ``df`` as the next delta and mark it committed; returns its number."""
-    numbers = list(_parts(spark, path, "delta")) + list(_committed(spark, path))
+    numbers = list(_folders(spark, path, "delta")) + list(_committed(spark, path))
     n = max(numbers, default=0) + 1
-    target = f"{path.rstrip('/')}/delta={n:010d}-{uuid.uuid4().hex[:12]}"
+    target = _new_folder(path, "delta", n)
     df.write.mode("errorifexists").parquet(target)
     fs, _, jvm = _fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), True).close()
@@ -99,8 +99,8 @@ def append_delta(spark: SparkSession, path: str, df: DataFrame) -> int:
 def state_parts(spark: SparkSession, path: str) -> tuple[str | None, list[str], int]:
     """(newest snapshot path or None, delta paths after it, highest number seen)."""
     snapshots = _committed(spark, path)
-    deltas = _parts(spark, path, "delta")
+    deltas = _folders(spark, path, "delta")  # merges that ran at once may share a number; all count
     base = max(snapshots, default=None)
     newer = sorted(n for n in deltas if base is None or n > base)
     top = max(list(snapshots) + list(deltas), default=0)
-    return (snapshots[base] if base is not None else None), [deltas[n] for n in newer], top
+    return (snapshots[base] if base is not None else None), [folder for n in newer for folder in deltas[n]], top

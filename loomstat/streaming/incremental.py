@@ -65,7 +65,9 @@ def incremental_country_year_avg(spark: SparkSession, readings: DataFrame, table
                                  interval_days: int = 30, max_batches: int | None = None) -> DataFrame:
     """Merge every not-yet-merged arrival batch of ``readings`` into ``table``.
 
-    ``max_batches`` stops after that many merges (a bounded run); calling again resumes.
+    ``max_batches`` stops after that many new merges (a bounded run); calling again resumes.
+    The newest merged window may have been open when it was read, so every call first builds
+    it again from the version before it: rows that arrived since then count too.
     Returns the stored means: country, year, avg_temp, n.
     """
     meta = _read_meta(spark, table)
@@ -76,17 +78,18 @@ def incremental_country_year_avg(spark: SparkSession, readings: DataFrame, table
         meta = {"origin_micros": first - first % DAY_MICROS, "interval_days": interval_days}
         _write_meta(spark, table, meta)
     origin, step = meta["origin_micros"], meta["interval_days"] * DAY_MICROS
-    last = readings.agg(F.unix_micros(F.max("received_at"))).first()[0]
     done = keyed_table.committed_versions(spark, table)
-    batch = done[-1] if done else 0
-    merged = 0
+    batch = done[-1] - 1 if done else 0
+    merged = -1 if done else 0
+    since = F.timestamp_micros(F.lit(origin + batch * step))
+    last = readings.where(F.col("received_at") >= since).agg(F.unix_micros(F.max("received_at"))).first()[0]
     while last is not None and origin + batch * step <= last:
         if max_batches is not None and merged >= max_batches:
             break
         lo, hi = origin + batch * step, origin + (batch + 1) * step
         rows = readings.where((F.col("received_at") >= F.timestamp_micros(F.lit(lo)))
                               & (F.col("received_at") < F.timestamp_micros(F.lit(hi))))
-        current = keyed_table.read_current(spark, table) if batch else None
+        current = keyed_table.read_current(spark, table, version=batch) if batch else None
         keyed_table.write_version(spark, table, batch + 1, merge_partials(current, batch_partials(rows)).coalesce(8))
         batch += 1
         merged += 1

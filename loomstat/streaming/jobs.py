@@ -27,7 +27,7 @@ from loomstat.sources.tables import SCHEMAS
 from loomstat.streaming.sinks import BatchFolders, KeyedUpdates
 
 
-def read_landing(spark: SparkSession, landing: str, table: str, max_files: int | None = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing: str, table: str, max_files: int | None = None) -> DataFrame:
     """A stream over the Parquet files landing in ``landing``, typed as ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
@@ -58,7 +58,7 @@ def word_count_updates(lines: DataFrame) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                      max_files: int | None = 1, available_now: bool = True) -> KeyedUpdates:
+                      max_files: int | None = None, available_now: bool = True) -> KeyedUpdates:
     """Keep the space-token word count of landing corpus lines current in ``output``."""
     counts = word_count_updates(read_landing(spark, landing, "corpus_lines", max_files))
     sink = KeyedUpdates(output, ["word"])
@@ -69,7 +69,7 @@ def stream_word_count(spark: SparkSession, landing: str, checkpoint: str, output
 # ---------------------------------------------------------------- stream_field_value_count
 
 def stream_field_value_count(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                             index: int = 3, sep: str = ",", max_files: int | None = 1,
+                             index: int = 3, sep: str = ",", max_files: int | None = None,
                              available_now: bool = True) -> KeyedUpdates:
     """Keep the per-value line count of one positional record field current in ``output``."""
     lines = read_landing(spark, landing, "record_lines", max_files)
@@ -83,7 +83,7 @@ def stream_field_value_count(spark: SparkSession, landing: str, checkpoint: str,
 # ---------------------------------------------------------------- stream_region_min_max
 
 def stream_region_min_max(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                          max_files: int | None = 1, available_now: bool = True) -> KeyedUpdates:
+                          max_files: int | None = None, available_now: bool = True) -> KeyedUpdates:
     """Running lowest and highest valid reading per trimmed region; late rows count too."""
     readings = read_landing(spark, landing, "readings", max_files)
     agg = readings.where(is_valid_reading("avg_temperature")).groupBy(
@@ -97,7 +97,7 @@ def stream_region_min_max(spark: SparkSession, landing: str, checkpoint: str, ou
 # ---------------------------------------------------------------- stream_capital_avg
 
 def stream_capital_avg(spark: SparkSession, landing: str, capitals: DataFrame, checkpoint: str, output: str,
-                       max_files: int | None = 1, available_now: bool = True) -> KeyedUpdates:
+                       max_files: int | None = None, available_now: bool = True) -> KeyedUpdates:
     """Running mean per capital: streaming readings joined to the fixed capital list.
 
     The capital list is a static, size-checked broadcast side of a stream-static join;
@@ -116,7 +116,7 @@ def stream_capital_avg(spark: SparkSession, landing: str, capitals: DataFrame, c
 # ---------------------------------------------------------------- stream_movie_rating_stats
 
 def stream_movie_rating_stats(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                              max_files: int | None = 1, available_now: bool = True) -> KeyedUpdates:
+                              max_files: int | None = None, available_now: bool = True) -> KeyedUpdates:
     """Running rating count and mean per movie."""
     ratings = read_landing(spark, landing, "ratings", max_files)
     agg = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
@@ -151,7 +151,7 @@ class _IngestSink:
 
 
 def stream_observation_ingest(spark: SparkSession, landing: str, checkpoint: str, typed: str, quarantine: str,
-                              max_files: int | None = 1, available_now: bool = True) -> tuple[BatchFolders, BatchFolders]:
+                              max_files: int | None = None, available_now: bool = True) -> tuple[BatchFolders, BatchFolders]:
     """Parse upload lines as they land; append typed readings and quarantined lines.
 
     Header and blank lines are skipped silently. Each line lands in exactly one of the two
@@ -166,35 +166,24 @@ def stream_observation_ingest(spark: SparkSession, landing: str, checkpoint: str
 # ---------------------------------------------------------------- stream_daily_region_avg_late
 
 def stream_daily_region_avg_late(spark: SparkSession, landing: str, checkpoint: str, output: str,
-                                 allowed_delay: str = "3 days", max_files: int | None = 1,
-                                 available_now: bool = True) -> str:
-    """Daily mean per trimmed region, dropping readings that arrive too late.
-
-    The event time is the reading's calendar day (UTC midnight). A watermark trails the
-    latest event time seen by ``allowed_delay``; a reading whose day is already behind
-    the watermark when it arrives is dropped, and a day's row is emitted once, when the
-    watermark passes the end of that day. Output rows are appended by the file sink,
-    whose commit log makes them exactly-once.
+                                 allowed_delay: str = "3 days", max_files: int | None = None,
+                                 available_now: bool = True) -> KeyedUpdates:
+    """Running daily mean per trimmed region, dropping readings that arrive too late.
+
+    A reading is too late when it was received more than ``allowed_delay`` after the start
+    (UTC) of its day. That depends on the row alone, not on what else a micro-batch holds, so
+    any cut of the stream into batches gives the same result. The state is one row per region
+    and calendar day, small enough to keep, so no day is closed and none is missing.
     """
     readings = read_landing(spark, landing, "readings", max_files)
-    days = F.unix_date(F.try_to_date(F.format_string("%04d-%02d-%02d", "year", "month", "day")))
+    parts = [F.col(c) for c in ("year", "month", "day")]
+    day = F.try_to_date(F.format_string("%04d-%02d-%02d", *parts))
     # UTC midnight of the reading's day as an instant, independent of the session time zone
-    day = F.timestamp_seconds(days * F.lit(86400))
-    events = readings.where(is_valid_reading("avg_temperature") & F.col("year").isNotNull()).select(
-        trim_white_space("region").alias("region"), day.alias("event_day"), "avg_temperature")
-    daily = (
-        events.where(F.col("event_day").isNotNull())
-        .withWatermark("event_day", allowed_delay)
-        .groupBy(F.window("event_day", "1 day"), "region")
-        .agg(exact_mean("avg_temperature").alias("avg_temp"), F.count(F.lit(1)).alias("n"))
-        .select("region",
-                F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int")).alias("day"),
-                "avg_temp", "n")
-    )
-    writer = (daily.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", output))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return output
+    start_of_day = F.timestamp_seconds(F.unix_date(day) * F.lit(86400))
+    in_time = F.col("received_at") <= start_of_day + F.expr(f"INTERVAL {allowed_delay}")
+    daily = readings.where(is_valid_reading("avg_temperature") & F.col("year").isNotNull() & in_time).groupBy(
+        trim_white_space("region").alias("region"), day.alias("day")).agg(
+        exact_mean("avg_temperature").alias("avg_temp"), F.count(F.lit(1)).alias("n"))
+    sink = KeyedUpdates(output, ["region", "day"])
+    start(daily, sink, checkpoint, available_now)
+    return sink

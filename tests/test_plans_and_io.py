@@ -173,3 +173,29 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert run() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_lines_with_other_line_ends_and_long_quoted_fields(spark):
+    from loomstat.sources.delimited import plain_fields, quoted_fields
+
+    for end in ("\r", "\u0085", "\u2028"):
+        row = spark.createDataFrame([(f"1,a,b,{end}",)], "v string").select(plain_fields("v")).first()
+        assert row[0] == ["1", "a", "b", end]
+    text = 'x""y,' * 40_000  # made up: a field of 200,000 characters with doubled quotes
+    row = spark.createDataFrame([(f'1,"{text}",z',)], "v string").select(quoted_fields("v")).first()
+    assert row[0] == ["1", text.replace('""', '"'), "z"]
+
+
+def test_split_labels_do_not_depend_on_how_files_are_cut(spark):
+    from loomstat.plans.recommend import train_test_split
+    from loomstat.sources import tables
+
+    found = []
+    for size in ("128m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        labelled = train_test_split(tables.ratings(spark, sf_dir("sf0.1")))
+        found.append(sorted(map(tuple, labelled.groupBy("user_id", "split").count().collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1]
+    plain = spark.createDataFrame([(1, 1, 3.0)] * 400, "user_id long, movie_id long, rating double")
+    assert 200 < train_test_split(plain).where("split = 'train'").count() < 360

@@ -110,18 +110,21 @@ def test_stream_observation_ingest_writes_each_line_once(spark, scratch):
     assert got.count() == got.select("line_id").distinct().count()
 
 
-def test_stream_daily_region_avg_drops_only_late_rows(spark, scratch):
-    readings = tables.readings(spark, sf_dir("sf0.001"))
-    ck, out = os.path.join(scratch, "ck"), os.path.join(scratch, "out")
-    files = split_files(readings, [F.col("received_at")], scratch, "in", n=6)
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_daily_region_avg_drops_late_rows_however_files_land(spark, scratch, n_files):
+    readings = tables.readings(spark, sf_dir(DATA))
     landing = os.path.join(scratch, "landing")
-    land(files, landing, 1_000_000)
-    jobs.stream_daily_region_avg_late(spark, landing, ck, out, allowed_delay="30 days")
-    got = spark.read.parquet(out)
-    assert got.count() > 0
-    assert got.groupBy("region", "day").count().where("count > 1").count() == 0
-    total_valid = cl.valid_readings(readings).where(F.col("year").isNotNull()).count()
-    assert got.agg(F.sum("n")).first()[0] <= total_valid
+    readings.repartition(n_files).write.parquet(landing)
+    sink = jobs.stream_daily_region_avg_late(spark, landing, os.path.join(scratch, "ck"), os.path.join(scratch, "out"),
+                                             max_files=1)
+    day = F.make_date("year", "month", "day")
+    in_time = cl.valid_readings(readings).where(
+        F.unix_timestamp("received_at") - F.unix_date(day).cast("long") * 86400 <= 3 * 86400)
+    late = cl.valid_readings(readings).where("year is not null").count() - in_time.count()
+    got = sink.read(spark).select("region", "day", "n")
+    expected = in_time.groupBy(F.btrim("region", F.lit(" \t")).alias("region"), day.alias("day")).agg(F.count("*").alias("n"))
+    assert late > 0
+    assert_same_rows(got.collect(), expected.collect())
 
 
 def test_incremental_country_year_avg_resumes(spark, scratch):
@@ -161,11 +164,11 @@ def test_replayed_batch_after_a_crash_is_not_double_counted(spark, scratch):
             crashed.append(batch_id)
             raise RuntimeError("simulated failure after the batch was written")
 
-    updates = jobs.word_count_updates(jobs.read_landing(spark, landing, "corpus_lines"))
+    updates = jobs.word_count_updates(jobs.read_landing(spark, landing, "corpus_lines", max_files=1))
     with pytest.raises(Exception):
         jobs.start(updates, crash_after_writing, ck)
     assert crashed == [1]
-    jobs.start(jobs.word_count_updates(jobs.read_landing(spark, landing, "corpus_lines")), sink, ck)
+    jobs.start(jobs.word_count_updates(jobs.read_landing(spark, landing, "corpus_lines", max_files=1)), sink, ck)
     assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
 
 
@@ -175,17 +178,17 @@ def test_compacted_keyed_log_reads_the_same(spark, scratch):
     files = split_files(lines, [F.col("line_id")], scratch, "in")
     landing = os.path.join(scratch, "landing")
     land(files[:2], landing, 1_000_000)
-    sink = jobs.stream_word_count(spark, landing, ck, out)
+    sink = jobs.stream_word_count(spark, landing, ck, out, max_files=1)
     assert sink.compact(spark, ck) == 1
     land(files[2:], landing, 2_000_000)
-    sink = jobs.stream_word_count(spark, landing, ck, out)
+    sink = jobs.stream_word_count(spark, landing, ck, out, max_files=1)
     assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
     assert sink.compact(spark, ck) == 3
     assert_same_rows(sink.read(spark).select("word", "n").collect(), tx.word_count(lines).collect())
     assert_same_rows(sink.read(spark, ck).select("word", "n").collect(), tx.word_count(lines).collect())
 
 
-def test_late_readings_are_dropped_and_open_days_wait(spark, scratch):
+def test_lateness_depends_on_the_row_alone(spark, scratch):
     import datetime as dt
 
     from loomstat.sources.tables import READINGS_SCHEMA
@@ -194,8 +197,6 @@ def test_late_readings_are_dropped_and_open_days_wait(spark, scratch):
         # made-up readings for one region
         return ("Asia", "Norvia", None, "Alpha", 1, day, 2020, temp, dt.datetime(2020, 1, arrived, 12))
 
-    # Spark filters late rows with the watermark of the previous micro-batch, so the day-2
-    # row is dropped once the watermark reached by day 10 (day 7) has been in force a batch.
     batches = [
         [reading(1, 10.0, 1), reading(2, 20.0, 2), reading(3, 30.0, 3)],
         [reading(10, 40.0, 10)],
@@ -208,10 +209,10 @@ def test_late_readings_are_dropped_and_open_days_wait(spark, scratch):
         staged = os.path.join(scratch, f"b{i}")
         spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(staged)
         land(sorted(glob.glob(os.path.join(staged, "part-*.parquet"))), landing, 1_000_000 + 10 * i)
-    out = jobs.stream_daily_region_avg_late(spark, landing, os.path.join(scratch, "ck"),
-                                            os.path.join(scratch, "out"), allowed_delay="3 days")
-    got = sorted((r.day.day, r.avg_temp, r.n) for r in spark.read.parquet(out).collect())
-    assert got == [(1, 10.0, 1), (2, 20.0, 1), (3, 30.0, 1)]
+    sink = jobs.stream_daily_region_avg_late(spark, landing, os.path.join(scratch, "ck"),
+                                             os.path.join(scratch, "out"), allowed_delay="3 days")
+    got = sorted((r.day.day, r.avg_temp, r.n) for r in sink.read(spark).collect())
+    assert got == [(1, 10.0, 1), (2, 20.0, 1), (3, 30.0, 1), (10, 40.0, 1), (11, 45.0, 1)]
 
 
 def test_latest_table_compacts_and_keeps_its_state(spark, scratch):
@@ -223,3 +224,23 @@ def test_latest_table_compacts_and_keeps_its_state(spark, scratch):
     state = qa.merge_latest(spark, target, readings, compact_every=2)
     assert glob.glob(os.path.join(target, "version=*"))
     assert_same_rows(state.collect(), qa.readings_latest(readings).collect())
+
+
+def test_incremental_merge_counts_rows_that_arrive_in_the_open_window(spark, scratch):
+    readings = tables.readings(spark, sf_dir("sf0.001"))
+    table = os.path.join(scratch, "table")
+    early = readings.where(F.col("received_at") < F.lit("2010-06-01").cast("timestamp"))
+    first = incremental.incremental_country_year_avg(spark, early, table, interval_days=1826)
+    assert_same_rows(first.collect(), cl.country_year_avg(early).collect())
+    grown = incremental.incremental_country_year_avg(spark, readings, table, interval_days=1826)
+    assert_same_rows(grown.collect(), cl.country_year_avg(readings).collect())
+
+
+def test_deltas_of_merges_that_ran_at_once_all_count(spark, scratch):
+    from loomstat.sources import keyed_table
+
+    target = os.path.join(scratch, "table")
+    keyed_table.append_delta(spark, target, spark.range(3))
+    other = glob.glob(os.path.join(target, "delta=*"))[0]
+    shutil.copytree(other, other + "-twin")  # as a merge that read the same listing would leave it
+    assert len(keyed_table.state_parts(spark, target)[1]) == 2
