@@ -1,9 +1,9 @@
 """Joins to lookup tables, with the broadcast decision backed by a size check.
 
 A broadcast join ships the small side to every task and avoids shuffling the large one.
-It is only safe when the small side really is small, so ``checked_broadcast`` counts at
+It is only safe when the small side really is small, so ``checked_broadcast`` measures at
 most ``max_rows + 1`` rows of it (a bounded, cheap job) and falls back to a shuffle join
-when the bound is exceeded. Adaptive execution may still turn the fallback into a
+when there are more rows or bytes than allowed. Adaptive execution may still turn the fallback into a
 broadcast at runtime once it has measured the shuffled sizes.
 """
 
@@ -16,11 +16,19 @@ from pyspark.sql import functions as F
 
 # Largest lookup table shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows and ``MAX_BROADCAST_BYTES`` of values.
+
+    Reads at most ``max_rows + 1`` rows. A value counts as its text form plus 16 bytes.
+    """
+    size = F.lit(0).cast("long")
+    for name in df.columns:
+        size += F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)) + 16
+    rows, total = df.limit(max_rows + 1).select(size.alias("size")).agg(F.count("size"), F.sum("size")).first()
+    return rows <= max_rows and (total or 0) <= MAX_BROADCAST_BYTES
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,

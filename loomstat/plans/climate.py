@@ -63,14 +63,15 @@ def clean_readings_job(spark: SparkSession, data_dir: str, out: str | None = Non
     The stored table is partitioned by ``partition_by`` (region by default: few values, so
     few folders) and sorted by country, city and year inside each file, so later jobs that
     filter a region read only its folder and country filters skip Parquet row groups.
-    Rows are shuffled by partition value and country so each task writes few files. An
+    Rows are gathered by partition value and country so each task writes few files, and
+    Spark splits a country that is too large for one task. An
     empty partition value is stored as Spark's default partition and read back as null;
     region and country are never null in the readings, so the reader restores ''.
     """
     df = clean_readings(tables.readings(spark, data_dir))
     if out:
         keys = list(partition_by)
-        laid_out = df.repartition(*keys, "country") if keys else df
+        laid_out = df.hint("rebalance", *[F.col(c) for c in dict.fromkeys([*keys, "country"])]) if keys else df
         write_table(laid_out, out, partition_by=keys or None, sort_within=[*keys, "country", "city", "year"])
         stored = spark.read.parquet(out)
         restore = {k: F.coalesce(F.col(k), F.lit("")) for k in keys if k in ("region", "country")}
@@ -319,26 +320,21 @@ def city_month_climatology_job(spark: SparkSession, data_dir: str, out: str | No
 def city_extremes(readings: DataFrame) -> DataFrame:
     """Hottest and coldest valid reading per (country, state, city), each with its earliest date.
 
-    Both extremes come from one aggregation: ``min(struct(-t, date))`` finds the largest
-    reading and, among equals, the earliest date; ``min(struct(t, date))`` the smallest.
+    Readings are first reduced to each city's distinct temperatures with their earliest date
+    (as the number yyyymmdd), so both steps aggregate by hash and nothing is sorted.
     """
+    place = ["country", "state", "city"]
     kept = valid_readings(readings).where(F.col("year").isNotNull())
-    t = F.col("avg_temperature")
-    day = F.struct("year", "month", "day")
-    agg = kept.groupBy("country", "state", "city").agg(
-        F.min(F.struct((-t).alias("t"), day.alias("d"))).alias("hi"),
-        F.min(F.struct(t.alias("t"), day.alias("d"))).alias("lo"),
-    )
+    number = F.col("year").cast("long") * 10_000 + F.col("month") * 100 + F.col("day")
+    days = kept.groupBy(*place, F.col("avg_temperature").alias("t")).agg(F.min(number).alias("d"))
+    found = days.groupBy(*place).agg(F.max("t").alias("max_temp"), F.max_by("d", "t").alias("hi"),
+                                     F.min("t").alias("min_temp"), F.min_by("d", "t").alias("lo"))
 
     def as_date(c: str):
-        return F.try_to_date(F.format_string("%04d-%02d-%02d", F.col(f"{c}.d.year"),
-                                             F.col(f"{c}.d.month"), F.col(f"{c}.d.day")))
+        return F.try_to_date(F.format_string("%04d-%02d-%02d", F.floor(F.col(c) / 10_000),
+                                             F.floor(F.col(c) / 100) % 100, F.col(c) % 100))
 
-    return agg.select(
-        "country", "state", "city",
-        (-F.col("hi.t")).alias("max_temp"), as_date("hi").alias("max_date"),
-        F.col("lo.t").alias("min_temp"), as_date("lo").alias("min_date"),
-    )
+    return found.select(*place, "max_temp", as_date("hi").alias("max_date"), "min_temp", as_date("lo").alias("min_date"))
 
 
 CITY_EXTREMES_SQL = f"""
@@ -523,25 +519,35 @@ def country_warming_trend_job(spark: SparkSession, data_dir: str, out: str | Non
 # ---------------------------------------------------------------- city_coverage_gaps
 
 def city_coverage_gaps(readings: DataFrame) -> DataFrame:
-    """Per (country, city, year): calendar days with a valid reading and days without one.
+    """Per place and year: calendar days with a valid reading and days without one.
 
-    Names are as stored. Days are counted once however many rows report them; the year's
-    length accounts for leap years. Shows stations that stop reporting.
+    A place is a (country, state, city) as stored. It has a row for every year from its first
+    reading to the last year of the table, so a station that stops reporting shows with no
+    day reported. Days count once however many rows report them.
     """
-    kept = valid_readings(readings).where(F.col("year").isNotNull())
-    days = kept.groupBy("country", "city", "year").agg(
-        F.count_distinct("month", "day").alias("days_reported"))
+    place = ["country", "state", "city"]
+    known = readings.where(F.col("year").isNotNull())
+    day = F.when(is_valid_reading("avg_temperature"), F.col("month") * 100 + F.col("day"))
+    years = known.groupBy(*place, "year").agg(F.count_distinct(day).alias("n"))
+    following = F.lead("year").over(Window.partitionBy(*place).orderBy("year")) - 1
+    last = known.select(F.max("year")).scalar()
+    filled = years.withColumn("until", F.coalesce(following, last)).select(
+        *place, F.col("year").alias("seen"), "n", F.explode(F.sequence("year", "until")).alias("year"))
+    reported = F.when(F.col("year") == F.col("seen"), F.col("n")).otherwise(F.lit(0).cast("long"))
     leap = ((F.col("year") % 4 == 0) & (F.col("year") % 100 != 0)) | (F.col("year") % 400 == 0)
-    year_days = F.when(leap, F.lit(366)).otherwise(F.lit(365))
-    return days.select("country", "city", "year", "days_reported",
-                       (year_days - F.col("days_reported")).cast("long").alias("days_missing"))
+    year_days = F.when(leap, F.lit(366)).otherwise(F.lit(365)).cast("long")
+    return filled.select(*place, "year", reported.alias("days_reported"), (year_days - reported).alias("days_missing"))
 
 
 CITY_COVERAGE_GAPS_SQL = f"""
-SELECT country, city, year, count(DISTINCT (month, day)) AS days_reported,
-       CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 366 ELSE 365 END
-         - count(DISTINCT (month, day)) AS days_missing
-FROM readings WHERE {S.valid()} AND year IS NOT NULL GROUP BY country, city, year
+WITH d AS (SELECT country, state, city, year, count(DISTINCT (month, day)) FILTER (WHERE {S.valid()}) AS n
+           FROM readings WHERE year IS NOT NULL GROUP BY ALL),
+y AS (SELECT country, state, city, CAST(unnest(range(min(year), (SELECT max(year) FROM d) + 1)) AS INTEGER) AS year
+      FROM d GROUP BY country, state, city)
+SELECT y.country, y.state, y.city, y.year, coalesce(n, 0) AS days_reported,
+       CASE WHEN (y.year % 4 = 0 AND y.year % 100 <> 0) OR y.year % 400 = 0 THEN 366 ELSE 365 END
+         - coalesce(n, 0) AS days_missing
+FROM y LEFT JOIN d ON y.country = d.country AND y.state IS NOT DISTINCT FROM d.state AND y.city = d.city AND y.year = d.year
 """
 
 

@@ -7,7 +7,7 @@ so the fit scales with the number of ratings; the jobs around it stay DataFrame
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,10 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loomstat.operators.joins import fits_broadcast
 from loomstat.plans.ratings import ratings_triples
+from loomstat.session import shared_dir
 from loomstat.sources import tables
 from loomstat.sources.sinks import write_lines, write_table
 
@@ -202,37 +201,34 @@ def recommend_top_movies(model: ALSModel, ratings: DataFrame, k: int = 10, slack
     movies needs at most the model's top ``k + h`` movies to keep ``k`` unrated ones. Users
     are grouped into tiers by history size (up to ``slack``, then doubling bounds), and
     each tier asks the model for ``k`` + its bound, so every user's candidate list is at
-    most about twice what their own history requires. Rated movies are removed and the
-    best k kept, ties by movie_id ascending.
+    most about twice what their own history requires. Rated movies are removed from the
+    candidates of all tiers together and the best k kept, ties by movie_id ascending.
     """
+    spark = ratings.sparkSession
     rated = ratings.select(F.col("user_id").cast("int").alias("user_id"),
                            F.col("movie_id").cast("int").alias("movie_id")).distinct()
     model_items = model.itemFactors.select(F.col("id").alias("movie_id"))
     history = rated.join(model_items, "movie_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("h"))
-    users = model.userFactors.select(F.col("id").alias("user_id")).join(history, "user_id", "left") \
-        .select("user_id", F.coalesce("h", F.lit(0)).alias("h"))
-    users = users.cache()
+    path = shared_dir(spark, "rating-histories")
+    model.userFactors.select(F.col("id").alias("user_id")).join(history, "user_id", "left").select(
+        "user_id", F.coalesce("h", F.lit(0).cast("long")).alias("h")).write.parquet(path)
+    users = spark.read.schema("user_id int, h long").parquet(path)
     longest = users.agg(F.max("h")).first()[0] or 0
 
-    def ranked(recs: DataFrame) -> DataFrame:
-        flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-            "user_id", F.col("r.movie_id").alias("movie_id"), F.col("r.rating").cast("double").alias("prediction"))
-        fresh = flat.join(rated, ["user_id", "movie_id"], "left_anti")
-        w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
-        return fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-    parts, low, bound = [], -1, slack
-    while True:
+    low, bound = -1, slack
+    candidates = None
+    while candidates is None or low < longest:
         tier = users.where((F.col("h") > low) & (F.col("h") <= bound)).select("user_id")
-        parts.append(ranked(model.recommendForUserSubset(tier, k + bound)))
-        if bound >= longest:
-            break
+        found = model.recommendForUserSubset(tier, k + bound)
+        candidates = found if candidates is None else candidates.unionByName(found)
         low, bound = bound, bound * 2
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("user_id").cast("long").alias("user_id"), F.col("rank").cast("int").alias("rank"),
-                      F.col("movie_id").cast("long").alias("movie_id"), "prediction")
+    flat = candidates.select("user_id", F.explode("recommendations").alias("r")).select(
+        "user_id", F.col("r.movie_id").alias("movie_id"), F.col("r.rating").cast("double").alias("prediction"))
+    fresh = flat.join(rated, ["user_id", "movie_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
+    return fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        F.col("user_id").cast("long").alias("user_id"), F.col("rank").cast("int").alias("rank"),
+        F.col("movie_id").cast("long").alias("movie_id"), "prediction")
 
 
 def recommend_top_movies_job(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 10,
@@ -248,65 +244,50 @@ def recommend_top_movies_job(spark: SparkSession, data_dir: str, out: str | None
 
 # ---------------------------------------------------------------- similar_movies
 
-SIMILAR_SCHEMA = T.StructType([
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("similar_movie_id", T.LongType()),
-    T.StructField("similarity", T.DoubleType()),
-])
-
-
-def _top_similar(ids_b, unit_b, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunk_ids, chunk_unit = ids_b.value, unit_b.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vecs = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            norms = np.linalg.norm(vecs, axis=1, keepdims=True)
-            unit = np.divide(vecs, norms, out=np.zeros_like(vecs), where=norms > 0)
-            sims = unit @ chunk_unit.T
-            ids = pdf["id"].to_numpy().astype(np.int64)
-            sims[ids[:, None] == chunk_ids[None, :]] = -np.inf
-            take = min(k, sims.shape[1])
-            idx = np.argpartition(-sims, take - 1, axis=1)[:, :take] if take < sims.shape[1] else \
-                np.tile(np.arange(sims.shape[1]), (len(ids), 1))
-            rows = np.repeat(ids, idx.shape[1])
-            best = sims[np.arange(len(ids))[:, None], idx].ravel()
-            keep = np.isfinite(best)
-            yield pd.DataFrame({"movie_id": rows[keep], "similar_movie_id": chunk_ids[idx.ravel()][keep],
-                                "similarity": best[keep]})
+SIMILAR_BLOCK = 2000  # movies on each side of one comparison
+
+
+def _most_similar(k: int):
+    """The k nearest movies, within one pair of blocks, of every movie of either block."""
+
+    def best(ids: np.ndarray, unit: np.ndarray, other_ids: np.ndarray, other_unit: np.ndarray) -> pd.DataFrame:
+        similarity = unit @ other_unit.T
+        similarity[ids[:, None] == other_ids[None, :]] = -np.inf
+        nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :k]  # ids ascend, so ties go to the smaller
+        value = np.take_along_axis(similarity, nearest, 1).ravel()
+        rows = pd.DataFrame({"movie_id": np.repeat(ids, nearest.shape[1]), "similar_movie_id": other_ids[nearest.ravel()],
+                             "similarity": value})
+        return rows[np.isfinite(value)]
+
+    def run(movies: pd.DataFrame) -> pd.DataFrame:
+        movies = movies.sort_values("id")
+        vectors = np.stack(movies["features"].to_numpy()).astype(np.float64)
+        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+        unit = np.divide(vectors, norms, out=np.zeros_like(vectors), where=norms > 0)
+        ids, block = movies["id"].to_numpy(), movies["block"].to_numpy()
+        a, b = block == block.min(), block == block.max()
+        found = best(ids[a], unit[a], ids[b], unit[b])
+        # A pair of different blocks is compared once and serves the movies of both.
+        return found if a.all() else pd.concat([found, best(ids[b], unit[b], ids[a], unit[a])])
+
     return run
 
 
-def similar_movies(model: ALSModel, k: int = 10, chunk_rows: int = 100_000) -> DataFrame:
+def similar_movies(model: ALSModel, k: int = 10, block_rows: int = SIMILAR_BLOCK) -> DataFrame:
     """For each movie, the k movies with the most similar factor vectors (cosine similarity).
 
-    The movie factors are compared chunk by chunk: each chunk of at most ``chunk_rows``
-    vectors (a proven bound) is broadcast, every task scores its own movies against it
-    with one matrix product in a vectorised pandas function and keeps only its k best,
-    and the per-chunk winners (k per movie and chunk) are merged into the final top k.
-    No pair table is ever materialised.
+    The movies are dealt into blocks of about ``block_rows``. Every two blocks meet in one
+    task step, a matrix product of bounded size, which returns only the k best per movie;
+    the winners of all steps are merged into the final top k. Ties go to the smaller id.
     """
-    spark = model.itemFactors.sparkSession
     items = model.itemFactors.select(F.col("id").cast("long").alias("id"), "features")
-    n_chunks = 1 if fits_broadcast(items, chunk_rows) else -(-items.count() // chunk_rows)
-    bucketed = items.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(n_chunks)))
-    results = []
-    for c in range(n_chunks):
-        chunk = bucketed.where(F.col("chunk") == c).select("id", "features").toPandas()
-        if chunk.empty:
-            continue
-        vecs = np.stack(chunk["features"].to_numpy()).astype(np.float64)
-        norms = np.linalg.norm(vecs, axis=1, keepdims=True)
-        unit = np.divide(vecs, norms, out=np.zeros_like(vecs), where=norms > 0)
-        ids = spark.sparkContext.broadcast(chunk["id"].to_numpy().astype(np.int64))
-        mat = spark.sparkContext.broadcast(unit)
-        results.append(items.mapInPandas(_top_similar(ids, mat, k), SIMILAR_SCHEMA))
-    merged = results[0]
-    for r in results[1:]:
-        merged = merged.unionByName(r)
+    blocks = max(1, -(-items.count() // block_rows))
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    met = dealt.groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    found = met.applyInPandas(_most_similar(k), "movie_id long, similar_movie_id long, similarity double")
     w = Window.partitionBy("movie_id").orderBy(F.col("similarity").desc(), F.col("similar_movie_id").asc())
-    return merged.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
         .select("movie_id", "rank", "similar_movie_id", "similarity")
 
 

@@ -178,10 +178,13 @@ def record_field_profile(lines: DataFrame, sep: str = ",") -> DataFrame:
         i.alias("i"), trim_control(x).alias("v"), (trim_control(x) == "").alias("empty")))
     entries = lines.select(plain_fields("value", sep).alias("f")).select(
         F.explode(F.concat(F.array(line_entry), field_entries)).alias("e"))
-    return entries.groupBy(F.col("e.i").cast("int").alias("field_index")).agg(
-        F.count(F.lit(1)).alias("present"),
-        F.count(F.when(F.col("e.empty"), 1)).alias("empty"),
-        F.count_distinct("e.v").alias("distinct_values"),
+    # One row without a line keeps the summary row when there are no lines.
+    none = lines.sparkSession.range(1).select(F.lit(-1).alias("i"), F.lit(None).cast("string").alias("v"),
+                                              F.lit(None).cast("boolean").alias("empty"))
+    return entries.select("e.*").unionByName(none).groupBy(F.col("i").alias("field_index")).agg(
+        F.count("empty").alias("present"),
+        F.count(F.when(F.col("empty"), 1)).alias("empty"),
+        F.count_distinct("v").alias("distinct_values"),
     )
 
 

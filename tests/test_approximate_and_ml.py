@@ -137,7 +137,7 @@ def test_similar_movies_match_brute_force(spark):
     ratings = planted(spark, n_users=40, n_items=30)
     train, _ = rc.split_triples(ratings)
     model = rc.fit_als(train, rank=3, iterations=5)
-    chunked = rc.similar_movies(model, k=4, chunk_rows=7).collect()
+    chunked = rc.similar_movies(model, k=4, block_rows=7).collect()
     whole = rc.similar_movies(model, k=4).collect()
     key = sorted((r.movie_id, r.rank, r.similar_movie_id) for r in chunked)
     assert key == sorted((r.movie_id, r.rank, r.similar_movie_id) for r in whole)
