@@ -5,7 +5,8 @@
     python -m loomstat run country_city_avg --data DIR --param country=Jordan --show 20
     python -m loomstat stream word_count --landing DIR --checkpoint DIR --out DIR
 
-``--data`` is a folder holding one Parquet table per name (``readings.parquet``, ...).
+``--data`` is a folder holding one Parquet table per name (``readings.parquet``, ...). The jobs
+``text_report`` and ``climate_report`` read plain text and comma-separated files instead.
 With ``--out`` the job writes its result in its own output format; ``--show`` prints rows.
 ``stream`` runs a streaming job over the Parquet files landing in ``--landing``: once over
 everything that has landed (default) or continuously with ``--continuous``.
@@ -17,12 +18,12 @@ import argparse
 import ast
 import inspect
 
-from loomstat.plans import capitals, climate, ingest, quality, ratings, recommend, records, text
+from loomstat.plans import capitals, climate, ingest, places, quality, ratings, recommend, records, reports, text
 from loomstat.session import build_session, scale_conf
 from loomstat.sources import tables
 from loomstat.streaming import jobs as stream_jobs
 
-MODULES = (climate, capitals, text, records, ingest, quality, ratings, recommend)
+MODULES = (climate, capitals, text, records, ingest, quality, places, ratings, recommend, reports)
 
 
 def jobs() -> dict:

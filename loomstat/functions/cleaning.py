@@ -70,6 +70,13 @@ def is_missing_reading(c: Column | str = "avg_temperature") -> Column:
     return col.isNull() | F.isnan(col) | (col <= F.lit(MISSING_FLOOR))
 
 
+def reading_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
+    """The calendar date of a reading; null when the three numbers name no date of years 1 to 9999."""
+    known = F.col(year).between(1, 9999) & F.col(month).between(1, 12)
+    first = F.make_date(F.when(known, F.col(year)), F.when(known, F.col(month)), F.lit(1))
+    return F.when(F.col(day).between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, F.col(day) - 1))
+
+
 def pad_month(c: Column | str) -> Column:
     """Month number as text with a leading zero when it has one digit ('1' -> '01')."""
     text = (F.col(c) if isinstance(c, str) else c).cast("string")

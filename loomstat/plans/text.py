@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.text import bigrams, is_blank, letter_tokens, letters_only_tokens, non_space_chars, space_tokens
@@ -489,3 +489,40 @@ def text_line_profile_job(spark: SparkSession, data_dir: str, out: str | None =
     if out:
         write_table(df, out)
     return df
+
+
+# ---------------------------------------------------------------- doc_key_terms
+
+def doc_key_terms(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per document, the ``k`` words that set it apart: doc_id, rank, word, n, docs, score.
+
+    score = n * ln(documents / docs), with n the word's occurrences in the document and docs
+    the documents that hold it. Words of every document are left out before the counts meet.
+    Scores that agree to nine decimals tie, and ties go by word.
+    """
+    counts = count_by(lines.select("doc_id", F.explode(letter_tokens("value")).alias("word")), ["doc_id", "word"])
+    total = lines.select(F.count_distinct("doc_id")).scalar()
+    spread = count_by(counts, ["word"], "docs").withColumn("weight", F.log(total / F.col("docs"))).where(F.col("docs") < total)
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.col("weight"))
+    best = Window.partitionBy("doc_id").orderBy(F.round("score", 9).desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "doc_id", "rank", "word", "n", "docs", "score")
+
+
+DOC_KEY_TERMS_SQL = f"""
+WITH c AS (SELECT doc_id, word, count(*) AS n FROM (
+             SELECT doc_id, unnest({S.letter_tokens('value')}) AS word FROM corpus_lines) GROUP BY ALL),
+s AS (SELECT doc_id, word, n, count(*) OVER (PARTITION BY word) AS docs,
+             n * ln((SELECT count(DISTINCT doc_id) FROM corpus_lines) / docs) AS score FROM c)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank,
+       word, n, docs, score
+FROM s WHERE docs < (SELECT count(DISTINCT doc_id) FROM corpus_lines)
+QUALIFY rank <= 10
+"""
+
+
+def doc_key_terms_job(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 10) -> DataFrame:
+    df = doc_key_terms(_lines(spark, data_dir), k)
+    if out:
+        write_table(df, out)
+    return df

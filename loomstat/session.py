@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,10 +51,14 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint location.
 
     The location comes from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
-    directory); it must be storage every executor can reach. Raises when neither is set,
-    because a machine-local folder would not survive the loss of an executor.
+    directory); it must be storage every executor can reach. When neither is set, a session
+    that runs in one process gets a temporary folder, and a cluster session raises, because
+    a machine-local folder would not survive the loss of an executor.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loomstat-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return f"{root.rstrip('/')}/loomstat/{purpose}-{uuid.uuid4().hex[:12]}"

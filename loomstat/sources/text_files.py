@@ -65,11 +65,12 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     """Temperature readings from CSV, renamed to the readings table's column names.
 
     Unparseable numbers become null (and so count as missing readings) instead of failing.
+    An empty region, country or city is the empty string; an empty state is null.
     """
     raw = read_csv(spark, path, OBSERVATION_CSV_SCHEMA, mode="PERMISSIVE")
+    region, country, city = (F.coalesce(c, F.lit("")).alias(c.lower()) for c in ("Region", "Country", "City"))
     return raw.select(
-        F.col("Region").alias("region"), F.col("Country").alias("country"), F.col("State").alias("state"),
-        F.col("City").alias("city"), F.col("Month").alias("month"), F.col("Day").alias("day"),
+        region, country, F.col("State").alias("state"), city, F.col("Month").alias("month"), F.col("Day").alias("day"),
         F.col("Year").alias("year"), F.col("AvgTemperature").alias("avg_temperature"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loomstat.functions.cleaning import exact_mean, is_valid_reading, trim_control, trim_white_space
+from loomstat.functions.cleaning import exact_mean, is_valid_reading, reading_date, trim_control, trim_white_space
 from loomstat.functions.text import space_tokens
 from loomstat.operators.joins import checked_broadcast
 from loomstat.plans.ingest import classify_lines
@@ -176,8 +176,7 @@ def stream_daily_region_avg_late(spark: SparkSession, landing: str, checkpoint:
     and calendar day, small enough to keep, so no day is closed and none is missing.
     """
     readings = read_landing(spark, landing, "readings", max_files)
-    parts = [F.col(c) for c in ("year", "month", "day")]
-    day = F.try_to_date(F.format_string("%04d-%02d-%02d", *parts))
+    day = reading_date()
     # UTC midnight of the reading's day as an instant, independent of the session time zone
     start_of_day = F.timestamp_seconds(F.unix_date(day) * F.lit(86400))
     in_time = F.col("received_at") <= start_of_day + F.expr(f"INTERVAL {allowed_delay}")
