@@ -1,16 +1,19 @@
-"""Near-duplicate vectors: sorted projection passes, then an exact count of each group's links.
+"""Near-duplicate vectors: passes over random partitions, then an exact count of each group's links.
 
 1. Equal vectors are one class from here on, however many copies there are.
-2. Each pass gives every class a key of 63 random-hyperplane signs, sorts all classes by it
-   and compares each with the next ``WINDOW`` ones. Similar vectors share long key prefixes,
-   so most pairs meet in some pass. Links found are joined into components.
-3. A window bounds what a class is compared with, so a large group has more links than the
-   passes show. All links inside a component are therefore counted in blocks of vectors;
-   tasks return counts, never pairs.
+2. Each pass halves the table again and again by random planes, each through the middle of the
+   range it cuts, until a range has few classes; all classes of a range are compared with each
+   other. As planes follow the data, a dense topic is cut as finely as the rest.
+3. Larger and denser tables need more passes. Their number comes from pairs made at exactly the
+   threshold around vectors of the table: passes are added until such pairs meet.
+4. Links found are joined into components, and all links inside a component are counted in
+   blocks of vectors; tasks return counts, never pairs.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,14 @@ from pyspark.sql import functions as F
 from loomstat.llm.components import connected_components
 from loomstat.llm.stored import stored
 
-PASSES, WINDOW = 24, 32
+# Share of the made pairs that may meet in no pass.
+MISSED = 0.00025
+# Tight groups that planes cut apart need some passes to grow together again.
+LEAST_PASSES = 8
+# Vectors that planes and passes are chosen from: at most so many, with so many components in all.
+SAMPLE, SAMPLE_VALUES = 1 << 15, 1 << 23
+# A plane needs so many sampled vectors for its middle; below that, the middle of the wider range serves.
+LEAST_SAMPLED = 16
 BLOCK = 2000
 
 
@@ -34,8 +44,103 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def _window_links(classes: DataFrame, threshold: float, passes: int, window: int, seed: int) -> DataFrame:
-    """Links (a, b) between neighbours of the sorted passes, without those that a chain of nearer ones implies."""
+@dataclass
+class _Pass:
+    """Random planes, one for each halving, and where they cut every range."""
+
+    planes: np.ndarray
+    middles: list[np.ndarray]  # for each halving, one for every range known from the sample
+
+    def ranges(self, unit: np.ndarray) -> np.ndarray:
+        """The range of every vector, as the bits of the sides it lies on."""
+        sides = unit @ self.planes
+        at = np.zeros(len(unit), np.int64)
+        for k, middle in enumerate(self.middles):
+            known = at >> (k - (len(middle).bit_length() - 1))
+            at = at << 1 | (sides[:, k] > middle[known])
+        return at
+
+
+def _new_pass(sample: np.ndarray, halvings: int, random: np.random.Generator) -> _Pass:
+    found = _Pass(random.standard_normal((sample.shape[1], halvings)), [])
+    sides, at, ranges = sample @ found.planes, np.zeros(len(sample), np.int64), 1
+    for k in range(halvings):
+        order = np.lexsort((sides[:, k], at))
+        ends = np.searchsorted(at[order], np.arange(ranges + 1))
+        middle = np.minimum((ends[:-1] + ends[1:]) // 2, len(sample) - 1)
+        found.middles.append(sides[order[middle], k])
+        if len(sample) >= 2 * ranges * LEAST_SAMPLED:
+            at = at << 1 | (sides[:, k] > found.middles[-1][at])
+            ranges *= 2
+    return found
+
+
+def _range_size(classes: int) -> float:
+    """Classes to compare at once: few in a small table, so that its ranges spread over the tasks."""
+    return min(4096.0, max(256.0, 4 * classes**0.5))
+
+
+def choose_passes(sample: np.ndarray, classes: int, threshold: float, seed: int) -> list[_Pass]:
+    """Passes for a table of ``classes`` vectors like those of ``sample`` (rows of length 1)."""
+    halvings = max(0, int(np.ceil(np.log2(classes / _range_size(classes)))))
+    random = np.random.Generator(np.random.PCG64([seed, sample.shape[1]]))
+    if not halvings or sample.shape[1] == 1:
+        return [_Pass(np.zeros((sample.shape[1], 0)), [])]
+    picked = random.permutation(len(sample))[:4096]
+    one = sample[picked]
+    other = random.standard_normal(one.shape)
+    other = _unit(other - (other * one).sum(1, keepdims=True) * one)
+    other = threshold * one + max(0.0, 1 - threshold**2) ** 0.5 * other
+    # Inside a tight group a vector may also meet another one that links with both; a few of them are tried.
+    pairs, places = [np.arange(len(one))], [picked]
+    for start in range(0, len(one), 256):
+        near = one[start : start + 256] @ sample.T >= threshold
+        near &= other[start : start + 256] @ sample.T >= threshold
+        pair, place = np.nonzero(near & (np.cumsum(near, 1, np.int32) <= 16))
+        pairs.append(pair + start)
+        places.append(place)
+    pair, place = np.concatenate(pairs), np.concatenate(places)
+    passes, apart = [], np.ones(len(one), bool)
+    while len(passes) < LEAST_PASSES or apart.sum() > MISSED * len(one):
+        passes.append(_new_pass(sample, halvings, random))
+        apart[pair[passes[-1].ranges(sample)[place] == passes[-1].ranges(other)[pair]]] = False
+    return passes
+
+
+def _passes(classes: DataFrame, threshold: float, seed: int) -> dict[int, list[_Pass]]:
+    """The passes for every vector length."""
+    found = {}
+    for dims, n in classes.groupBy("size").count().collect():
+        most = min(SAMPLE, max(1024, SAMPLE_VALUES // dims))
+        part = F.pmod("h2", F.lit(1 << 30)) < int(min(1.0, most / n) * (1 << 30))
+        small = n <= _range_size(n)
+        sample = np.ones((1, dims)) if small else _unit(_matrix(
+            classes.where((F.col("size") == dims) & part).select("vector").toArrow()["vector"]))
+        found[dims] = choose_passes(sample, n, threshold, seed)
+    return found
+
+
+def _joining_links(vectors: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links between rows, without those between rows that earlier ones have joined."""
+    group, ones, others = np.arange(len(vectors)), [], []
+    for start in range(0, len(vectors), 1024):
+        near = vectors[start : start + 1024] @ vectors[: start + 1024].T >= threshold
+        near &= np.arange(near.shape[1]) < np.arange(start, start + len(near))[:, None]
+        for i in np.flatnonzero(near.any(1)):
+            linked = np.flatnonzero(near[i])
+            groups, first = np.unique(group[linked], return_index=True)
+            ones.append(np.full(len(groups), start + i))
+            others.append(linked[first])
+            group[start + i] = groups[0]
+            if len(groups) > 1:
+                group[np.isin(group, groups)] = groups[0]
+    none = [np.zeros(0, np.int64)]
+    return np.concatenate(ones or none), np.concatenate(others or none)
+
+
+def _range_links(classes: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Links (a, b) inside the ranges of all passes, enough of them to join what they join."""
+    shared = classes.sparkSession.sparkContext.broadcast(_passes(classes, threshold, seed))
 
     def keyed(batches):
         for batch in batches:
@@ -44,36 +149,36 @@ def _window_links(classes: DataFrame, threshold: float, passes: int, window: int
             size = np.array(batch["size"])
             for dims in np.unique(size):
                 part = batch.filter(pa.array(size == dims))
-                vectors = _matrix(part["vector"])
-                for k in range(passes):
-                    planes = np.random.Generator(np.random.PCG64([seed, k, int(dims)])).standard_normal((int(dims), 63))
-                    key = (_unit(vectors) @ planes > 0) @ (1 << np.arange(63, dtype=np.int64))
+                unit = _unit(_matrix(part["vector"]))
+                for k, turn in enumerate(shared.value[int(dims)]):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), k, np.int32)), pa.array(key), part["size"], part["rep"], part["vector"]],
+                        [pa.array(np.full(len(part), k, np.int32)), pa.array(turn.ranges(unit)), part["size"], part["rep"], part["vector"]],
                         ["pass", "key", "size", "rep", "vector"])
 
+    def links(parts):
+        part = pa.Table.from_batches(parts)
+        rep = part["rep"].to_numpy()
+        a, b = _joining_links(_unit(_matrix(part["vector"])), threshold)
+        return pa.RecordBatch.from_arrays([pa.array(rep[a]), pa.array(rep[b])], ["a", "b"])
+
     def compare(batches):
-        kept = None
+        parts, last = [], None  # rows come sorted by range; a range may go on in the next batch
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if kept is None else pa.concat_tables([kept, table])
-            sizes, turn = table["size"].to_numpy(), table["pass"].to_numpy()
-            cuts = np.concatenate([[0], np.flatnonzero((sizes[1:] != sizes[:-1]) | (turn[1:] != turn[:-1])) + 1, [len(table)]])
+            if not len(batch):
+                continue
+            at = np.stack([batch[c].to_numpy() for c in ("size", "pass", "key")])
+            cuts = np.concatenate([[0], np.flatnonzero((at[:, 1:] != at[:, :-1]).any(0)) + 1, [len(batch)]])
             for start, end in zip(cuts[:-1], cuts[1:]):
-                part = table.slice(start, end - start)
-                rep, vectors = part["rep"].to_numpy(), _unit(_matrix(part["vector"]))
-                chain = np.zeros(len(rep), np.int64)  # equal for rows that a chain of links joins
-                for step in range(1, min(window, len(rep) - 1) + 1):
-                    near = np.einsum("ij,ij->i", vectors[step:], vectors[:-step]) >= threshold
-                    if step == 1:
-                        chain[1:] = np.cumsum(~near)
-                    else:
-                        near &= chain[step:] != chain[:-step]
-                    yield pa.RecordBatch.from_arrays([pa.array(rep[:-step][near]), pa.array(rep[step:][near])], ["a", "b"])
-            kept = table.slice(max(0, len(table) - window))
+                if parts and tuple(at[:, start]) != last:
+                    yield links(parts)
+                    parts = []
+                parts.append(batch.slice(start, end - start))
+                last = tuple(at[:, start])
+        if parts:
+            yield links(parts)
 
     spread = classes.mapInArrow(keyed, "pass int, key long, size int, rep long, vector array<double>")
-    dealt = spread.repartitionByRange("size", "pass", "key").sortWithinPartitions("size", "pass", "key", "rep")
+    dealt = spread.repartition("size", "pass", "key").sortWithinPartitions("size", "pass", "key", "rep")
     return dealt.mapInArrow(compare, "a long, b long")
 
 
@@ -113,8 +218,7 @@ def _link_counts(classes: DataFrame, labels: DataFrame, threshold: float) -> Dat
     return dealt.mapInArrow(count, "rep long, links long").groupBy("rep").agg(F.sum("links").alias("links"))
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, passes: int = PASSES,
-                           window: int = WINDOW, seed: int = 1) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, seed: int = 1) -> DataFrame:
     """Link vectors of cosine similarity ``threshold`` or more, computed in double precision.
 
     ``vectors`` has vec_id (long) and embedding (array of numbers); other columns are
@@ -122,7 +226,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, passes: i
     component_id (smallest vec_id reachable, itself included) and kept (vec_id = component_id).
 
     No pair below the threshold is linked. A pair at or above it can be missed only if it
-    meets in no pass and no chain of links joins it; more ``passes`` make that rarer. Null,
+    meets in no pass and no chain of links joins it; passes are added until that is as rare as
+    ``MISSED`` for pairs at the threshold, whatever the table's size and density. Null,
     empty and zero vectors, and those with null or non-finite components, link with nothing;
     neither do vectors of different lengths. A row without vec_id links with nothing and is kept.
     """
@@ -139,7 +244,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, passes: i
     classes = stored(rows.where("h1 is not null").groupBy("h1", "h2").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")).withColumn(
         "size", F.size("vector")), "vector-classes")
-    labels = stored(connected_components(_window_links(classes, threshold, passes, window, seed)), "vector-labels")
+    labels = stored(connected_components(_range_links(classes, threshold, seed)), "vector-labels")
     counts = _link_counts(classes, labels, threshold)
     known = classes.select("h1", "h2", "rep", "copies").join(labels, F.col("rep") == F.col("node"), "left").join(
         counts, "rep", "left").select("h1", "h2", F.coalesce("component", "rep").alias("component"),

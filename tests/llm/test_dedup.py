@@ -104,3 +104,21 @@ def test_vectors_match_brute_force(spark):
     assert [r.n_links for r in got] == [*(near.sum(1) - 1).tolist(), 0, 0, 0, 0, 0, 0, 1, 1]
     ids = range(len(rows), len(rows) + 6)
     assert [r.component_id for r in got] == [*root, *ids, ids[-1] + 1, ids[-1] + 1]
+
+
+def test_vectors_pairs_inside_a_dense_topic(spark, scratch):
+    rng = np.random.default_rng(8)
+
+    def across(rows, other):
+        rows = rows - (rows * other).sum(1, keepdims=True) * other
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    # Cosine about 0.7 between any two, and 0.901 between the two of each of the last 2,000 pairs.
+    middle = np.eye(1, 64)
+    rows = 0.7**0.5 * middle + 0.3**0.5 * across(rng.standard_normal((20_000, 64)), middle)
+    twins = 0.901 * rows[-2000:] + (1 - 0.901**2) ** 0.5 * across(rng.standard_normal((2000, 64)), rows[-2000:])
+    rows = np.concatenate([rows, twins])
+    pd.DataFrame({"vec_id": range(len(rows)), "embedding": list(rows)}).to_parquet(f"{scratch}/vectors.parquet")
+    got = near_duplicate_vectors(spark.read.parquet(f"{scratch}/vectors.parquet"))
+    group = got.orderBy("vec_id").toPandas()["component_id"].to_numpy()
+    assert (group[-4000:-2000] == group[-2000:]).mean() > 0.99
