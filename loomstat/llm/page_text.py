@@ -1,26 +1,29 @@
 """Main text of web pages by tag-path ratios.
 
-Every run of text between block tags is a node with a root-to-leaf tag path. Text length and
+Every run of text between block tags is a node with a root-to-leaf tag path. Unlinked text and
 punctuation are summed per path and divided by its nodes: prose paths score high, menus and
-captions low. Scores are smoothed with the container that holds most of the page's text, so
-headings, lists and short paragraphs of an article stay with it; paths above a threshold
-relative to that container are kept. Elements and class names that by convention hold no
-article text (menus, notices, adverts, comments, forms) never count.
+captions low. The lowest element around the prose is the container; everything in it stays, so
+headings, lists, code and short paragraphs of an article are kept. Elsewhere only prose stays.
+
+Elements and class names that by convention hold no article text (menus, notices, adverts,
+comments, forms) are left out.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CONTAINER_SHARE = 0.6  # of the page's text; the deepest element that holds as much is the container
-THRESHOLD = 0.3  # of the container's score
+THRESHOLD = 0.3  # of the page's mean score; paths from there on are prose
 MOST_LINKED = 0.8  # share of a path's text inside links
+LONG = 200  # characters; a longer block is no more prose than one of this length
+AROUND = 0.95  # of the prose lies in the container; a stray notice does not widen it
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -41,31 +44,55 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising alert
     comments consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice pager pagination
     popup promo related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# One block of an article, however long, and not the article.
+BLOCKS = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
 # An open element of the same group ends where another one starts.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 
 
-def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
+@dataclass(frozen=True)
+class _Element:
+    tag: str
+    number: int  # from the top of the page
+    names: frozenset[str]  # of this element, that by convention hold no article text
+
+
+@dataclass
+class _Node:
+    elements: tuple[_Element, ...]
+    text: str
+    linked: int  # characters in links
+    path: tuple[str, ...]
+    within: frozenset[int]  # numbers of the elements
+
+    @property
+    def plain(self) -> int:
+        return len(self.text) - self.linked
+
+
+def _aside_names(tag: str, attributes: str, inside_article: bool) -> frozenset[str]:
     if tag in ASIDE_TAGS or (tag == "header" and not inside_article):
-        return True
+        return frozenset([f"<{tag}>"])
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    return any(w in ASIDE_WORDS for m in _NAMES.finditer(attributes)
-               for w in _WORDS.findall((m[1] or m[2] or m[3] or "").lower()))
+        return frozenset()
+    return ASIDE_WORDS.intersection(w for m in _NAMES.finditer(attributes)
+                                    for w in _WORDS.findall((m[1] or m[2] or m[3] or "").lower()))
 
 
-def _nodes(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
-    """(tag path, elements it lies in, text, characters in links) of every text node of the page."""
+def _nodes(page: str) -> list[_Node]:
+    """Every text node of the page."""
     found, parts = [], []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, holds no article text
+    stack = [_Element("", 0, frozenset())]
     linked = links = number = at = 0
 
     def end_node() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
-        if text and not stack[-1][2]:
-            found.append((tuple(s[0] for s in stack), tuple(s[1] for s in stack), text, min(linked, len(text))))
+        if text:
+            found.append(_Node(tuple(stack), text, min(linked, len(text)), tuple(e.tag for e in stack),
+                               frozenset(e.number for e in stack)))
         parts.clear()
         linked = 0
 
@@ -91,52 +118,79 @@ def _nodes(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str, int]]
             continue
         end_node()
         if token[2]:
-            place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
+            place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
             if place:
                 del stack[place:]
         elif tag not in VOID:
-            if stack[-1][0] == "p":
+            if stack[-1].tag == "p":
                 stack.pop()
             closes = SIBLINGS.get(tag, ())
-            while stack[-1][0] in closes:
+            while stack[-1].tag in closes:
                 stack.pop()
             number += 1
-            inside = any(s[0] in ("article", "main") for s in stack)
-            stack.append((tag, number, stack[-1][2] or _is_aside(tag, token[4], inside)))
+            inside = any(e.tag in ("article", "main") for e in stack)
+            stack.append(_Element(tag, number, _aside_names(tag, token[4], inside)))
     add(page[at:])
     end_node()
     return found
 
 
+def _without_asides(nodes: list[_Node]) -> list[_Node]:
+    """Nodes under no name that holds no article text."""
+    return [n for n in nodes if not any(e.names for e in n.elements)]
+
+
+def _container(nodes: list[_Node], prose: list[_Node]) -> int:
+    """The lowest element around the prose that is more than one block or one of several sections."""
+    held, blocks = Counter(), Counter()
+    for n in prose:
+        held.update({e.number: min(n.plain, LONG) for e in n.elements})
+    for n in nodes:
+        blocks.update(e.number for e in n.elements)
+    # Elements are numbered from the top, so the last one that holds enough is the lowest.
+    lowest = max(e for e, n in held.items() if n >= AROUND * held[0])
+    line = next(n.elements for n in prose if lowest in n.within)
+    at = next(k for k, e in enumerate(line) if e.number == lowest)
+    while at and (blocks[line[at].number] < 2 or any(e.tag in BLOCKS for e in line[: at + 1])):
+        at -= 1
+
+    def has_sections(at: int) -> bool:
+        """Whether elements beside this one, of the same tag, have a heading and prose as well."""
+        def beside(some: list[_Node]) -> set[int]:
+            return {n.elements[at].number for n in some if len(n.elements) > at and n.elements[at - 1] == line[at - 1]
+                    and n.elements[at].tag == line[at].tag and n.elements[at] != line[at]}
+        return bool(beside(prose) & beside([n for n in nodes if n.elements[-1].tag in HEADINGS]))
+
+    while at and has_sections(at):
+        at -= 1
+    return line[at].number
+
+
 def main_text(page: str | None) -> str:
     """The article text of a page, one block per line; empty when there is none."""
-    nodes = _nodes(page or "")
+    nodes = _without_asides(_nodes(page or ""))
     if not nodes:
         return ""
-    whole = sum(len(text) for _, _, text, _ in nodes)
-    held: dict[int, int] = defaultdict(int)
-    paths: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-    for path, elements, text, linked in nodes:
-        for e in elements:
-            held[e] += len(text) - linked
-        for k, n in enumerate((1, len(text), len(_PUNCTUATION.findall(text)), linked)):
-            paths[path][k] += n
-    # Elements are numbered from the top, so the last one that holds enough is the deepest. A
-    # single paragraph is no container.
-    inner = {elements[-1] for path, elements, _, _ in nodes if path[-1] in ("p", "h1", "h2", "h3", "li", "td")}
-    container = max((e for e, n in held.items() if n >= CONTAINER_SHARE * whole and e not in inner), default=0)
-
-    def ratio(nodes_: int, length: int, marks: int) -> float:
-        return length / nodes_ * (1 + marks / nodes_) ** 0.5
-
-    own = {path: ratio(*totals[:3]) for path, totals in paths.items()}
-    within = [n for n in nodes if container in n[1]]
-    level = ratio(len(within), sum(len(n[2]) for n in within), sum(len(_PUNCTUATION.findall(n[2])) for n in within))
-    kept = []
-    for path, elements, text, _ in nodes:
-        score = (own[path] + (level if container in elements else 0)) / 2
-        if score >= THRESHOLD * level and (paths[path][3] <= MOST_LINKED * paths[path][1]):
-            kept.append(text)
+    paths: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for n in nodes:
+        part = min(1.0, LONG / len(n.text))
+        for k, x in enumerate((1, n.plain * part, len(_PUNCTUATION.findall(n.text)) * part, len(n.text), n.linked)):
+            paths[n.path][k] += x
+    score = {path: length / count * (1 + marks / count) ** 0.5 for path, (count, length, marks, _, _) in paths.items()}
+    weight = sum(t[1] for t in paths.values())
+    level = sum(score[path] * t[1] for path, t in paths.items()) / weight if weight else 0.0
+    prose = [n for n in nodes if score[n.path] >= THRESHOLD * level and paths[n.path][4] <= MOST_LINKED * paths[n.path][3]]
+    if not prose:
+        return ""
+    container = _container(nodes, prose)
+    chosen = {id(n) for n in prose}
+    kept, begun = [], False
+    for n in nodes:
+        inside = container in n.within
+        # Links before any other text of the container are a menu.
+        begun = begun or (inside and n.linked <= MOST_LINKED * len(n.text))
+        if id(n) in chosen or (inside and begun):
+            kept.append(n.text)
     return "\n".join(kept)
 
 

@@ -76,6 +76,21 @@ def test_page_text():
     assert main_text("plain <b text") == "plain <b text"
 
 
+def _paragraphs(first, last):
+    return [f"Paragraph {i} tells of the harbour, the ships and the people who worked there, year after year." for i in range(first, last)]
+
+
+def test_page_text_with_one_large_block():
+    first, second, code = _paragraphs(0, 2), _paragraphs(2, 4), "let x = 1; " * 300
+    menu = "<ul><li><a href=1>Home</a></li><li><a href=2>News</a></li></ul>"
+    for block in ("<pre>{}</pre>", "<blockquote><p>{}</p></blockquote>", "<div>{}</div>", "<section><p>{}</p></section>"):
+        page = f"<body>{menu}<div><h1>Ships</h1><p>{'<p>'.join(first)}</p>{block.format(code)}<h2>Later</h2><p>{'<p>'.join(second)}</p></div>"
+        assert main_text(page).split("\n") == ["Ships", *first, code.strip(), "Later", *second]
+    parts = [["One", *_paragraphs(0, 9), "Short."], ["Two", *_paragraphs(9, 11), "Brief."]]
+    page = "".join(f"<section><h2>{h}</h2><p>{'<p>'.join(rest)}</p></section>" for h, *rest in parts)
+    assert main_text(f"<body>{menu}<div>{page}</div>").split("\n") == parts[0] + parts[1]
+
+
 def test_page_table(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (None, "u", "<article><p>é</p></article>", 2)],
                                   "page_id long, url string, html string, text int")
