@@ -6,7 +6,8 @@ captions low. The lowest element around the prose is the container; everything i
 headings, lists, code and short paragraphs of an article are kept. Elsewhere only prose stays.
 
 Elements and class names that by convention hold no article text (menus, notices, adverts,
-comments, forms) are left out.
+forms) are left out, except on pages where most text lies under such a name: there the name
+says nothing. Comments are left out unless the page has nothing else.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ THRESHOLD = 0.3  # of the page's mean score; paths from there on are prose
 MOST_LINKED = 0.8  # share of a path's text inside links
 LONG = 200  # characters; a longer block is no more prose than one of this length
 AROUND = 0.95  # of the prose lies in the container; a stray notice does not widen it
+MOST_NAMED = 0.8  # of the page's text; a name over as much says nothing
+ARTICLE_SHARE = 0.2  # of the page's text; an article element with as much is no teaser
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,6 +47,7 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising alert
     comments consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice pager pagination
     popup promo related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split())
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # One block of an article, however long, and not the article.
 BLOCKS = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
@@ -136,8 +140,25 @@ def _nodes(page: str) -> list[_Node]:
 
 
 def _without_asides(nodes: list[_Node]) -> list[_Node]:
-    """Nodes under no name that holds no article text."""
-    return [n for n in nodes if not any(e.names for e in n.elements)]
+    """Nodes under no name that holds no article text; all nodes if there are no others."""
+    names = [frozenset().union(*(e.names for e in n.elements)) for n in nodes]
+    own = [(n, named) for n, named in zip(nodes, names) if not named & COMMENT_WORDS]
+    whole = sum(n.plain for n, _ in own)
+    articles = Counter()
+    for n, _ in own:
+        articles.update({e.number: n.plain for e in n.elements if e.tag == "article"})
+    article, held = max(articles.items(), key=lambda a: a[1], default=(0, 0))
+    if held < ARTICLE_SHARE * whole:
+        article, held = 0, whole
+    under, inner = Counter(), Counter()  # text under each name: of the page, and of the article by names inside it
+    for n, named in own:
+        under.update(dict.fromkeys(named, n.plain))
+        if article in n.within:
+            inner.update(dict.fromkeys(frozenset().union(*(e.names for e in n.elements if e.number >= article)), n.plain))
+    empty = {name for name in under if under[name] > MOST_NAMED * whole or 2 * inner[name] > held}
+    kept = [n for n, named in own if named <= empty or (
+        article and article in n.within and all(e.names <= empty for e in n.elements if e.number >= article))]
+    return kept or [n for n, _ in own] or nodes
 
 
 def _container(nodes: list[_Node], prose: list[_Node]) -> int:

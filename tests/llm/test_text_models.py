@@ -91,6 +91,18 @@ def test_page_text_with_one_large_block():
     assert main_text(f"<body>{menu}<div>{page}</div>").split("\n") == parts[0] + parts[1]
 
 
+def test_page_text_under_misleading_names():
+    texts = _paragraphs(0, 4)
+    article = f"<h1>Ships</h1><p>{'</p><p>'.join(texts)}</p><ul><li><a href=1>A list of ships</a></li></ul>"
+    whole = ["Ships", *texts, "A list of ships"]
+    rest = '<nav><a href=1>Home</a></nav>{}<div id="comments"><article><p>Great post, I liked it, really.</p></article></div>'
+    for wrapped in (f"<form>{article}</form>", f'<div class="content with-sidebar">{article}</div>',
+                    f'<div class="widget"><article>{article}</article></div>'):
+        assert main_text(rest.format(wrapped)).split("\n") == whole
+    widgets = "".join(f'<div class="elementor-widget-container"><p>{t}</p></div>' for t in texts)
+    assert main_text(rest.format(f"<div>{widgets}</div>")).split("\n") == texts
+
+
 def test_page_table(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (None, "u", "<article><p>é</p></article>", 2)],
                                   "page_id long, url string, html string, text int")
