@@ -1,7 +1,7 @@
 """Replace personal data by format-preserving pseudonyms, in DataFrame operations only.
 
 Numbers and dates that pass validation are permuted within their format by a keyed Feistel
-network: a card number becomes another valid card number, a date another date, and equal
+network: a card number becomes another valid card number, an account number (IBAN) another valid one, a date another date, and equal
 values become equal pseudonyms in every document. Whoever holds the key can undo it.
 Addresses and secrets have no small format; they become keyed hashes of the same shape.
 Numbers that fail validation (a wrong check digit, say) are not personal data and stay.
@@ -21,14 +21,29 @@ ROUNDS = 10
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]{0,62}\.){1,8}[A-Za-z]{2,24}"
 # The look behind is costly, so it comes after the cheap tests.
-SECRET = r"(?<![A-Za-z0-9_/+.-])(?=[A-Za-z0-9_/+.-]{16})(?<=(?:key|token|secret|password|passwd)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_/+.-]{16,200}"
+SECRET = r"(?<![A-Za-z0-9_/+.-])(?=[A-Za-z0-9_/+.-]{16})(?<=(?i:key|token|secret|password|passwd)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_/+.-]{16,200}"
 ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
-PHONE = (r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-         r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])")
+# Between two digits of a phone number.
+_GAP = r"(?: / |[ \u00A0\u202F./-]?\(|\)[ \u00A0\u202F./-]?|[ \u00A0\u202F./-])?"
+_NO_DATE = r"(?!(?:19|20)\d\d-\d\d-\d\d|\d{1,2}[./]\d{1,2}[./](?:19|20)\d\d)"
+# North American numbers, numbers with a country code in any grouping, and national ones with a leading 0.
+PHONE = (r"(?<![\d+])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+         rf"|(?:(?<![\d+])\+|(?<![\p{{L}}\d+])(?<!\d[.,:/-])00)[1-9](?:{_GAP}{_NO_DATE}\d){{7,14}}(?!\d)"
+         r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
+         rf"|\(0[1-9]\d{{0,4}}\)(?:{_GAP}{_NO_DATE}\d){{6,10}}(?![\d:])"
+         rf"|(?<![\p{{L}}\d+])(?<!\d[.,:/-])0[1-9](?:{_GAP}{_NO_DATE}\d){{7,10}}(?![\d:])")
+# Length of an account number (IBAN) by country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}\d\d)(?:" + "|".join(
+    rf"(?:{'|'.join(names.split())})\d\d(?:[ \u00A0\u202F]?[A-Z0-9]){{{length - 4}}}" for length, names in _IBAN_LENGTHS.items()) + r")(?![A-Za-z0-9])"
 CARD = r"(?<![\d.-])(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
 DATE = r"(?<![\d./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d{1,2}(?<mark>[./])\d{1,2}\k<mark>(?:19|20)\d\d)(?![\d-])"
-ANY = "|".join((SECRET, EMAIL, DATE, SOCIAL, ADDRESS, PHONE, CARD))
+ANY = "|".join((SECRET, EMAIL, DATE, SOCIAL, ADDRESS, IBAN, CARD, PHONE))
 
 # 73,049 days from 1900 to 2099 are 17 * 4,297.
 _FIRST_DAY, _DAY_HIGH, _DAY_LOW = "1900-01-01", 17, 4297
@@ -96,6 +111,25 @@ def _card(found: Column, digits: Column, key: str) -> Column:
     return F.when(check_sum(digits) % 10 == 0, _fill(found, whole)).otherwise(found)
 
 
+def _remainder(account: Column) -> Column:
+    """Remainder by 97 of an account number with its first four characters moved to the end; 1 if it is valid."""
+    def add(rest: Column, char: Column) -> Column:
+        code = F.ascii(char)
+        return F.when(code < 58, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
+
+    turned = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    return F.aggregate(F.split(turned, ""), F.lit(0), add)
+
+
+def _account(found: Column, key: str) -> Column:
+    """Another valid account number of the same country: its digits permuted, its letters kept."""
+    country, rest = F.substring(found, 1, 2), F.substring(found, F.lit(5), F.length(found))
+    plain = lambda text: F.regexp_replace(text, "[^A-Z0-9]", "")
+    new = _once(_fill(rest, permute_digits(F.regexp_replace(rest, r"\D", ""), key)), lambda r: F.concat(
+        country, F.lpad((98 - _remainder(F.concat(country, F.lit("00"), plain(r)))).cast("string"), 2, "0"), r))
+    return F.when(_remainder(plain(found)) == 1, F.coalesce(new, found)).otherwise(found)
+
+
 def _date(found: Column, key: str) -> Column:
     parts = F.split(found, "[./-]")
     first, second, third = (F.element_at(parts, k).cast("int") for k in (1, 2, 3))
@@ -125,20 +159,23 @@ def _pseudonym(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
     hashed = F.sha2(F.concat(F.lit(key), F.lower(found)), 512)
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
-    country = F.length(F.regexp_replace(F.regexp_extract(found, r"^\+\d+(?=[ .(-])", 0), r"\D", ""))
-    phone = F.concat(F.substring(digits, F.lit(1), country),
-                     permute_digits(F.substring(digits, country + 1, F.length(digits)), key))
+    # A country code that stands apart and leading zeros stay.
+    kept = F.length(F.regexp_replace(F.regexp_extract(found, r"^(?:\+\d+(?=[^\d])|\(?00?)", 0), r"\D", ""))
+    phone = F.concat(F.substring(digits, F.lit(1), kept),
+                     permute_digits(F.substring(digits, kept + 1, F.length(digits)), key))
+    is_card = whole(CARD) & ((check_sum(digits) % 10 == 0) | ~whole(PHONE))
     return (F.when(found.contains("@"), F.concat(F.lit("u"), F.substring(hashed, 1, 12), F.lit("@mail.invalid")))
             .when(whole(DATE), _date(found, key))
             .when(whole(SOCIAL), _fill(found, permute_digits(digits, key)))
             .when(whole(ADDRESS), _address(found, key))
+            .when(whole(IBAN), _account(found, key))
+            .when(is_card, _card(found, digits, key))
             .when(whole(PHONE), _fill(found, phone))
-            .when(whole(CARD), _card(found, digits, key))
             .otherwise(F.substring(F.repeat(hashed, 2), F.lit(1), F.length(found))))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """Replace e-mail addresses, secrets, dates, social security, phone and card numbers and IP addresses.
+    """Replace e-mail addresses, secrets, dates, IP addresses, and social security, phone, card and account numbers.
 
     ``docs`` has a string column text; all other columns stay, and n_replaced is added: how
     many values the text had replaced. A null text stays null with 0; a text without personal

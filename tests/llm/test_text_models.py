@@ -128,3 +128,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "doe" not in got[4].text and "10.0.0.1" not in got[4].text and got[4].n_replaced == 2
     assert re.fullmatch('token = "[0-9a-f]{32}"', got[5].text) and got[5].text != texts[5]
     assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", got[6].text)
+
+
+def test_pseudonyms_of_international_numbers(spark):
+    # All numbers, accounts and secrets are made up or taken from public format examples.
+    phones = ["+49 30 12345678", "+33 1 23 45 67 89", "+34 912 345 678", "+44 20 7946 0958", "06 12 34 56 78", "(030) 1234567", "+33 1\u00a023\u00a045\u00a067\u00a089", "0049 30 1234567"]
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "ES91 2100 0418 4502 0005 1332"]
+    secrets = ["API_KEY=0123456789abcdef0123", "Password: 0123456789abcdef0123"]
+    stay = ["DE88 3704 0044 0532 0130 00", "0.123456789012", "07:30 to 08:45"]
+    values = phones + accounts + secrets + stay
+    docs = spark.createDataFrame([(i, f"see {v} AND more") for i, v in enumerate(values)], "doc_id long, text string")
+    got = [r.text[4:-9] for r in pseudonymise(docs, "k").orderBy("doc_id").collect()]
+    changed = len(values) - len(stay)
+    assert got[changed:] == stay and all(a != b for a, b in zip(got[:changed], values))
+    assert [re.sub(r"\d", "0", v) for v in got[:11]] == [re.sub(r"\d", "0", v) for v in values[:11]]
+    for account in got[8:11]:
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    both = spark.createDataFrame([("+49 30 12345678 1980-02-29",)], "text string")
+    assert pseudonymise(both, "k").first().n_replaced == 2
