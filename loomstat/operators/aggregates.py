@@ -56,16 +56,15 @@ def ties_for_max_per_group(df: DataFrame, group: Sequence[str], col: str) -> Dat
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that is largest by ``order``, then by the other columns.
 
-    Meant for keys that few rows share. Rows move to their key first, because a partial
-    step before the shuffle would sort everything and save almost nothing; after it, one
-    sort feeds ``max(struct(order..., rest...))``. Struct ordering puts null below any value
-    and NaN above any number, and the remaining columns break exact ties deterministically.
+    Every task reduces its rows to one per key before the shuffle, so a key that very many
+    rows share does not load one task. The row is ``max(struct(order..., rest...))``: struct
+    ordering puts null below any value and NaN above any number, and the remaining columns
+    break exact ties deterministically.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     return (
-        df.repartition(*keys)
-        .groupBy(*keys)
+        df.groupBy(*keys)
         .agg(F.max(packed).alias("__best"))
         .select(*keys, *[F.col(f"__best.{c}").alias(c) for c in list(order) + rest])
     )

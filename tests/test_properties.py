@@ -499,3 +499,10 @@ def test_mse_item_mean_matches_brute_force(spark, ratings):
     want = sum((r - mean[m]) ** 2 for _, m, r in ratings) / len(ratings)
     got = mse_item_mean(df).first()
     assert got.n == len(ratings) and abs(got.mse - want) <= 1e-12
+
+
+def test_latest_per_key_reduces_before_the_shuffle(spark):
+    from loomstat.operators.aggregates import latest_per_key
+    df = spark.range(100).selectExpr("id % 2 AS k", "id AS ts", "'x' AS tag")
+    plan = latest_per_key(df, ["k"], ["ts"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("partial_max")
