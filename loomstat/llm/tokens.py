@@ -24,14 +24,10 @@ def tokenizer_path(name: str) -> str:
 
 
 class Encoder:
-    """Ids of whole texts, equal to ``Tokenizer.encode(text, add_special_tokens=False)``.
-
-    Strings that look like special tokens are ordinary text.
-    """
+    """Ids of whole texts, equal to ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
 
     def vocabulary_size(self) -> int:

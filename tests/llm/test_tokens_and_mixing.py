@@ -17,7 +17,7 @@ from loomstat.llm.packing import best_fit, document_pieces, improve, pack
 from loomstat.llm.token_files import open_sequences, read_token_files, write_token_files
 from loomstat.llm.tokens import Encoder, tokenizer_path
 
-PARTS = ["a", "B", "é", " ", "  ", "\n", "\t", "'s", "!", "1", "\x85", "　", "\x1c", "日", "<|endoftext|>", "́", "İ", "word "]
+PARTS = ["a", "B", "é", " ", "  ", "\n", "\t", "'s", "!", "1", "\x85", "　", "\x1c", "日", "<|endoftext|>", "<s>", "<jupyter_text>", "́", "İ", "word "]
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
@@ -26,7 +26,6 @@ def test_encoder_equals_the_library(name):
     rng = random.Random(2)
     texts = ["", *("".join(rng.choices(PARTS, k=rng.randrange(15))) for _ in range(3000)), "y" * 5000]
     plain, own = Tokenizer.from_file(tokenizer_path(name)), Encoder(tokenizer_path(name))
-    plain.encode_special_tokens = True
     assert [own.encode(t).tolist() for t in texts] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
