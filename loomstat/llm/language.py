@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.llm.arrow_text import slices
+
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 # About this many labelled texts of each language are used for training.
@@ -131,16 +133,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text decides. A text that is null or has no letter is ``und`` with score 0.
     Rows keep their doc_id, also when it is null or repeated; other columns are ignored.
     """
+    return with_language(docs.select("doc_id", "text"), model, "lang_pred", "score", keep=["doc_id"])
+
+
+def with_language(docs: DataFrame, model: LanguageModel, language: str, score: str, keep: list[str] | None = None) -> DataFrame:
+    """As ``identify_languages``, with the columns ``keep`` (default: all); the two new names must not be taken."""
+    keep = keep or docs.columns
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
         for batch in batches:
-            langs, scores = shared.value.scores([t or "" for t in batch["text"].to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores)],
-                                             ["doc_id", "lang_pred", "score"])
+            for part in slices(batch):
+                langs, scores = shared.value.scores([t or "" for t in part["text"].to_pylist()])
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), pa.array(langs, pa.string()), pa.array(scores)],
+                                                 [*keep, language, score])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return docs.mapInArrow(predict, f"{kinds}`{language}` string, `{score}` double")
 
 
 def held_out(doc_id: Column, parts: int, part: int = 2) -> Column:

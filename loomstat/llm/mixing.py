@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomstat.llm.stored import stored
+from loomstat.llm.stored import fresh_name, stored
 from loomstat.operators.joins import checked_broadcast
 
 ABSENT = "\x00"  # stands for null in a path; sorts before every name
@@ -113,13 +113,14 @@ def mix(docs: DataFrame, levels: Sequence[Column], total: float | None = None, w
     by_draw = inside.groupBy(*names, "left", "draw").agg(F.sum("tokens").alias("own")).withColumn(
         "upto", F.sum("own").over(Window.partitionBy(*names).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)))
     ends = by_draw.where("upto >= left").groupBy(*names).agg(F.min("draw").alias("end"))
+    path, cut = fresh_name("mix_path", docs), fresh_name("mix_cut", docs)
     cuts = planned.join(ends, names, "left").select(
-        _path([F.col(n) for n in names]).alias("mix_leaf"), F.col("epochs").alias("mix_full"), F.col("end").alias("mix_end"))
+        _path([F.col(n) for n in names]).alias(path), F.struct(F.col("epochs").alias("full"), "end").alias(cut))
     cuts = checked_broadcast(stored(cuts, "mix-cuts"))
 
-    used = docs.withColumn("mix_path", _path(levels)).join(cuts, F.col("mix_path") == F.col("mix_leaf")).withColumn(
-        "mix_epoch", F.explode(F.sequence(F.lit(0), F.col("mix_full"))))
-    chosen = (F.col("mix_epoch") < F.col("mix_full")) | (draw(F.col("mix_full")) <= F.col("mix_end"))
+    used = docs.withColumn(path, _path(levels)).join(cuts, path).withColumn(
+        "mix_epoch", F.explode(F.sequence(F.lit(0), F.col(f"{cut}.full"))))
+    chosen = (F.col("mix_epoch") < F.col(f"{cut}.full")) | (draw(F.col(f"{cut}.full")) <= F.col(f"{cut}.end"))
     return used.where(chosen).select(*[F.col(f"`{c}`") for c in docs.columns if c != "mix_epoch"], "mix_epoch")
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.stored import stored
+from loomstat.llm.stored import fresh_name, stored
 from loomstat.llm.tokens import encoder, tokenizer_path
 
 GROUP_PIECES = 20_000
@@ -141,9 +141,11 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
     """Assign pieces (doc_id, piece, length, ...) to sequences of at most ``capacity`` tokens.
 
     Adds sequence_id (any number, unique to the sequence) and offset (place of the piece in
-    its sequence; a sequence has no gaps). No piece may be longer than ``capacity``. Other
-    columns stay. An empty table stays empty.
+    its sequence; a sequence has no gaps), replacing columns of these names. No piece may be
+    longer than ``capacity``. Other columns stay. An empty table stays empty.
     """
+    pieces = pieces.drop("sequence_id", "offset")
+    group = fresh_name("pack_group", pieces)
     groups = max(1, -(-pieces.count() // group_pieces))
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
@@ -159,12 +161,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
             at = np.array(items) + full
             sequence[at], offset[at] = k, np.cumsum(sizes) - sizes
         number = pa.array(sequence + (key[0].as_py() << 32))
-        return table.drop_columns(["pack_group"]).append_column("sequence_id", number).append_column(
+        return table.drop_columns([group]).append_column("sequence_id", number).append_column(
             "offset", pa.array(offset))
 
     names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("pack_group").applyInArrow(run, f"{names}, sequence_id long, offset long")
+    dealt = pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    return dealt.groupBy(group).applyInArrow(run, f"{names}, sequence_id long, offset long")
 
 
 def packed_documents_job(spark: SparkSession, data_dir: str, capacity: int = 2048) -> DataFrame:
