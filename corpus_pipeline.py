@@ -8,7 +8,6 @@ step, so a lost executor costs at most one step. All steps but the last return t
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,33 +27,34 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    shared = spark.sparkContext.broadcast(model)
+    language_found, score = fresh_name("found", docs), fresh_name("score", docs)
+    found = language.with_language(docs, model, language_found, score)
+    sure = (F.col(language_found) != language.UNKNOWN) & (F.col(score) >= LEAST_LANGUAGE_SCORE)
+    return found.where(sure).withColumn("lang", F.col(language_found)).select(*docs.columns)
 
-    @F.pandas_udf("lang string, score double")
-    def identify(text):
-        found, scores = shared.value.scores([t or "" for t in text])
-        return pd.DataFrame({"lang": found, "score": scores})
 
-    name = fresh_name("found", docs)
-    found = docs.withColumn(name, identify("text"))
-    sure = (F.col(f"{name}.lang") != language.UNKNOWN) & (F.col(f"{name}.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(sure).withColumn("lang", F.col(f"{name}.lang")).select(*docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, stored with a number for every row, and that column's name.
 
-
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents named by ``kept`` (doc_id), one row for each id; those without doc_id stay."""
-    named = docs.where("doc_id is not null").join(kept.where("kept").select("doc_id"), "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    Decisions are made per row: a doc_id may be missing or name several different texts.
+    """
+    row = fresh_name("row", docs)
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every distinct text."""
-    return _only(docs, exact_dedup.exact_duplicates(docs))
+    """Keep one document of every distinct text, the one with the largest doc_id."""
+    rows, row = _numbered(docs)
+    found = exact_dedup.exact_duplicates(rows.select(F.struct("doc_id", row).alias("doc_id"), "text"))
+    kept = found.where("kept").select(F.col(f"doc_id.{row}").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group that shares four fifths of its five-word shingles."""
-    return _only(docs, near_dedup.near_duplicates(docs))
+    rows, row = _numbered(docs)
+    found = near_dedup.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    return rows.join(found.where("kept").select(F.col("doc_id").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
