@@ -18,12 +18,12 @@ import argparse
 import ast
 import inspect
 
-from loomstat.plans import capitals, climate, ingest, places, quality, ratings, recommend, records, reports, text
+from loomstat.plans import capitals, climate, ingest, places, quality, ratings, recommend, records, reports, text, uploads
 from loomstat.session import build_session, scale_conf
 from loomstat.sources import tables
 from loomstat.streaming import jobs as stream_jobs
 
-MODULES = (climate, capitals, text, records, ingest, quality, places, ratings, recommend, reports)
+MODULES = (climate, capitals, text, records, ingest, quality, places, ratings, recommend, reports, uploads)
 
 
 def jobs() -> dict:

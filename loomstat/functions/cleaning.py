@@ -94,6 +94,27 @@ def fixed2(c: Column | str) -> Column:
     return F.call_function("format_number", col, F.lit("0.00"))
 
 
+def mean_parts(c: Column | str = "avg_temperature") -> list[Column]:
+    """Aggregates s, c and top (exact sum of finite values, count, maximum), from which ``mean_of_parts`` makes a mean.
+
+    For means of groups that are first reduced to smaller ones. Values are valid readings,
+    so the only infinite one is positive.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    finite = F.when(col < float("inf"), col).cast("decimal(28,10)")
+    return [F.coalesce(F.sum(finite), F.lit(0)).cast("decimal(38,10)").alias("s"), F.count(col).alias("c"), F.max(col).alias("top")]
+
+
+def merged_parts() -> list[Column]:
+    """Aggregates that add up the parts of several groups."""
+    return [F.sum("s").cast("decimal(38,10)").alias("s"), F.sum("c").alias("c"), F.max("top").alias("top")]
+
+
+def mean_of_parts() -> Column:
+    """The mean of a row's parts: the same double however the readings were grouped; infinite with an infinite reading."""
+    return F.when(F.col("top") == float("inf"), F.col("top")).otherwise(F.col("s").cast("double") / F.col("c"))
+
+
 def exact_mean(c: Column | str, scale: int = 10) -> Column:
     """Mean whose value does not depend on the order rows are summed in.
 

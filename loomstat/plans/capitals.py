@@ -26,7 +26,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.functions.cleaning import clean_name, fixed2, is_valid_reading, trim_white_space
+from loomstat.functions.cleaning import (
+    clean_name, fixed2, is_valid_reading, mean_of_parts, mean_parts, merged_parts, trim_white_space,
+)
 from loomstat.operators.joins import checked_broadcast, join_lookup
 from loomstat.plans import sql_text as S
 from loomstat.plans.climate import valid_readings
@@ -90,13 +92,12 @@ def _city_max(readings: DataFrame) -> DataFrame:
 
 
 def _city_sums(readings: DataFrame) -> DataFrame:
-    """Exact (decimal) sum and count of valid readings per raw (country, city).
+    """Parts of the mean of valid readings per raw (country, city).
 
     Means derived from these are order-independent: the same double whatever the
     partitioning, and equal to a mean taken over the raw readings directly.
     """
-    return valid_readings(readings).groupBy("country", "city").agg(
-        F.sum(F.col("avg_temperature").cast("decimal(28,10)")).alias("s"), F.count(F.lit(1)).alias("c"))
+    return valid_readings(readings).groupBy("country", "city").agg(*mean_parts())
 
 
 # ---------------------------------------------------------------- capital_max_broadcast
@@ -234,18 +235,18 @@ def capital_yearly_avg(readings: DataFrame, capitals: DataFrame, match_country:
     keys = ["city", "cap_country"] if match_country else ["city"]
     r = readings.where(is_valid_reading("avg_temperature") & F.col("year").isNotNull()).select(
         trim_white_space("city").alias("city"), trim_white_space("country").alias("cap_country"),
-        "year", F.col("avg_temperature").cast("decimal(28,10)").alias("t"))
+        "year", "avg_temperature")
     names = checked_broadcast(caps.select(*keys).distinct())
     sums = (
         r.join(names, keys, "left_semi")
-        .groupBy(*keys, "year").agg(F.sum("t").alias("s"), F.count(F.lit(1)).alias("c"))
+        .groupBy(*keys, "year").agg(*mean_parts())
     )
     pairs = join_lookup(sums, caps, keys, "inner", strategy="broadcast")
     return (
         pairs.groupBy(F.col("cap_country").alias("country"), "year")
-        .agg((F.sum("s").cast("double") / F.sum("c")).alias("mean"))
+        .agg(*merged_parts())
         .orderBy("country", "year")
-        .select("country", "year", fixed2("mean").alias("avg_temp"))
+        .select("country", "year", fixed2(mean_of_parts()).alias("avg_temp"))
     )
 
 
@@ -296,7 +297,7 @@ def capital_avg(readings: DataFrame, capitals: DataFrame, strategy: str = "merge
     sums = _city_sums(r)
     caps = capitals.select(F.col("capital").alias("city"), "country").distinct()
     joined = join_lookup(sums, caps, ["city", "country"], "inner", strategy=strategy)
-    return joined.select(F.col("city").alias("capital"), "country", (F.col("s").cast("double") / F.col("c")).alias("avg_temp"))
+    return joined.select(F.col("city").alias("capital"), "country", mean_of_parts().alias("avg_temp"))
 
 
 def _capital_avg_sql(since: str = "") -> str:
@@ -388,10 +389,10 @@ def capital_readings_job(spark: SparkSession, data_dir: str, out: str | None = N
 def capital_vs_country_avg(readings: DataFrame, capitals: DataFrame) -> DataFrame:
     """Each capital's mean next to its whole country's mean, from one pre-aggregation."""
     sums = _city_sums(readings)
-    country = sums.groupBy("country").agg((F.sum("s").cast("double") / F.sum("c")).alias("country_avg"))
+    country = sums.groupBy("country").agg(*merged_parts()).select("country", mean_of_parts().alias("country_avg"))
     caps = checked_broadcast(capitals.select(F.col("capital").alias("city"), "country").distinct())
     cap = sums.join(caps, ["city", "country"], "inner") \
-        .select(F.col("city").alias("capital"), "country", (F.col("s").cast("double") / F.col("c")).alias("capital_avg"))
+        .select(F.col("city").alias("capital"), "country", mean_of_parts().alias("capital_avg"))
     return cap.join(country, "country").select(
         "capital", "country", "capital_avg", "country_avg",
         (F.col("capital_avg") - F.col("country_avg")).alias("diff"))
@@ -421,12 +422,12 @@ def capital_month_climatology(readings: DataFrame, capitals: DataFrame) -> DataF
     (country, city, month) before the size-checked broadcast join to the capital list.
     """
     per_month = valid_readings(readings).groupBy("country", "city", "month").agg(
-        F.sum(F.col("avg_temperature").cast("decimal(28,10)")).alias("s"), F.count(F.lit(1)).alias("n"),
+        *mean_parts(),
         F.min("avg_temperature").alias("min_temp"), F.max("avg_temperature").alias("max_temp"))
     caps = capitals.select(F.col("capital").alias("city"), "country").distinct()
     joined = join_lookup(per_month, caps, ["city", "country"], "inner", strategy="broadcast")
     return joined.select(F.col("city").alias("capital"), "country", "month",
-                         (F.col("s").cast("double") / F.col("n")).alias("avg_temp"), "min_temp", "max_temp", "n")
+                         mean_of_parts().alias("avg_temp"), "min_temp", "max_temp", F.col("c").alias("n"))
 
 
 CAPITAL_MONTH_CLIMATOLOGY_SQL = f"""

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.cleaning import (
-    exact_mean, fixed2, is_missing_reading, is_valid_reading, pad_month, trim_control,
-    trim_white_space,
+    exact_mean, fixed2, is_missing_reading, is_valid_reading, mean_of_parts, mean_parts, pad_month,
+    trim_control, trim_white_space,
 )
 from loomstat.operators.aggregates import ties_for_max_per_group, top_k
 from loomstat.plans import sql_text as S
@@ -402,14 +402,13 @@ def year_anomaly(readings: DataFrame) -> DataFrame:
     yearly = (
         valid_readings(readings).where(F.col("year").isNotNull())
         .groupBy("country", "year")
-        .agg(F.sum(F.col("avg_temperature").cast("decimal(28,10)")).alias("s"), F.count(F.lit(1)).alias("c"))
+        .agg(*mean_parts())
     )
     w = Window.partitionBy("country")
-    mean = F.col("s").cast("double") / F.col("c")
-    return yearly.select(
-        "country", "year", mean.alias("avg_temp"),
-        (mean - F.sum("s").over(w).cast("double") / F.sum("c").over(w)).alias("anomaly"),
-    )
+    # The country's parts replace the year's, so that one rule makes both means.
+    both = yearly.select("country", "year", mean_of_parts().alias("avg_temp"), F.sum("s").over(w).alias("s"),
+                         F.sum("c").over(w).alias("c"), F.max("top").over(w).alias("top"))
+    return both.select("country", "year", "avg_temp", (F.col("avg_temp") - mean_of_parts()).alias("anomaly"))
 
 
 YEAR_ANOMALY_SQL = f"""

@@ -1,8 +1,5 @@
 """A keyed result table kept as numbered Parquet folders, for merges without a table format.
 
-Two layouts share the numbering: whole-state versions (small tables such as per-country
-yearly sums, rewritten per merge) and merge-on-read deltas for large tables (see below).
-
 Each merge writes the complete new state under ``<path>/version=<n>-<attempt>`` and a
 completion marker; readers take the highest completed version. A folder is written once
 and never changed or removed, so:
@@ -32,29 +29,19 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _folders(spark: SparkSession, path: str, prefix: str) -> dict[int, list[str]]:
-    """The committed folders of every number, oldest attempt first."""
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of every committed version, of several attempts the newest."""
     fs, root, jvm = _fs(spark, path)
     if not fs.exists(root):
         return {}
-    found: dict[int, list[str]] = {}
+    found: dict[int, str] = {}
     for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
         name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-            found.setdefault(int(name[len(prefix) + 1:].split("-", 1)[0]), []).append(status.getPath().toString())
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
+            found[int(name[len("version="):].split("-", 1)[0])] = status.getPath().toString()
     return found
 
 
-def _new_folder(path: str, prefix: str, number: int) -> str:
-    """A folder name of its own for this attempt; later attempts sort after earlier ones."""
-    return f"{path.rstrip('/')}/{prefix}={number:010d}-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-
-
-def _committed(spark: SparkSession, path: str) -> dict[int, str]:
-    """The newest attempt of every committed version: it holds the whole state."""
-    return {n: folders[-1] for n, folders in _folders(spark, path, "version").items()}
-
-
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers under ``path`` that carry a completion marker, ascending."""
     return sorted(_committed(spark, path))
@@ -69,38 +56,18 @@ def read_current(spark: SparkSession, path: str, schema=None, version: int | Non
     return reader.parquet(found[max(found) if version is None else version])
 
 
-def write_version(spark: SparkSession, path: str, version: int, df: DataFrame) -> None:
-    """Write ``df`` as version ``version`` in a fresh attempt folder and mark it committed."""
-    target = _new_folder(path, "version", version)
-    df.write.mode("errorifexists").parquet(target)
-    fs, _, jvm = _fs(spark, target)
-    fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), True).close()
+def read_all(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all committed versions together, for tables whose versions each hold their own rows."""
+    found = _committed(spark, path)
+    return spark.read.parquet(*found.values()) if found else None
 
 
-# ---------------------------------------------------------------- merge-on-read deltas
-#
-# A large keyed table is not rewritten per merge. Each merge appends the batch's rows as
-# ``<path>/delta=<n>-<attempt>``; the table's state is a reduction (for example "latest row
-# per key") over the newest ``version`` snapshot and the deltas numbered after it. A
-# compaction writes that state as a new snapshot, so reads stay bounded while merges cost
-# only the size of their batch.
+def write_version(spark: SparkSession, path: str, version: int, df: DataFrame) -> None:
+    """Write ``df`` as version ``version`` in a fresh attempt folder and mark it committed.
 
-def append_delta(spark: SparkSession, path: str, df: DataFrame) -> int:
-    """Write ``df`` as the next delta and mark it committed; returns its number."""
-    numbers = list(_folders(spark, path, "delta")) + list(_committed(spark, path))
-    n = max(numbers, default=0) + 1
-    target = _new_folder(path, "delta", n)
+    Folder names of later attempts sort after those of earlier ones.
+    """
+    target = f"{path.rstrip('/')}/version={version:010d}-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(target)
     fs, _, jvm = _fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(target, MARKER), True).close()
-    return n
-
-
-def state_parts(spark: SparkSession, path: str) -> tuple[str | None, list[str], int]:
-    """(newest snapshot path or None, delta paths after it, highest number seen)."""
-    snapshots = _committed(spark, path)
-    deltas = _folders(spark, path, "delta")  # merges that ran at once may share a number; all count
-    base = max(snapshots, default=None)
-    newer = sorted(n for n in deltas if base is None or n > base)
-    top = max(list(snapshots) + list(deltas), default=0)
-    return (snapshots[base] if base is not None else None), [folder for n in newer for folder in deltas[n]], top

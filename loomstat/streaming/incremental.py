@@ -17,7 +17,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.functions.cleaning import is_valid_reading
+from loomstat.functions.cleaning import is_valid_reading, mean_of_parts, mean_parts, merged_parts
 from loomstat.sources import keyed_table
 
 KEYS = ["country", "year"]
@@ -48,17 +48,16 @@ def _write_meta(spark: SparkSession, path: str, meta: dict) -> None:
 
 
 def batch_partials(readings: DataFrame) -> DataFrame:
-    """(sum, count) of valid readings per (country, year) in one batch of rows."""
+    """Parts of the mean of valid readings per (country, year) in one batch of rows."""
     return readings.where(is_valid_reading("avg_temperature")).groupBy(*KEYS).agg(
-        F.sum(F.col("avg_temperature").cast("decimal(28,10)")).alias("s"), F.count(F.lit(1)).alias("n"))
+        *mean_parts())
 
 
 def merge_partials(current: DataFrame | None, partials: DataFrame) -> DataFrame:
     """Add a batch's partial sums and counts into the stored ones (null year is a key)."""
     if current is None:
         return partials
-    both = current.select(*KEYS, "s", "n").unionByName(partials)
-    return both.groupBy(*KEYS).agg(F.sum("s").cast("decimal(38,10)").alias("s"), F.sum("n").alias("n"))
+    return current.select(*KEYS, "s", "c", "top").unionByName(partials).groupBy(*KEYS).agg(*merged_parts())
 
 
 def incremental_country_year_avg(spark: SparkSession, readings: DataFrame, table: str,
@@ -99,4 +98,4 @@ def incremental_country_year_avg(spark: SparkSession, readings: DataFrame, table
 def read_means(spark: SparkSession, table: str) -> DataFrame:
     """The stored per-(country, year) means and counts."""
     current = keyed_table.read_current(spark, table)
-    return current.select(*KEYS, (F.col("s").cast("double") / F.col("n")).alias("avg_temp"), "n")
+    return current.select(*KEYS, mean_of_parts().alias("avg_temp"), F.col("c").alias("n"))

@@ -12,7 +12,7 @@ import pytest
 
 from loomstat.session import build_session, ensure_checkpoint_dir
 
-TABLES = ["readings", "reading_lines", "capitals", "corpus_lines", "record_lines", "ratings", "movies"]
+TABLES = ["readings", "reading_lines", "capitals", "corpus_lines", "record_lines", "ratings", "movies", "documents"]
 
 
 def data_root() -> str:

@@ -10,7 +10,7 @@ import pytest
 
 from loomstat import cli
 from loomstat.session import scale_conf
-from loomstat.sources import tables
+from loomstat.sources import keyed_table, tables
 from tests.conftest import sf_dir
 
 
@@ -52,3 +52,19 @@ def test_stream_runs_once_over_landed_files(spark, scratch):
     cli.main(["stream", "field_value_count", "--landing", landing, "--checkpoint", os.path.join(scratch, "ck"),
               "--out", out])
     assert glob.glob(os.path.join(out, "batch_id=*"))
+
+
+def test_upload_files_are_merged(spark, scratch, capsys):
+    """Made-up uploads: the file written later corrects the earlier one."""
+    path, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(path)
+    header = "Region,Country,State,City,Month,Day,Year,AvgTemperature\n"
+    for k, rows in enumerate(["Asia,Xland,,Port,1,2,2031,50\nAsia,Xland,,Port,1,3,2031,n/a\n", " Asia,XLAND ,,port,1,2,2031,51.5\n"]):
+        with open(os.path.join(path, f"{k}.csv"), "w") as f:
+            f.write(header + rows)
+        os.utime(os.path.join(path, f"{k}.csv"), (1e9 + k, 1e9 + k))
+    cli.main(["run", "merge_uploads", "--data", sf_dir("sf0.001"), "--out", out, "--param", f"uploads={path}", "--show", "5"])
+    assert "added" in capsys.readouterr().out
+    row = keyed_table.read_current(spark, out).where("country_key = 'xland'").collect()
+    assert [(r.city_key, r.avg_temperature, r.country, r.stored_temperature) for r in row] == [("port", 51.5, "XLAND", None)]
+    assert [(r.line_no, r.reason) for r in keyed_table.read_all(spark, f"{out}/quarantine").collect()] == [(3, "bad_number")]

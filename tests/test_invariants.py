@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from loomstat.functions import clean_name, letters_only
 from loomstat.plans import capitals as cap
+from loomstat.plans import climate as cl
 from loomstat.plans import ingest as ing
 from loomstat.plans import records as rec
 from loomstat.plans import text as tx
 from loomstat.sources import tables
+from loomstat.streaming import incremental
 from tests.conftest import assert_same_rows, sf_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -100,3 +105,21 @@ def test_posting_runs_are_bounded_and_rebuild_the_index(spark):
     rebuilt = runs.groupBy("word").agg(F.sum("n").alias("n"), F.sum(F.size("line_ids")).alias("n_lines"))
     want = tx.inverted_index(lines).select("word", "n", "n_lines")
     assert_same_rows(rebuilt.collect(), want.collect())
+
+
+def test_an_infinite_reading_makes_every_mean_of_its_group_infinite(spark, scratch):
+    """Made-up readings of one capital: 10 and infinity in 2001, 20 in 2002."""
+    at = dt.datetime(2003, 1, 1)
+    rows = [("R", "C", None, "P", 1, d, y, t, at) for d, y, t in [(1, 2001, 10.0), (2, 2001, float("inf")), (1, 2002, 20.0)]]
+    readings = spark.createDataFrame(rows, tables.READINGS_SCHEMA)
+    capitals = spark.createDataFrame([(2, "C", "P", None)], tables.CAPITALS_SCHEMA)
+    endless = float("inf")
+    assert cap.capital_avg(readings, capitals).first().avg_temp == endless
+    assert cap.capital_avg(readings, capitals, "broadcast", since_year=2002).first().avg_temp == 20
+    assert cap.capital_month_climatology(readings, capitals).first().avg_temp == endless
+    both = cap.capital_vs_country_avg(readings, capitals).first()
+    assert both.capital_avg == both.country_avg == endless
+    assert [r.avg_temp for r in cap.capital_yearly_avg(readings, capitals).collect()][1] == "20.00"
+    assert {r.year: r.avg_temp for r in cl.year_anomaly(readings).collect()} == {2001: endless, 2002: 20}
+    merged = incremental.incremental_country_year_avg(spark, readings, os.path.join(scratch, "means"))
+    assert {r.year: r.avg_temp for r in merged.collect()} == {2001: endless, 2002: 20}

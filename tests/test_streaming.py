@@ -215,14 +215,14 @@ def test_lateness_depends_on_the_row_alone(spark, scratch):
     assert got == [(1, 10.0, 1), (2, 20.0, 1), (3, 30.0, 1), (10, 40.0, 1), (11, 45.0, 1)]
 
 
-def test_latest_table_compacts_and_keeps_its_state(spark, scratch):
+def test_latest_table_keeps_its_state_over_many_merges(spark, scratch):
     readings = tables.readings(spark, sf_dir("sf0.001"))
     target = os.path.join(scratch, "latest")
     years = [r[0] for r in readings.select("year").distinct().where("year is not null").orderBy("year").collect()]
     for y in years[:5]:
-        qa.merge_latest(spark, target, readings.where(F.col("year") <= y), compact_every=2)
-    state = qa.merge_latest(spark, target, readings, compact_every=2)
-    assert glob.glob(os.path.join(target, "version=*"))
+        qa.merge_latest(spark, target, readings.where(F.col("year") <= y))
+    state = qa.merge_latest(spark, target, readings)
+    assert len(glob.glob(os.path.join(target, "version=*"))) == len(years[:5]) + 1
     assert_same_rows(state.collect(), qa.readings_latest(readings).collect())
 
 
@@ -234,13 +234,3 @@ def test_incremental_merge_counts_rows_that_arrive_in_the_open_window(spark, scr
     assert_same_rows(first.collect(), cl.country_year_avg(early).collect())
     grown = incremental.incremental_country_year_avg(spark, readings, table, interval_days=1826)
     assert_same_rows(grown.collect(), cl.country_year_avg(readings).collect())
-
-
-def test_deltas_of_merges_that_ran_at_once_all_count(spark, scratch):
-    from loomstat.sources import keyed_table
-
-    target = os.path.join(scratch, "table")
-    keyed_table.append_delta(spark, target, spark.range(3))
-    other = glob.glob(os.path.join(target, "delta=*"))[0]
-    shutil.copytree(other, other + "-twin")  # as a merge that read the same listing would leave it
-    assert len(keyed_table.state_parts(spark, target)[1]) == 2
