@@ -32,7 +32,9 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^>"'])*+|[^>]*)>""", re.S | re.I)
+    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^<>"'])*+|[^>]*)>""", re.S | re.I)
+DEEPEST = 64  # open elements; those further down count as neighbours, as in browsers
+_UNCLOSED = re.compile(r"<!--(?!.*-->\Z).*|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b(?!.*</\1\s*>\Z).*", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
@@ -47,6 +49,8 @@ ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising alert
     comments consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice pager pagination
     popup promo related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split())
+# Names that never hold an article, however much of a short page is under them.
+FIRM_NAMES = frozenset(f"<{tag}>" for tag in ("button", "dialog", "footer", "menu", "nav"))
 COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # One block of an article, however long, and not the article.
@@ -61,6 +65,7 @@ class _Element:
     tag: str
     number: int  # from the top of the page
     names: frozenset[str]  # of this element, that by convention hold no article text
+    in_article: bool
 
 
 @dataclass
@@ -81,14 +86,15 @@ def _aside_names(tag: str, attributes: str, inside_article: bool) -> frozenset[s
         return frozenset([f"<{tag}>"])
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return frozenset()
-    return ASIDE_WORDS.intersection(w for m in _NAMES.finditer(attributes)
-                                    for w in _WORDS.findall((m[1] or m[2] or m[3] or "").lower()))
+    # A block of text is named by whole words only: a paragraph may well be about market-share.
+    words = str.split if tag in BLOCKS else _WORDS.findall
+    return ASIDE_WORDS.intersection(w for m in _NAMES.finditer(attributes) for w in words((m[1] or m[2] or m[3] or "").lower()))
 
 
 def _nodes(page: str) -> list[_Node]:
     """Every text node of the page."""
     found, parts = [], []
-    stack = [_Element("", 0, frozenset())]
+    stack = [_Element("", 0, frozenset(), False)]
     linked = links = number = at = 0
 
     def end_node() -> None:
@@ -108,9 +114,12 @@ def _nodes(page: str) -> list[_Node]:
             if links:
                 linked += len(text)
 
-    for token in _TOKEN.finditer(page):
+    last = page.rfind(">") + 1  # no tag ends after it, so none is looked for
+    for token in _TOKEN.finditer(page, 0, last):
         add(page[at : token.start()])
         at = token.end()
+        if at == last and _UNCLOSED.fullmatch(token[0]):
+            at = len(page)
         tag = (token[3] or "").lower()
         if not tag:
             continue
@@ -132,8 +141,10 @@ def _nodes(page: str) -> list[_Node]:
             while stack[-1].tag in closes:
                 stack.pop()
             number += 1
-            inside = any(e.tag in ("article", "main") for e in stack)
-            stack.append(_Element(tag, number, _aside_names(tag, token[4], inside)))
+            if len(stack) > DEEPEST:
+                stack.pop()
+            inside = stack[-1].in_article
+            stack.append(_Element(tag, number, _aside_names(tag, token[4], inside), inside or tag in ("article", "main")))
     add(page[at:])
     end_node()
     return found
@@ -155,7 +166,7 @@ def _without_asides(nodes: list[_Node]) -> list[_Node]:
         under.update(dict.fromkeys(named, n.plain))
         if article in n.within:
             inner.update(dict.fromkeys(frozenset().union(*(e.names for e in n.elements if e.number >= article)), n.plain))
-    empty = {name for name in under if under[name] > MOST_NAMED * whole or 2 * inner[name] > held}
+    empty = {name for name in under if under[name] > MOST_NAMED * whole or 2 * inner[name] > held} - FIRM_NAMES
     kept = [n for n, named in own if named <= empty or (
         article and article in n.within and all(e.names <= empty for e in n.elements if e.number >= article))]
     return kept or [n for n, _ in own] or nodes
@@ -208,8 +219,8 @@ def main_text(page: str | None) -> str:
     kept, begun = [], False
     for n in nodes:
         inside = container in n.within
-        # Links before any other text of the container are a menu.
-        begun = begun or (inside and n.linked <= MOST_LINKED * len(n.text))
+        # Links before any heading or other text of the container are a menu.
+        begun = begun or (inside and (n.elements[-1].tag in HEADINGS or n.linked <= MOST_LINKED * len(n.text)))
         if id(n) in chosen or (inside and begun):
             kept.append(n.text)
     return "\n".join(kept)

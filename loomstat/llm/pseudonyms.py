@@ -19,9 +19,11 @@ from loomstat.llm.stored import fresh_name
 ROUNDS = 10
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]{0,62}\.){1,8}[A-Za-z]{2,24}"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9][A-Za-z0-9.-]*\.[A-Za-z]{2,24}(?![A-Za-z])"
 # The look behind is costly, so it comes after the cheap tests.
-SECRET = r"(?<![A-Za-z0-9_/+.-])(?=[A-Za-z0-9_/+.-]{16})(?<=(?i:key|token|secret|password|passwd)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_/+.-]{16,200}"
+SECRET = r"(?<![A-Za-z0-9_/+.-])(?=[A-Za-z0-9_/+.-]{16})(?<=(?i:key|token|secret|password|passwd)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_/+.-]{16,}+"
+# Passwords may be short: anything but a plain word after their name.
+PASSWORD = r"(?<=(?i:password|passwd|pwd)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)(?=[^\s\"',;]*[^\s\"',;.A-Za-z])[^\s\"',;]{4,}+"
 ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
 # Between two digits of a phone number.
 _GAP = r"(?: / |[ \u00A0\u202F./-]?\(|\)[ \u00A0\u202F./-]?|[ \u00A0\u202F./-])?"
@@ -40,10 +42,12 @@ _IBAN_LENGTHS = {
     30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
 IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}\d\d)(?:" + "|".join(
     rf"(?:{'|'.join(names.split())})\d\d(?:[ \u00A0\u202F]?[A-Z0-9]){{{length - 4}}}" for length, names in _IBAN_LENGTHS.items()) + r")(?![A-Za-z0-9])"
+# Country codes of one and two digits; all others have three.
+COUNTRY_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"(?<![\d.-])(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
 DATE = r"(?<![\d./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d{1,2}(?<mark>[./])\d{1,2}\k<mark>(?:19|20)\d\d)(?![\d-])"
-ANY = "|".join((SECRET, EMAIL, DATE, SOCIAL, ADDRESS, IBAN, CARD, PHONE))
+ANY = "|".join((SECRET, PASSWORD, EMAIL, DATE, SOCIAL, ADDRESS, IBAN, CARD, PHONE))
 
 # 73,049 days from 1900 to 2099 are 17 * 4,297.
 _FIRST_DAY, _DAY_HIGH, _DAY_LOW = "1900-01-01", 17, 4297
@@ -146,6 +150,15 @@ def _date(found: Column, key: str) -> Column:
     return F.coalesce(F.when(iso, text).otherwise(F.replace(text, F.lit("-"), mark)), found)
 
 
+def _social(found: Column, key: str) -> Column:
+    """Another possible social security number: area 001 to 899 but not 666, group from 01, serial from 0001."""
+    area, group, serial = (F.element_at(F.split(found, "-"), k).cast("long") for k in (1, 2, 3))
+    groups = F.lit(99 * 9999).cast("long")
+    pair = _permute(area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, F.lit(898).cast("long"), groups, key)
+    return _once(pair, lambda p: F.format_string(
+        "%03d-%02d-%04d", p["a"] + F.when(p["a"] >= 665, 2).otherwise(1), F.floor(p["b"] / 9999) + 1, p["b"] % 9999 + 1))
+
+
 def _address(found: Column, key: str) -> Column:
     a, b, c, d = (F.element_at(F.split(found, r"\."), k).cast("long") for k in (1, 2, 3, 4))
     size = F.lit(65536).cast("long")
@@ -159,19 +172,20 @@ def _pseudonym(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
     hashed = F.sha2(F.concat(F.lit(key), F.lower(found)), 512)
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
-    # A country code that stands apart and leading zeros stay.
-    kept = F.length(F.regexp_replace(F.regexp_extract(found, r"^(?:\+\d+(?=[^\d])|\(?00?)", 0), r"\D", ""))
+    # The country code or the leading zero stays, and the rest has one pseudonym in every spelling.
+    dialled = F.when(found.startswith("+"), F.concat(F.lit("00"), digits)).otherwise(digits)
+    kept = F.length(digits) - F.length(F.regexp_replace(dialled, f"^(?:00{COUNTRY_CODE}|0)", ""))
     phone = F.concat(F.substring(digits, F.lit(1), kept),
                      permute_digits(F.substring(digits, kept + 1, F.length(digits)), key))
     is_card = whole(CARD) & ((check_sum(digits) % 10 == 0) | ~whole(PHONE))
     return (F.when(found.contains("@"), F.concat(F.lit("u"), F.substring(hashed, 1, 12), F.lit("@mail.invalid")))
             .when(whole(DATE), _date(found, key))
-            .when(whole(SOCIAL), _fill(found, permute_digits(digits, key)))
+            .when(whole(SOCIAL), _social(found, key))
             .when(whole(ADDRESS), _address(found, key))
             .when(whole(IBAN), _account(found, key))
             .when(is_card, _card(found, digits, key))
             .when(whole(PHONE), _fill(found, phone))
-            .otherwise(F.substring(F.repeat(hashed, 2), F.lit(1), F.length(found))))
+            .otherwise(F.substring(F.repeat(hashed, F.ceil(F.length(found) / 128).cast("int")), F.lit(1), F.length(found))))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -103,6 +104,23 @@ def test_page_text_under_misleading_names():
     assert main_text(rest.format(f"<div>{widgets}</div>")).split("\n") == texts
 
 
+def test_page_text_keeps_linked_headlines_and_drops_footers():
+    texts = _paragraphs(0, 3)
+    menu = "<ul><li><a href=1>Home</a></li><li><a href=2>News</a></li></ul>"
+    page = f"<body>{menu}<div><h1><a href=3>Ships</a></h1><p>{texts[0]}</p><p class='market-share'>{texts[1]}</p><p>{texts[2]}</p></div>"
+    assert main_text(page).split("\n") == ["Ships", *texts]
+    short = "<body><div><p>Only one line.</p></div><footer><p>All rights reserved, the owners of this site, since 1999.</p></footer>"
+    assert main_text(short) == "Only one line."
+
+
+def test_broken_pages_take_linear_time():
+    start = time.process_time()
+    for broken in ("<a ", "<! ", "<a \">\" ", "<div>", "</p>", "<!--", "<script>", "<p class='"):
+        main_text(broken * (300_000 // len(broken)))
+    assert main_text("<p>Text.</p><!-- never closed <b> more") == main_text("<p>Text.</p><script>x > y") == "Text."
+    assert time.process_time() - start < 20
+
+
 def test_page_table(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (None, "u", "<article><p>é</p></article>", 2)],
                                   "page_id long, url string, html string, text int")
@@ -130,6 +148,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", got[6].text)
 
 
+def test_pseudonyms_cover_whole_values_in_every_spelling(spark):
+    # All values are made up for the test.
+    token, host = "aB3" * 3334, ".".join(["sub"] * 12)
+    texts = [f"api_key={token}", f"write to jo@{host}.example.com.", "Password: hunter2!", "the password: never share it",
+             "+1 830 555 5433", "+18305555433", "(830) 555-5433", "+49 30 12345678", "004930 12345678", "030 12345678"]
+    got = [r.text for r in pseudonymise(spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, i int"), "k").orderBy("i").collect()]
+    assert re.fullmatch(r"api_key=[0-9a-f]{10002}", got[0])
+    assert re.fullmatch(r"write to u[0-9a-f]{12}@mail\.invalid\.", got[1])
+    assert re.fullmatch(r"Password: [0-9a-f]{8}", got[2]) and got[3] == texts[3]
+    american, german = ({re.sub(r"\D", "", t)[-n:] for t in some} for some, n in ((got[4:7], 10), (got[7:], 10)))
+    assert len(american) == len(german) == 1 and not american & {"8305555433"} and got[4].startswith("+1 ") and got[8].startswith("0049")
+    numbers = spark.range(3000).select(F.format_string("%03d-%02d-%04d", F.col("id") % 665 + 1, F.col("id") % 99 + 1, F.col("id") + 1).alias("text"))
+    new = [r.text for r in pseudonymise(numbers, "k").collect()]
+    assert len(set(new)) == 3000 and all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", n) for n in new)
+
+
 def test_pseudonyms_of_international_numbers(spark):
     # All numbers, accounts and secrets are made up or taken from public format examples.
     phones = ["+49 30 12345678", "+33 1 23 45 67 89", "+34 912 345 678", "+44 20 7946 0958", "06 12 34 56 78", "(030) 1234567", "+33 1\u00a023\u00a045\u00a067\u00a089", "0049 30 1234567"]
