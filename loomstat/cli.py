@@ -19,15 +19,15 @@ import ast
 import inspect
 
 from loomstat.plans import (
-    capitals, climate, habits, ingest, places, quality, ratings, recommend, recommender_report, records, reports, text,
-    uploads, zones,
+    breaks, bulletins, capitals, climate, habits, ingest, places, quality, ratings, recommend, recommender_report, records,
+    reports, search, text, uploads, zones,
 )
 from loomstat.session import build_session, scale_conf
 from loomstat.sources import tables
 from loomstat.streaming import jobs as stream_jobs
 
 MODULES = (climate, capitals, text, records, ingest, quality, places, ratings, recommend, reports, uploads,
-           zones, recommender_report, habits)
+           zones, recommender_report, habits, bulletins, breaks, search)
 
 
 def jobs() -> dict:

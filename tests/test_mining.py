@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loomstat.plans import habits, recommender_report as report, zones
+from loomstat.plans import habits, recommender_report as report, search, zones
 from loomstat.sources import tables
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 
@@ -129,3 +129,12 @@ def test_movies_liked_together_match_all_subsets(spark):
     got = habits.movies_liked_together(spark.createDataFrame(rows, tables.RATINGS_SCHEMA), min_support=1 / 3).collect()
     assert {(tuple(r.antecedent), r.consequent, r.n_users, round(r.lift, 9)) for r in got} == want and len(got) == len(want) > 30
     assert all(r.support == r.n_users / len(users) for r in got)
+
+
+# ---------------------------------------------------------------- search_documents
+
+def test_equal_scores_go_by_document_and_case_does_not_matter(spark):
+    texts = ["Whale song", "whale SONG", "a whale", None, "whale song", "nothing here at all"]
+    lines = spark.createDataFrame([(i, 10 - i, 1, t) for i, t in enumerate(texts)], tables.CORPUS_LINES_SCHEMA)
+    got = search.search_documents(lines, ["WHALE song whale", "absent", ""], k=2).collect()
+    assert [(r.query, r.rank, r.doc_id) for r in got] == [("WHALE song whale", 1, 6), ("WHALE song whale", 2, 9)]
