@@ -25,6 +25,7 @@ from loomstat.plans import (
 from loomstat.session import build_session, scale_conf
 from loomstat.sources import tables
 from loomstat.streaming import jobs as stream_jobs
+from loomstat.streaming import silence
 
 MODULES = (climate, capitals, text, records, ingest, quality, places, ratings, recommend, reports, uploads,
            zones, recommender_report, habits, bulletins, breaks, search)
@@ -41,7 +42,7 @@ def jobs() -> dict:
 
 
 STREAMS = ("word_count", "field_value_count", "region_min_max", "capital_avg", "movie_rating_stats",
-           "observation_ingest", "daily_region_avg_late")
+           "observation_ingest", "daily_region_avg_late", "silent_stations")
 
 
 def run_stream(spark, name: str, landing: str, checkpoint: str, out: str, data: str | None, continuous: bool,
@@ -56,6 +57,8 @@ def run_stream(spark, name: str, landing: str, checkpoint: str, out: str, data:
     if name == "observation_ingest":
         return stream_jobs.stream_observation_ingest(spark, landing, checkpoint, out, f"{out.rstrip('/')}_quarantine",
                                                      max_files=max_files, available_now=once)
+    if name == "silent_stations":
+        return silence.stream_silent_stations(spark, landing, checkpoint, out, max_files=max_files, available_now=once)
     return getattr(stream_jobs, f"stream_{name}")(spark, landing, checkpoint, out, max_files=max_files, available_now=once)
 
 
