@@ -8,6 +8,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loomstat.llm import ppm
@@ -50,10 +51,49 @@ def test_word_scores_match_plain_python(spark):
 
 
 def test_next_byte_probabilities_sum_to_one(spark):
-    learned = ppm.learn(spark.createDataFrame([(t,) for t in TEXTS], "text string"))
+    counted = ppm.learn(spark.createDataFrame([(t,) for t in TEXTS], "text string")).strings.toArrow()
+    model = ppm.ContextModel(ppm.contexts(counted["item"].to_numpy().view(np.uint64), counted["n"].to_numpy(), range(ppm.ORDER + 1)))
     for context in (b"\n\n\n\n\n", b"elahw", b" eht ", b"qqqqq", b"xxxxx"):
         strings = np.uint64(int.from_bytes(context, "big")) << np.uint64(8) | np.arange(256, dtype=np.uint64)
-        assert math.isclose((10 ** learned.model.costs(strings)).sum(), 1)
+        assert math.isclose((10 ** model.costs(strings)).sum(), 1)
+
+
+def _plain_score(text, counts):
+    """Partial matching one byte at a time; ``counts`` holds the bytes that follow each context."""
+    words = b" ".join(re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()))
+    data, score = b"\n" * 5 + words + b"\n", 0.0
+    for i in range(5, len(data)):
+        known = set()
+        for size in range(5, -1, -1):
+            after = {b: n for b, n in counts.get(data[i - size : i], {}).items() if b not in known}
+            if not after:
+                continue
+            if data[i] in after:
+                score += math.log10((after[data[i]] - 0.5) / sum(after.values()))
+                break
+            score += math.log10(len(after) / 2 / sum(after.values()))
+            known |= set(after)
+        else:
+            score -= math.log10(256 - len(known))
+    return score
+
+
+@pytest.mark.parametrize("most", [ppm.MOST_STRINGS, 40, 0])
+def test_context_scores_match_plain_python(spark, monkeypatch, most):
+    monkeypatch.setattr(ppm, "MOST_STRINGS", most)  # how much of the table goes to every task must not matter
+    texts = [*TEXTS, "the whale sank the ship", "a sea of zebras", "xxxxxy", "\u4e2d\u6587 the sea"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = {}
+    for text in texts[:8]:
+        words = b" ".join(re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()))
+        data = b"\n" * 5 + words + b"\n"
+        for i in range(5, len(data)):
+            for size in range(6):
+                counts.setdefault(data[i - size : i], Counter())[data[i]] += 1
+    got = {r.doc_id: r.score for r in ppm.score(docs, ppm.learn(docs.where("doc_id < 8"))).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        assert math.isclose(got[i], _plain_score(text, counts), rel_tol=1e-9), text
 
 
 def test_scores_without_training_texts(spark):
