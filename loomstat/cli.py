@@ -19,7 +19,7 @@ import ast
 import inspect
 
 from loomstat.plans import (
-    breaks, bulletins, capitals, climate, habits, ingest, places, quality, ratings, recommend, recommender_report, records,
+    breaks, bulletins, capitals, climate, forecasts, habits, ingest, places, quality, ratings, recommend, recommender_report, records,
     reports, search, text, uploads, zones,
 )
 from loomstat.session import build_session, scale_conf
@@ -28,7 +28,7 @@ from loomstat.streaming import jobs as stream_jobs
 from loomstat.streaming import silence
 
 MODULES = (climate, capitals, text, records, ingest, quality, places, ratings, recommend, reports, uploads,
-           zones, recommender_report, habits, bulletins, breaks, search)
+           zones, recommender_report, habits, bulletins, breaks, forecasts, search)
 
 
 def jobs() -> dict:
