@@ -1,13 +1,14 @@
-"""Near-duplicate vectors: passes over random partitions, then an exact count of each group's links.
+"""Near-duplicate vectors: sorted passes with neighbour windows, then an exact count of each group's links.
 
 1. Equal vectors are one class from here on, however many copies there are.
-2. Each pass halves the table again and again by random planes, each through the middle of the
-   range it cuts, until a range has few classes; all classes of a range are compared with each
-   other. As planes follow the data, a dense topic is cut as finely as the rest.
+2. Each pass gives every class a string of one-bit hashes, the sides of random planes on which it
+   lies, sorts the classes by that string and compares each with a bounded number of classes
+   before it. A plane goes through the middle of the range it cuts, so a dense topic is cut as
+   finely as the rest. Strings are sorted so that those next to each other differ in one bit.
 3. Larger and denser tables need more passes. Their number comes from pairs made at exactly the
    threshold around vectors of the table: passes are added until such pairs meet.
-4. Links found are joined into components, and all links inside a component are counted in
-   blocks of vectors; tasks return counts, never pairs.
+4. Links found in all passes are joined into components, and all links inside a component are
+   counted in blocks of vectors; tasks return counts, never pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SAMPLE, SAMPLE_VALUES = 1 << 15, 1 << 23
 # A plane needs so many sampled vectors for its middle; below that, the middle of the wider range serves.
 LEAST_SAMPLED = 16
 BLOCK = 2000
+# So many neighbouring hash strings are sorted and compared by one task, with the next one behind them.
+STRINGS_TOGETHER = 8
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -46,23 +49,26 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _Pass:
-    """Random planes, one for each halving, and where they cut every range."""
+    """Random planes, one for each halving, where they cut every range, and how many classes before it each one meets."""
 
     planes: np.ndarray
     middles: list[np.ndarray]  # for each halving, one for every range known from the sample
+    window: int
 
-    def ranges(self, unit: np.ndarray) -> np.ndarray:
-        """The range of every vector, as the bits of the sides it lies on."""
+    def places(self, unit: np.ndarray) -> np.ndarray:
+        """The place of every vector's hash string in the sorted order, in which neighbours differ in one bit."""
         sides = unit @ self.planes
         at = np.zeros(len(unit), np.int64)
         for k, middle in enumerate(self.middles):
             known = at >> (k - (len(middle).bit_length() - 1))
             at = at << 1 | (sides[:, k] > middle[known])
+        for shift in (1, 2, 4, 8, 16, 32):  # the bits are read as a Gray code
+            at ^= at >> shift
         return at
 
 
-def _new_pass(sample: np.ndarray, halvings: int, random: np.random.Generator) -> _Pass:
-    found = _Pass(random.standard_normal((sample.shape[1], halvings)), [])
+def _new_pass(sample: np.ndarray, halvings: int, window: int, random: np.random.Generator) -> _Pass:
+    found = _Pass(random.standard_normal((sample.shape[1], halvings)), [], window)
     sides, at, ranges = sample @ found.planes, np.zeros(len(sample), np.int64), 1
     for k in range(halvings):
         order = np.lexsort((sides[:, k], at))
@@ -75,17 +81,21 @@ def _new_pass(sample: np.ndarray, halvings: int, random: np.random.Generator) ->
     return found
 
 
-def _range_size(classes: int) -> float:
-    """Classes to compare at once: few in a small table, so that its ranges spread over the tasks."""
-    return min(4096.0, max(256.0, 4 * classes**0.5))
+def _window(classes: int) -> int:
+    """Classes to compare each one with: few in a small table, so that its parts spread over the tasks."""
+    return int(min(3072.0, max(192.0, 3 * classes**0.5)))
 
 
 def choose_passes(sample: np.ndarray, classes: int, threshold: float, seed: int) -> list[_Pass]:
     """Passes for a table of ``classes`` vectors like those of ``sample`` (rows of length 1)."""
-    halvings = max(0, int(np.ceil(np.log2(classes / _range_size(classes)))))
     random = np.random.Generator(np.random.PCG64([seed, sample.shape[1]]))
-    if not halvings or sample.shape[1] == 1:
-        return [_Pass(np.zeros((sample.shape[1], 0)), [])]
+    window = _window(classes)
+    if classes <= window:
+        return [_Pass(np.zeros((sample.shape[1], 0)), [], window)]
+    if sample.shape[1] == 1:  # the sign is all that tells these apart
+        return [_Pass(np.ones((1, 1)), [np.zeros(1)], window)]
+    # Three strings' classes fit into a window, so those of neighbouring strings meet also where strings are uneven.
+    halvings = int(np.ceil(np.log2(3 * classes / window)))
     picked = random.permutation(len(sample))[:4096]
     one = sample[picked]
     other = random.standard_normal(one.shape)
@@ -102,8 +112,8 @@ def choose_passes(sample: np.ndarray, classes: int, threshold: float, seed: int)
     pair, place = np.concatenate(pairs), np.concatenate(places)
     passes, apart = [], np.ones(len(one), bool)
     while len(passes) < LEAST_PASSES or apart.sum() > MISSED * len(one):
-        passes.append(_new_pass(sample, halvings, random))
-        apart[pair[passes[-1].ranges(sample)[place] == passes[-1].ranges(other)[pair]]] = False
+        passes.append(_new_pass(sample, halvings, window, random))
+        apart[pair[np.abs(passes[-1].places(sample)[place] - passes[-1].places(other)[pair]) <= 1]] = False
     return passes
 
 
@@ -113,33 +123,47 @@ def _passes(classes: DataFrame, threshold: float, seed: int) -> dict[int, list[_
     for dims, n in classes.groupBy("size").count().collect():
         most = min(SAMPLE, max(1024, SAMPLE_VALUES // dims))
         part = F.pmod("h2", F.lit(1 << 30)) < int(min(1.0, most / n) * (1 << 30))
-        small = n <= _range_size(n)
+        small = n <= _window(n)
         sample = np.ones((1, dims)) if small else _unit(_matrix(
             classes.where((F.col("size") == dims) & part).select("vector").toArrow()["vector"]))
         found[dims] = choose_passes(sample, n, threshold, seed)
     return found
 
 
-def _joining_links(vectors: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links between rows, without those between rows that earlier ones have joined."""
-    group, ones, others = np.arange(len(vectors)), [], []
-    for start in range(0, len(vectors), 1024):
-        near = vectors[start : start + 1024] @ vectors[: start + 1024].T >= threshold
-        near &= np.arange(near.shape[1]) < np.arange(start, start + len(near))[:, None]
-        for i in np.flatnonzero(near.any(1)):
-            linked = np.flatnonzero(near[i])
-            groups, first = np.unique(group[linked], return_index=True)
-            ones.append(np.full(len(groups), start + i))
-            others.append(linked[first])
-            group[start + i] = groups[0]
-            if len(groups) > 1:
-                group[np.isin(group, groups)] = groups[0]
-    none = [np.zeros(0, np.int64)]
-    return np.concatenate(ones or none), np.concatenate(others or none)
-
-
-def _range_links(classes: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """Links (a, b) inside the ranges of all passes, enough of them to join what they join."""
+@dataclass
+class _Neighbours:
+    """The last classes of a sorted order, and which of them links have joined."""
+
+    rep: np.ndarray
+    unit: np.ndarray
+    group: np.ndarray
+
+    def links(self, rep: np.ndarray, unit: np.ndarray, window: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Links of the next classes with the ``window`` before each, without those between classes already joined."""
+        new, ones, others = len(self.rep), [], []
+        first = self.group.max(initial=-1) + 1
+        self.rep, self.unit = np.concatenate([self.rep, rep]), np.concatenate([self.unit, unit])
+        group = np.concatenate([self.group, np.arange(first, first + len(rep))])
+        for start in range(new, len(group), 256):
+            low = max(0, start - window)
+            near = self.unit[start : start + 256] @ self.unit[low : start + 256].T >= threshold
+            near &= np.arange(low, low + near.shape[1]) < np.arange(start, start + len(near))[:, None]
+            for i in np.flatnonzero(near.any(1)):
+                linked = np.flatnonzero(near[i]) + low
+                groups, at = np.unique(group[linked], return_index=True)
+                ones.append(np.full(len(groups), start + i))
+                others.append(linked[at])
+                group[start + i] = groups[0]
+                if len(groups) > 1:
+                    group[np.isin(group, groups)] = groups[0]
+        none = [np.zeros(0, np.int64)]
+        found = self.rep[np.concatenate(ones or none)], self.rep[np.concatenate(others or none)]
+        self.rep, self.unit, self.group = self.rep[-window:], self.unit[-window:], group[-window:]
+        return found
+
+
+def _window_links(classes: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Links (a, b) inside the neighbour windows of all passes, enough of them to join what they join."""
     shared = classes.sparkSession.sparkContext.broadcast(_passes(classes, threshold, seed))
 
     def keyed(batches):
@@ -148,37 +172,36 @@ def _range_links(classes: DataFrame, threshold: float, seed: int) -> DataFrame:
                 continue
             size = np.array(batch["size"])
             for dims in np.unique(size):
-                part = batch.filter(pa.array(size == dims))
-                unit = _unit(_matrix(part["vector"]))
+                rows = batch.filter(pa.array(size == dims))
+                unit = _unit(_matrix(rows["vector"]))
                 for k, turn in enumerate(shared.value[int(dims)]):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), k, np.int32)), pa.array(turn.ranges(unit)), part["size"], part["rep"], part["vector"]],
-                        ["pass", "key", "size", "rep", "vector"])
-
-    def links(parts):
-        part = pa.Table.from_batches(parts)
-        rep = part["rep"].to_numpy()
-        a, b = _joining_links(_unit(_matrix(part["vector"])), threshold)
-        return pa.RecordBatch.from_arrays([pa.array(rep[a]), pa.array(rep[b])], ["a", "b"])
+                    place = turn.places(unit)
+                    part = place // STRINGS_TOGETHER
+                    # The first string of a part also follows the part before, so no window ends at a task's border.
+                    again = np.flatnonzero((place % STRINGS_TOGETHER == 0) & (part > 0))
+                    for at, own in ((np.arange(len(rows)), part), (again, part[again] - 1)):
+                        sent = rows.take(pa.array(at))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(at), k, np.int32)), pa.array(own), pa.array(place[at]), sent["size"], sent["rep"],
+                             sent["vector"]], ["pass", "part", "place", "size", "rep", "vector"])
 
     def compare(batches):
-        parts, last = [], None  # rows come sorted by range; a range may go on in the next batch
+        last, before = None, None  # rows come sorted; a part may go on in the next batch
         for batch in batches:
             if not len(batch):
                 continue
-            at = np.stack([batch[c].to_numpy() for c in ("size", "pass", "key")])
+            at = np.stack([batch[c].to_numpy() for c in ("size", "pass", "part")])
             cuts = np.concatenate([[0], np.flatnonzero((at[:, 1:] != at[:, :-1]).any(0)) + 1, [len(batch)]])
             for start, end in zip(cuts[:-1], cuts[1:]):
-                if parts and tuple(at[:, start]) != last:
-                    yield links(parts)
-                    parts = []
-                parts.append(batch.slice(start, end - start))
-                last = tuple(at[:, start])
-        if parts:
-            yield links(parts)
-
-    spread = classes.mapInArrow(keyed, "pass int, key long, size int, rep long, vector array<double>")
-    dealt = spread.repartition("size", "pass", "key").sortWithinPartitions("size", "pass", "key", "rep")
+                size, turn, _ = own = tuple(at[:, start].tolist())
+                if own != last:
+                    last, before = own, _Neighbours(np.zeros(0, np.int64), np.zeros((0, size)), np.zeros(0, np.int64))
+                rows = batch.slice(start, end - start)
+                a, b = before.links(rows["rep"].to_numpy(), _unit(_matrix(rows["vector"])), shared.value[size][turn].window, threshold)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    spread = classes.mapInArrow(keyed, "pass int, part long, place long, size int, rep long, vector array<double>")
+    dealt = spread.repartition("size", "pass", "part").sortWithinPartitions("size", "pass", "part", "place", "rep")
     return dealt.mapInArrow(compare, "a long, b long")
 
 
@@ -226,7 +249,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, seed: int
     component_id (smallest vec_id reachable, itself included) and kept (vec_id = component_id).
 
     No pair below the threshold is linked. A pair at or above it can be missed only if it
-    meets in no pass and no chain of links joins it; passes are added until that is as rare as
+    meets in no window and no chain of links joins it; passes are added until that is as rare as
     ``MISSED`` for pairs at the threshold, whatever the table's size and density. Null,
     empty and zero vectors, and those with null or non-finite components, link with nothing;
     neither do vectors of different lengths. A row without vec_id links with nothing and is kept.
@@ -244,7 +267,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, seed: int
     classes = stored(rows.where("h1 is not null").groupBy("h1", "h2").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")).withColumn(
         "size", F.size("vector")), "vector-classes")
-    labels = stored(connected_components(_range_links(classes, threshold, seed)), "vector-labels")
+    labels = stored(connected_components(_window_links(classes, threshold, seed)), "vector-labels")
     counts = _link_counts(classes, labels, threshold)
     known = classes.select("h1", "h2", "rep", "copies").join(labels, F.col("rep") == F.col("node"), "left").join(
         counts, "rep", "left").select("h1", "h2", F.coalesce("component", "rep").alias("component"),

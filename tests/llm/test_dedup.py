@@ -122,3 +122,19 @@ def test_vectors_pairs_inside_a_dense_topic(spark, scratch):
     got = near_duplicate_vectors(spark.read.parquet(f"{scratch}/vectors.parquet"))
     group = got.orderBy("vec_id").toPandas()["component_id"].to_numpy()
     assert (group[-4000:-2000] == group[-2000:]).mean() > 0.99
+
+
+def test_link_counts_match_brute_force_with_a_dense_group(spark, scratch):
+    rng = np.random.default_rng(11)
+    # A group of 5,000 vectors around the threshold to each other, pairs just above it, and unrelated vectors.
+    rows = rng.standard_normal((20_000, 32))
+    rows[:5000] = rows[0] + 0.33 * rng.standard_normal((5000, 32))
+    rows[5000:7000] = rows[7000:9000] + 0.4 * rng.standard_normal((2000, 32))
+    rng.shuffle(rows)
+    pd.DataFrame({"vec_id": range(len(rows)), "embedding": list(rows)}).to_parquet(f"{scratch}/grouped.parquet")
+    got = near_duplicate_vectors(spark.read.parquet(f"{scratch}/grouped.parquet")).orderBy("vec_id").toPandas()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = np.concatenate([(unit[i : i + 2000] @ unit.T >= 0.9).sum(1) - 1 for i in range(0, len(rows), 2000)])
+    assert (got["n_links"].to_numpy() <= links).all()  # no pair below the threshold
+    assert got["n_links"].sum() > 0.999 * links.sum()
+    assert (got["n_links"].to_numpy() == links).mean() > 0.999
