@@ -38,7 +38,7 @@ STRINGS_TOGETHER = 8
 
 def _matrix(column: pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy().reshape(len(column), -1)
+    return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -200,7 +200,8 @@ def _window_links(classes: DataFrame, threshold: float, seed: int) -> DataFrame:
                 a, b = before.links(rows["rep"].to_numpy(), _unit(_matrix(rows["vector"])), shared.value[size][turn].window, threshold)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    spread = classes.mapInArrow(keyed, "pass int, part long, place long, size int, rep long, vector array<double>")
+    kind = classes.schema["vector"].dataType.simpleString()
+    spread = classes.mapInArrow(keyed, f"pass int, part long, place long, size int, rep long, vector {kind}")
     dealt = spread.repartition("size", "pass", "part").sortWithinPartitions("size", "pass", "part", "place", "rep")
     return dealt.mapInArrow(compare, "a long, b long")
 
@@ -254,13 +255,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, seed: int
     empty and zero vectors, and those with null or non-finite components, link with nothing;
     neither do vectors of different lengths. A row without vec_id links with nothing and is kept.
     """
+    # Single-precision vectors are stored and shuffled as such, which halves their size and loses nothing.
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                          F.col("embedding").cast("array<double>").alias("vector"))
+                          F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     # The hash stands for the vector: 128 bits, so that different vectors never share it in practice.
     # Adding zero makes -0.0 and 0.0 one value.
-    plain = F.transform("vector", lambda x: x + F.lit(0.0))
+    plain = F.transform("vector", lambda x: x.cast("double") + F.lit(0.0))
     rows = stored(rows.select("vec_id", F.when(usable, F.xxhash64(plain)).alias("h1"),
                               F.when(usable, F.xxhash64(F.lit(1), plain)).alias("h2"),
                               F.when(usable, F.col("vector")).alias("vector")), "vectors")

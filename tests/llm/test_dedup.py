@@ -131,7 +131,9 @@ def test_link_counts_match_brute_force_with_a_dense_group(spark, scratch):
     rows[:5000] = rows[0] + 0.33 * rng.standard_normal((5000, 32))
     rows[5000:7000] = rows[7000:9000] + 0.4 * rng.standard_normal((2000, 32))
     rng.shuffle(rows)
+    rows = rows.astype(np.float32)
     pd.DataFrame({"vec_id": range(len(rows)), "embedding": list(rows)}).to_parquet(f"{scratch}/grouped.parquet")
+    rows = rows.astype(np.float64)  # cosines are those of the stored values in double precision
     got = near_duplicate_vectors(spark.read.parquet(f"{scratch}/grouped.parquet")).orderBy("vec_id").toPandas()
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     links = np.concatenate([(unit[i : i + 2000] @ unit.T >= 0.9).sum(1) - 1 for i in range(0, len(rows), 2000)])
