@@ -459,14 +459,18 @@ def document_frequency_job(spark: SparkSession, data_dir: str, out: str | None =
 # ---------------------------------------------------------------- text_line_profile
 
 def text_line_profile(lines: DataFrame) -> DataFrame:
-    """One-row profile: lines, documents, empty/blank/repeated lines, sizes, non-ASCII lines."""
+    """One-row profile: lines, documents, empty/blank/repeated lines, sizes, non-ASCII lines.
+
+    Lines are told apart by a 128-bit hash, so the shuffle carries 16 bytes a line however long lines are.
+    """
     v = F.col("value")
+    distinct = F.count_distinct(F.when(v.isNotNull(), F.xxhash64(v)), F.xxhash64(F.lit(1), v))
     return lines.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("doc_id").alias("docs"),
         F.count(F.when(v == "", 1)).alias("empty_lines"),
         F.count(F.when((v != "") & is_blank(v), 1)).alias("blank_lines"),
-        (F.count(F.lit(1)) - F.count_distinct(v)).alias("repeated_lines"),
+        (F.count(F.lit(1)) - distinct).alias("repeated_lines"),
         F.coalesce(F.sum(F.length(v)), F.lit(0)).cast("long").alias("total_chars"),
         F.coalesce(F.max(F.length(v)), F.lit(0)).cast("long").alias("max_chars"),
         F.count(F.when(v.rlike("[^\\x{0}-\\x{7F}]"), 1)).alias("non_ascii_lines"),
