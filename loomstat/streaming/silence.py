@@ -26,17 +26,17 @@ def signs_of_life(readings: DataFrame) -> DataFrame:
     return readings.where("received_at is not null").select(*keys, "received_at")
 
 
-def silences(signs: DataFrame, days: int = 30) -> DataFrame:
-    """Every sign of life with ``silent``: whether more than ``days`` pass before the next one.
+def pauses(signs: DataFrame, days: int = 30) -> DataFrame:
+    """The signs of life that more than ``days`` pass after, and every station's last one (``last``).
 
-    ``signs`` has the station's keys, received_at and alerted. After a station's last sign
-    (``last``), the latest of all stations tells the time.
+    ``signs`` has the station's keys, received_at and alerted. All other signs are dropped:
+    neither alerts nor later batches need them.
     """
     once = signs.groupBy(*PLACE, "received_at").agg(F.max("alerted").alias("alerted"))
-    now = signs.agg(F.max("received_at")).first()[0]
     following = F.lead("received_at").over(Window.partitionBy(*PLACE).orderBy("received_at"))
-    pause = F.unix_micros(F.coalesce(following, F.lit(now).cast("timestamp"))) - F.unix_micros("received_at")
-    return once.select("*", following.isNull().alias("last"), (pause > days * MICROS_PER_DAY).alias("silent"))
+    return once.withColumn("following", following).where(
+        F.col("following").isNull() | (F.unix_micros("following") - F.unix_micros("received_at") > days * MICROS_PER_DAY)
+    ).select(*PLACE, "received_at", "alerted", F.col("following").isNull().alias("last"))
 
 
 def stream_silent_stations(spark: SparkSession, landing: str, checkpoint: str, output: str, days: int = 30,
@@ -51,13 +51,17 @@ def stream_silent_stations(spark: SparkSession, landing: str, checkpoint: str, o
         session = batch.sparkSession
         signs = batch.withColumn("alerted", F.lit(False))
         if batch_id:
-            signs = signs.unionByName(keyed_table.read_current(session, stations, version=batch_id))
-        found = silences(signs, days)
+            signs = signs.unionByName(keyed_table.read_current(session, stations, signs.schema, version=batch_id))
+        kept = pauses(signs, days).persist()  # few rows, read three times
+        now = kept.agg(F.max("received_at")).first()[0]
+        found = kept.coalesce(8)
         until = F.timestamp_micros(F.unix_micros("received_at") + days * MICROS_PER_DAY)
-        keyed_table.write_version(session, output, batch_id + 1, found.where("silent and not alerted").select(
+        silent = ~F.col("last") | (until < F.lit(now).cast("timestamp"))
+        keyed_table.write_version(session, output, batch_id + 1, found.where(silent & ~F.col("alerted")).select(
             *PLACE, F.col("received_at").alias("last_received_at"), until.alias("alert_at")))
         keyed_table.write_version(session, stations, batch_id + 1, found.where("last").select(
-            *PLACE, "received_at", (F.col("alerted") | F.col("silent")).alias("alerted")))
+            *PLACE, "received_at", (F.col("alerted") | silent).alias("alerted")))
+        kept.unpersist()
 
     return start(signs_of_life(read_landing(spark, landing, "readings", max_files)), alert, checkpoint, available_now, mode="append")
 
