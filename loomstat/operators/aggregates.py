@@ -53,16 +53,21 @@ def ties_for_max_per_group(df: DataFrame, group: Sequence[str], col: str) -> Dat
     return df.withColumn("__best", F.max(col).over(w)).where(F.col(col) == F.col("__best")).drop("__best")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], task_rows: int = 500_000) -> DataFrame:
     """One row per key: the row that is largest by ``order``, then by the other columns.
 
     Every task reduces its rows to one per key before the shuffle, so a key that very many
-    rows share does not load one task. The row is ``max(struct(order..., rest...))``: struct
+    rows share does not load one task. To do so a task sorts its rows in memory; a larger
+    table is therefore first dealt into parts of about ``task_rows`` rows, by key and
+    ``order`` so that such a key is spread. The row is ``max(struct(order..., rest...))``: struct
     ordering puts null below any value and NaN above any number, and the remaining columns
     break exact ties deterministically.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    parts = -(-df.count() // task_rows)
+    if parts > 1:
+        df = df.repartition(parts, *keys, *order)
     return (
         df.groupBy(*keys)
         .agg(F.max(packed).alias("__best"))

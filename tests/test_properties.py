@@ -506,3 +506,13 @@ def test_latest_per_key_reduces_before_the_shuffle(spark):
     df = spark.range(100).selectExpr("id % 2 AS k", "id AS ts", "'x' AS tag")
     plan = latest_per_key(df, ["k"], ["ts"])._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange") < plan.index("partial_max")
+
+
+def test_latest_per_key_bounds_the_rows_that_a_task_sorts(spark):
+    from loomstat.operators.aggregates import latest_per_key
+    df = spark.range(0, 1000, 1, 1).selectExpr("id % 3 AS k", "id AS ts", "'x' AS tag")
+    latest = latest_per_key(df, ["k"], ["ts"], task_rows=100)
+    assert sorted(map(tuple, latest.collect())) == [(0, 999, "x"), (1, 997, "x"), (2, 998, "x")]
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_max") < plan.index("hashpartitioning(k", plan.index("partial_max"))
+    assert ", 10), REPARTITION_BY_NUM" in plan
