@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# A token never holds a non-space character followed by white space, so texts can be cut
-# there and repeated pieces looked up instead of encoded again.
-_PIECE = re.compile(r"\s*\S+|\s+")
+# A token never holds a non-space character followed by white space, nor a letter followed by
+# a stop, so texts can be cut there and repeated pieces looked up instead of encoded again.
+# (U+0130 is left out: in lower case it ends in a combining dot, which may join the stop.)
+_PIECE = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[.,;:!?])|\s*\S+|\s+")
 # White space for Python but not for the tokenizers' patterns: such texts are encoded in one go.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 KNOWN_PIECES = 1_000_000
@@ -35,7 +37,7 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids as unsigned 32-bit integers."""
@@ -44,8 +46,8 @@ class Encoder:
         pieces = _PIECE.findall(text)
         if len(self._known) > KNOWN_PIECES:
             self._known.clear()
-        new = [p for p in set(pieces) if p not in self._known]
         known = self._known
+        new = list(set(pieces).difference(known))
         if new:
             ids = dict(zip(new, self._encode(new)))
             known.update((p, i) for p, i in ids.items() if len(p) <= LONGEST_KNOWN)

@@ -29,6 +29,18 @@ def test_encoder_equals_the_library(name):
     assert [own.encode(t).tolist() for t in texts] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_encoder_looks_up_words_before_a_stop(name):
+    plain, own = Tokenizer.from_file(tokenizer_path(name)), Encoder(tokenizer_path(name))
+    asked: list[str] = []
+    encode = own._encode
+    own._encode = lambda texts: asked.extend(texts) or encode(texts)
+    for text in ("a été b c.", "a été. b? c! (été.) l'été: <|endoftext|>. c.com été.\u0338 İ!"):
+        assert own.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert asked.count(" été") == 1 and " été." not in asked
+
+
+
 def test_local_search_empties_bins():
     # 6 goes for 3 into the third bin, then 3 fits in the first.
     assert sorted(map(sorted, improve([[0], [1], [2, 3]], [7, 6, 4, 3], 10))) == [[0, 3], [1, 2]]
