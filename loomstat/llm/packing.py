@@ -33,11 +33,11 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_i
     end = np.array([end_id], np.uint32)
 
     def cut(batches):
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer).encode_batch
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.concatenate([encode(text or ""), end]).astype("<u4")
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch)):
+                ids = np.concatenate([ids, end]).astype("<u4")
                 rows += [(doc_id, k, at, min(capacity, len(ids) - at), zlib.crc32(ids[at : at + capacity].tobytes()))
                          for k, at in enumerate(range(0, len(ids), capacity))]
             columns = list(zip(*rows)) if rows else [()] * 5

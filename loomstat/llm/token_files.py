@@ -93,8 +93,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             if writer is None and len(batch):
                 sink = fs.open_output_stream(f"{root}/{shard}.tokens.arrow")
                 writer = _SequenceWriter(sink, sequence_length, kind)
-            for text in batch["text"].to_pylist():
-                found = np.concatenate([encode.encode(text or ""), end])
+            for found in encode.encode_batch(batch):
+                found = np.concatenate([found, end])
                 counts.append(len(found))
                 writer.add(found)
             ids.append(batch["doc_id"])

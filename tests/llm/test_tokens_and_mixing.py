@@ -8,10 +8,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from loomstat.llm import tokens
 from loomstat.llm.mixing import mix
 from loomstat.llm.packing import best_fit, document_pieces, improve, pack
 from loomstat.llm.token_files import open_sequences, read_token_files, write_token_files
@@ -40,6 +42,20 @@ def test_encoder_looks_up_words_before_a_stop(name):
     assert asked.count(" été") == 1 and " été." not in asked
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_encoder_takes_whole_batches_and_remembers_few_pieces(name, monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_PIECES", 100)
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 3000)
+    rng = random.Random(3)
+    signs = [*PARTS, "Ab", "ñandú", "ß", "don't", "l'", "***", "×", "\xa0", "\u2003", "”", "<", "ŉ", "語 ", "\u1680", "%", "."]
+    texts = [None, "", *("".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(1500)), None]
+    plain, own = Tokenizer.from_file(tokenizer_path(name)), Encoder(tokenizer_path(name))
+    want = [e.ids for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    for column in (pa.array(texts), pa.array(["skipped", *texts]).slice(1)):
+        assert [ids.tolist() for ids in own.encode_batch(pa.record_batch({"text": column}))] == want
+    assert len(own._known) + len(own._older) <= 100
+
+
 
 def test_local_search_empties_bins():
     # 6 goes for 3 into the third bin, then 3 fits in the first.
