@@ -56,6 +56,25 @@ def test_encoder_takes_whole_batches_and_remembers_few_pieces(name, monkeypatch)
     assert len(own._known) + len(own._older) <= 100
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_encoder_hands_plain_words_to_the_model(name, tmp_path):
+    plain, own = Tokenizer.from_file(tokenizer_path(name)), Encoder(tokenizer_path(name))
+    whole: list[str] = []
+
+    class Library:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            whole.extend(texts)
+            return plain.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    own._tokenizer = Library()
+    text = "Un Été*** (zwölf) tables&&& 12"
+    assert own.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sorted(whole) == [" (zwölf", " 12", "&&&", ")", "***"]
+    # A special token that is a word itself may stand inside any word.
+    plain.add_special_tokens(["able"])
+    plain.save(str(tmp_path / "own.json"))
+    assert Encoder(str(tmp_path / "own.json")).encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
 
 def test_local_search_empties_bins():
     # 6 goes for 3 into the third bin, then 3 fits in the first.
